@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockyard.jobs.common import load, one
 from stockyard.plans import analytics, fetch_log, models, profiles
-from stockyard.sources.catalog import Warehouse
+from stockyard.session import run_folder
 
 # Centre (degrees) and radius (miles) of the proximity report.
 RADIUS_CENTRE = (40.0, -100.0)
 RADIUS_MILES = 1000.0
 
+# Split point between the two merge batches.
+MID_YEAR = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+
 
 def daily_returns(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.daily_returns(one(spark, folder, "bars"))
@@ -58,9 +64,22 @@ def fetch_outcomes_by_parameter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_profile_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge every stored payload into the stock.company_profiles table; return the table."""
+    """Upsert the stored payloads into a new company table in two batches:
+    those fetched in the first half of 2024, then the rest. Returns the table.
+
+    Each version of the table is written to a folder of this run and read back
+    before the next batch, so the result depends only on the payloads and the
+    lineage stays short.
+    """
     payloads = one(spark, folder, "profile_payloads")
-    return profiles.merge_profile_updates(Warehouse(spark), payloads)
+    root = run_folder(spark, "profile-merge")
+    cut = F.col("fetched_at") < F.lit(MID_YEAR)
+    current = None
+    for i, batch in enumerate((payloads.where(cut), payloads.where(~cut))):
+        merged = profiles.merge_latest(current, profiles.usable_profiles(batch))
+        merged.write.mode("errorifexists").parquet(f"{root}/v{i}")
+        current = spark.read.parquet(f"{root}/v{i}")
+    return current
 
 
 def profile_field_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ import re
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -161,48 +162,52 @@ def parsed_payloads(payloads: DataFrame, payload_col: str = "payload") -> DataFr
 
 def fetch_per_symbol(
     symbols: DataFrame,
-    fetch: Callable[[str], pd.DataFrame],
+    fetch: Callable[[str], "pa.Table | pd.DataFrame | None"],
     schema: StructType | str,
     *,
     partitions: int | None = None,
 ) -> DataFrame:
     """Run ``fetch(symbol)`` once per distinct symbol on the executors and stack the results.
 
-    Symbols are spread over ``partitions`` tasks (default: one per symbol up to
-    the session's shuffle partitions); each task calls ``fetch`` for its
-    symbols in turn and streams the frames back through Arrow. ``fetch`` must
-    return a pandas frame with the columns of ``schema``; a failed task is
-    retried by Spark, so ``fetch`` should be safe to repeat.
+    Symbols are spread over ``partitions`` tasks (default: the session's
+    shuffle partitions); each task calls ``fetch`` for its symbols in turn and
+    streams the results back as Arrow batches. ``fetch`` returns an Arrow
+    table (values kept exactly, NaN included) or a pandas frame (where pandas
+    cannot tell NaN from missing, so NaN arrives as NULL), with the columns of
+    ``schema``. A failed task is retried by Spark, so ``fetch`` must be safe to
+    repeat.
     """
+    import pyarrow as pa
+
     spark = symbols.sparkSession
     distinct = symbols.select("symbol").where(F.col("symbol").isNotNull()).distinct()
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     out_schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
     names = out_schema.fieldNames()
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for sym in batch["symbol"]:
-                frame = fetch(sym)
-                if frame is not None and len(frame):
-                    yield frame[names]
+            for sym in batch.column("symbol").to_pylist():
+                got = fetch(sym)
+                if got is None:
+                    continue
+                table = got if isinstance(got, pa.Table) else pa.Table.from_pandas(got, preserve_index=False)
+                if table.num_rows:
+                    yield from table.select(names).to_batches()
 
-    return distinct.repartition(n, "symbol").mapInPandas(run, out_schema)
+    return distinct.repartition(n, "symbol").mapInArrow(run, out_schema)
 
 
-def archive_fetcher(path: str, columns: list[str], symbol_col: str = "symbol") -> Callable[[str], pd.DataFrame]:
+def archive_fetcher(path: str, columns: list[str], symbol_col: str = "symbol") -> Callable[[str], "pa.Table"]:
     """A fetch function that serves one symbol's rows from a Parquet archive.
 
     It reads only ``columns`` and only the row groups that can hold the symbol,
     so each call costs what one provider request would.
     """
 
-    def fetch(symbol: str) -> pd.DataFrame:
+    def fetch(symbol: str):
         import pyarrow.dataset as ds
 
-        table = ds.dataset(path, format="parquet").to_table(
-            columns=columns, filter=ds.field(symbol_col) == symbol
-        )
-        return table.to_pandas()
+        return ds.dataset(path, format="parquet").to_table(columns=columns, filter=ds.field(symbol_col) == symbol)
 
     return fetch
