@@ -54,6 +54,25 @@ def as_utc(moment: dt.datetime) -> dt.datetime:
 _INTERVAL_UNIT = {"1d": "day", "1h": "hour", "1wk": "week", "1mo": "month", "1m": "minute"}
 
 
+# Largest symbol list turned into an IN filter; longer lists are joined.
+MAX_INLINE_SYMBOLS = 10_000
+
+
+def restrict_to_symbols(df: DataFrame, symbols: DataFrame, column: str = "symbol") -> DataFrame:
+    """Rows of ``df`` whose ``column`` equals one of ``symbols`` exactly.
+
+    A list of up to ``MAX_INLINE_SYMBOLS`` symbols is read to the driver (one
+    small job, bounded by that limit) and applied as an IN filter, which
+    reaches the Parquet scan and skips row groups; nothing is shuffled. A
+    longer list is semi-joined, and Spark picks the join strategy from sizes.
+    """
+    head = symbols.select("symbol").where(F.col("symbol").isNotNull()).distinct().limit(MAX_INLINE_SYMBOLS + 1).collect()
+    if len(head) <= MAX_INLINE_SYMBOLS:
+        return df.where(F.col(column).isin([r[0] for r in head]))
+    keys = symbols.select(F.col("symbol").alias("_sym")).distinct()
+    return df.join(keys, F.col(column) == F.col("_sym"), "left_semi")
+
+
 def tracked_symbols(watchlist: DataFrame, list_name: str) -> DataFrame:
     """Symbols of one watchlist list (exact match on the list name)."""
     return watchlist.where(F.col("list_name") == F.lit(list_name)).select("symbol")
@@ -75,23 +94,19 @@ def price_bars(
     the smaller ``tick_id``), Close of the latest (ties to the larger). Output:
     Date, Open, Close, symbol.
 
-    The time filter reaches the Parquet scan; the grouping aggregates
-    partially before its shuffle, so a busy symbol costs one row per interval
-    and partition on the wire.
+    The time and symbol filters reach the Parquet scan; the grouping
+    aggregates partially before its shuffle on (symbol, interval), so a busy
+    symbol costs one row per interval and task on the wire, and its intervals
+    spread over all reducers.
     """
     unit = _INTERVAL_UNIT.get(interval)
     if unit is None:
         raise ValueError(f"unsupported interval {interval!r}")
     as_of = as_utc(as_of)
     start = period_start(as_of, period)
-    q = (
-        ticks.where(
-            (F.col("ts") >= F.lit(start))
-            & (F.col("ts") < F.lit(as_of))
-            & F.col("price").isNotNull()
-        )
-        .join(symbols.select("symbol").distinct(), "symbol", "left_semi")
-        .select("symbol", "ts", "price", "tick_id", F.date_trunc(unit, "ts").alias("Date"))
+    window = ticks.where((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(as_of)) & F.col("price").isNotNull())
+    q = restrict_to_symbols(window, symbols).select(
+        "symbol", "ts", "price", "tick_id", F.date_trunc(unit, "ts").alias("Date")
     )
     order = F.struct("ts", "tick_id")
     return q.groupBy("symbol", "Date").agg(
@@ -128,7 +143,7 @@ def series_of_symbols(prices: DataFrame, symbols: DataFrame) -> DataFrame:
 
     Equivalent to stacking one filtered input per symbol, in a single scan.
     """
-    return prices.join(symbols.select("symbol").distinct(), "symbol", "left_semi").select(prices.columns)
+    return restrict_to_symbols(prices, symbols)
 
 
 def company_profiles(payloads: DataFrame, payload_col: str = "payload", symbol_col: str = "symbol") -> DataFrame:
