@@ -13,6 +13,11 @@ from pyspark.sql.types import StructType
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# Text that reads as NULL. Writing leaves NULL fields empty and quotes empty
+# strings (""); a NUL character never occurs in the data, so on read only an
+# unquoted empty field is NULL and "" stays an empty string.
+NULL_MARK = "\u0000"
+
 
 def write_csv(df: DataFrame, path: str, *, encoding: str = "UTF-8") -> str:
     """Replace the CSV folder at ``path`` with ``df`` (one header per part file).
@@ -57,6 +62,7 @@ def read_csv(
         .option("encoding", encoding)
         .option("multiLine", multi_line)
         .option("mode", "FAILFAST")
+        .option("nullValue", NULL_MARK)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", TIMESTAMP_FORMAT)

@@ -27,7 +27,13 @@ LATE_AFTER_SECONDS = 60
 
 
 def read_tick_stream(spark: SparkSession, folder: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The quote feed: Parquet files arriving in ``folder`` (a glob is allowed)."""
+    """The quote feed: Parquet files arriving in ``folder`` (a glob is allowed).
+
+    Files that land together carry no order among themselves, so by default a
+    trigger takes every new file and the arrival-time watermark only moves
+    between deliveries. Limit ``max_files_per_trigger`` only when each file
+    holds a later arrival range than the one before.
+    """
     reader = spark.readStream.schema(TICKS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
