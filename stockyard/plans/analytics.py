@@ -81,9 +81,11 @@ def daily_volume_vwap(ticks: DataFrame) -> DataFrame:
 
     Re-delivered ticks are dropped first. Only the key columns (symbol, ts,
     price, volume) are used afterwards, so the kept copy of each key does not
-    matter and the deduplication is a distinct on those columns, computed
-    within the (symbol, day) grouping's own shuffle. Rows need non-NULL
-    symbol, ts and volume and a price above 0 (NaN excluded).
+    matter and the deduplication is a distinct on those columns. The distinct
+    collapses copies inside each task before its shuffle, which spreads even a
+    single busy symbol-day over all reducers by its full key; the daily
+    grouping then moves one partial row per (symbol, day) and task. Rows need
+    non-NULL symbol, ts and volume and a price above 0 (NaN excluded).
     """
     p = F.col("price")
     valid = ticks.where(
@@ -93,13 +95,9 @@ def daily_volume_vwap(ticks: DataFrame) -> DataFrame:
         & (p > 0)
         & ~F.isnan(p)
     )
-    distinct = (
-        valid.select("symbol", F.to_date("ts").alias("day"), "ts", "price", "volume")
-        .repartition("symbol", "day")
-        .dropDuplicates(["symbol", "day", "ts", "price", "volume"])
-    )
+    distinct = valid.select("symbol", "ts", "price", "volume").distinct()
     vol = F.sum("volume")
-    return distinct.groupBy("symbol", "day").agg(
+    return distinct.groupBy("symbol", F.to_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("trades"),
         vol.alias("volume"),
         F.try_divide(F.sum(p * F.col("volume")), vol).alias("vwap"),

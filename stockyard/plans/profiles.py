@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockyard.operators.ordered import with_neighbor
 from stockyard.schemas import PROFILE_FIELDS
 from stockyard.sources.catalog import Warehouse
 from stockyard.sources.market import parsed_payloads
@@ -56,36 +57,32 @@ def profile_field_changes(payloads: DataFrame) -> DataFrame:
 
     Distinct rows with a symbol and a JSON-object payload are ordered by
     (fetched_at, fetch_id) per symbol; a field differs when the values are not
-    equal null-safely. Values are reported as text. The window runs per symbol
-    over its fetches, a handful per symbol and year.
+    equal null-safely. Values are reported as text. The previous payload comes
+    from range-bucketed neighbours, so a symbol fetched very often does not
+    end up in one task.
     """
     parsed = parsed_payloads(payloads.distinct())
-    rows = parsed.where(F.col("symbol").isNotNull() & F.col("is_object"))
-    w = Window.partitionBy("symbol").orderBy("fetched_at", "fetch_id")
-    prev = {f: F.lag(F.col(f)).over(w) for f in PROFILE_FIELDS}
-    with_prev = rows.select(
-        "symbol",
-        "fetch_id",
-        "fetched_at",
-        F.row_number().over(w).alias("_pos"),
-        *[F.col(f).cast("string").alias(f"new_{f}") for f in PROFILE_FIELDS],
-        *[prev[f].cast("string").alias(f"old_{f}") for f in PROFILE_FIELDS],
+    rows = parsed.where(F.col("symbol").isNotNull() & F.col("is_object")).select(
+        "symbol", "fetch_id", "fetched_at", *[F.col(f).cast("string").alias(f) for f in PROFILE_FIELDS]
+    )
+    with_prev = with_neighbor(
+        rows, ["fetched_at", "fetch_id"], list(PROFILE_FIELDS), partition=["symbol"], direction="lag", prefix="old_"
     )
     changes = F.array(
         *[
             F.when(
-                ~F.col(f"old_{f}").eqNullSafe(F.col(f"new_{f}")),
+                ~F.col(f"old_{f}").eqNullSafe(F.col(f)),
                 F.struct(
                     F.lit(f).alias("field_name"),
                     F.col(f"old_{f}").alias("old_value"),
-                    F.col(f"new_{f}").alias("new_value"),
+                    F.col(f).alias("new_value"),
                 ),
             )
             for f in PROFILE_FIELDS
         ]
     )
     return (
-        with_prev.where(F.col("_pos") > 1)
+        with_prev.where(F.col("has_neighbor"))
         .select("symbol", "fetch_id", "fetched_at", F.explode(F.filter(changes, lambda x: x.isNotNull())).alias("c"))
         .select("symbol", "fetch_id", "fetched_at", "c.field_name", "c.old_value", "c.new_value")
     )
