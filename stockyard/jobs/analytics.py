@@ -84,3 +84,20 @@ def merge_profile_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_field_changes(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.profile_field_changes(one(spark, folder, "profile_payloads"))
+
+
+def bar_listing_exchange(spark: SparkSession, folder: str) -> DataFrame:
+    bars, periods = load(spark, folder, "bars", "listing_periods")
+    return analytics.bar_listing_exchange(bars, periods)
+
+
+def weekly_closes(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.weekly_closes(one(spark, folder, "bars"))
+
+
+def symbol_hygiene(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.symbol_hygiene(one(spark, folder, "ticks"))
+
+
+def fetch_daily_success(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.fetch_daily_success(one(spark, folder, "fetch_log"))

@@ -173,3 +173,71 @@ def companies_within_radius(localization: DataFrame, lat: float, lon: float, rad
         localization.select("Symbol", "Name", "latitud", "longitud", d.alias("distance_mi"))
         .where(F.col("distance_mi").isNotNull() & (F.col("distance_mi") <= F.lit(radius_mi)) & ~F.isnan("distance_mi"))
     )
+
+
+def bar_listing_exchange(bars: DataFrame, listing_periods: DataFrame) -> DataFrame:
+    """Each bar with the exchange its symbol was listed on that UTC day.
+
+    A listing period covers the days from ``listed_from`` up to, not including,
+    ``listed_to`` (NULL: still open); periods without a start match nothing.
+    A bar inside two overlapping periods appears once per period; a bar inside
+    none keeps NULL exchange and listing. The join is an equi-join on the
+    symbol with the day range as a residual condition, so Spark never compares
+    a bar with another symbol's periods; it broadcasts the periods when their
+    size allows, and splits a busy symbol's bars when it shuffles.
+    """
+    b = bars.where(F.col("symbol").isNotNull() & F.col("Date").isNotNull()).select(
+        "symbol", "Date", "Close", F.to_date("Date").alias("_day")
+    )
+    p = listing_periods.where(F.col("listed_from").isNotNull()).select(
+        F.col("symbol").alias("_sym"), "listing_id", "exchange", "listed_from", "listed_to"
+    )
+    cond = (
+        (b["symbol"] == p["_sym"])
+        & (b["_day"] >= p["listed_from"])
+        & (p["listed_to"].isNull() | (b["_day"] < p["listed_to"]))
+    )
+    return b.join(p, cond, "left").select("symbol", "Date", "Close", "exchange", "listing_id")
+
+
+def weekly_closes(bars: DataFrame) -> DataFrame:
+    """Per symbol and week (Monday start, UTC): first open, last close, bar days and bar rows.
+
+    Bars of one instant are first reduced to their largest Open and Close (NaN
+    above all). The first open is the open of the earliest instant of the week
+    that has one; the last close the close of the latest instant that has one.
+    Both groupings aggregate partially before their shuffles, so a busy symbol
+    costs one row per instant, then per week, and task.
+    """
+    rows = bars.where(F.col("symbol").isNotNull() & F.col("Date").isNotNull())
+    per_instant = rows.groupBy("symbol", "Date").agg(
+        F.max("Open").alias("open"), F.max("Close").alias("close"), F.count(F.lit(1)).alias("n")
+    )
+    return per_instant.groupBy("symbol", F.date_trunc("week", "Date").alias("week")).agg(
+        F.min_by("open", F.when(F.col("open").isNotNull(), F.col("Date"))).alias("first_open"),
+        F.max_by("close", F.when(F.col("close").isNotNull(), F.col("Date"))).alias("last_close"),
+        F.count(F.lit(1)).alias("days"),
+        F.sum("n").alias("bars"),
+    )
+
+
+def symbol_hygiene(ticks: DataFrame) -> DataFrame:
+    """Quote symbols that are not in canonical form (upper case, no padding),
+    with the canonical form and the number of rows carrying each spelling."""
+    canonical = F.upper(F.trim(F.col("symbol")))
+    return (
+        ticks.where(F.col("symbol").isNotNull() & (F.col("symbol") != canonical))
+        .groupBy("symbol")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select("symbol", F.upper(F.trim("symbol")).alias("canonical"), "rows")
+    )
+
+
+def fetch_daily_success(fetch_log: DataFrame) -> DataFrame:
+    """Provider requests per UTC day of sending: total, successful (status 200) and the success share."""
+    ok = F.count_if(F.coalesce(F.col("status") == 200, F.lit(False)))
+    return fetch_log.groupBy(F.to_date("requested_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        ok.alias("succeeded"),
+        (ok / F.count(F.lit(1))).alias("success_share"),
+    )
