@@ -52,32 +52,52 @@ def schema(required: Mapping[str, str] | Sequence[str], *, exact: bool = False)
     return Check("schema", None, {"required": req, "exact": exact})
 
 
-def missing_count(column: str) -> Check:
-    """Counts NULLs; NaN and empty strings are not missing."""
-    return Check("missing_count", column)
+def _limits(where, fail_above, warn_above) -> dict:
+    return {"where": where, "fail_above": fail_above, "warn_above": warn_above}
 
 
-def duplicate_count(column: str) -> Check:
+def missing_count(column: str, *, where=None, fail_above: int = 0, warn_above: int | None = None) -> Check:
+    """Counts NULLs; NaN and empty strings are not missing.
+
+    Every count check takes ``where`` (a Column or SQL text) to count only some
+    rows, fails when the count is above ``fail_above`` (default 0) and logs a
+    warning when it is above ``warn_above``.
+    """
+    return Check("missing_count", column, _limits(where, fail_above, warn_above))
+
+
+def duplicate_count(column: str, *, where=None, fail_above: int = 0, warn_above: int | None = None) -> Check:
     """Counts distinct non-NULL values that occur in two or more rows."""
-    return Check("duplicate_count", column)
+    return Check("duplicate_count", column, _limits(where, fail_above, warn_above))
 
 
-def invalid_count(column: str, valid_min=None, valid_max=None) -> Check:
+def invalid_count(
+    column: str, valid_min=None, valid_max=None, *, where=None, fail_above: int = 0, warn_above: int | None = None
+) -> Check:
     """Counts non-NULL values outside the inclusive bounds; NaN is invalid."""
-    return Check("invalid_count", column, {"min": valid_min, "max": valid_max})
+    return Check("invalid_count", column, {"min": valid_min, "max": valid_max, **_limits(where, fail_above, warn_above)})
 
 
-def failed_rows(predicate: Column | str, name: str = "failed_rows") -> Check:
+def failed_rows(
+    predicate: Column | str, name: str = "failed_rows", *, where=None, fail_above: int = 0, warn_above: int | None = None
+) -> Check:
     """Counts rows for which ``predicate`` (a Column or SQL text) is true."""
-    return Check("failed_rows", None, {"predicate": predicate, "name": name})
+    return Check("failed_rows", None, {"predicate": predicate, "name": name, **_limits(where, fail_above, warn_above)})
 
 
-def min_threshold(column: str, *, fail_at_or_below: float = 0) -> Check:
+def min_threshold(column: str, *, fail_at_or_below: float = 0, where=None) -> Check:
     """Fails when the smallest non-NULL value is at or below the threshold.
 
     An empty or all-NULL column passes.
     """
-    return Check("min", column, {"threshold": fail_at_or_below})
+    return Check("min", column, {"threshold": fail_at_or_below, "where": where})
+
+
+def _row_filter(c: Check) -> Column:
+    w = c.params.get("where")
+    if w is None:
+        return F.lit(True)
+    return F.coalesce(F.expr(w) if isinstance(w, str) else w, F.lit(False))
 
 
 # --- evaluation -----------------------------------------------------------
@@ -113,8 +133,9 @@ def _scan_checks(table: str, df: DataFrame, checks: Sequence[Check]) -> DataFram
     metrics = []
     for i, c in enumerate(scan):
         alias = f"m{i}"
+        keep = _row_filter(c)
         if c.kind == "missing_count":
-            metrics.append(F.count_if(F.col(c.column).isNull()).alias(alias))
+            metrics.append(F.count_if(keep & F.col(c.column).isNull()).alias(alias))
         elif c.kind == "invalid_count":
             col = F.col(c.column)
             bad = F.isnan(col) if c.column.lower() in float_cols else F.lit(False)
@@ -122,20 +143,20 @@ def _scan_checks(table: str, df: DataFrame, checks: Sequence[Check]) -> DataFram
                 bad = bad | (col < F.lit(c.params["min"]))
             if c.params.get("max") is not None:
                 bad = bad | (col > F.lit(c.params["max"]))
-            metrics.append(F.count_if(col.isNotNull() & bad).alias(alias))
+            metrics.append(F.count_if(keep & col.isNotNull() & bad).alias(alias))
         elif c.kind == "failed_rows":
             pred = c.params["predicate"]
             pred = F.expr(pred) if isinstance(pred, str) else pred
-            metrics.append(F.count_if(F.coalesce(pred, F.lit(False))).alias(alias))
+            metrics.append(F.count_if(keep & F.coalesce(pred, F.lit(False))).alias(alias))
         else:
-            metrics.append(F.min(F.col(c.column)).cast("bigint").alias(alias))
+            metrics.append(F.min(F.when(keep, F.col(c.column))).cast("bigint").alias(alias))
     entries = []
     for i, c in enumerate(scan):
         v = F.col(f"m{i}")
         if c.kind == "min":
             passed = F.coalesce(v > F.lit(c.params["threshold"]), F.lit(True))
         else:
-            passed = v == 0
+            passed = v <= F.lit(c.params.get("fail_above", 0))
         entries.append(
             F.struct(
                 F.lit(table).alias("table_name"),
@@ -151,7 +172,8 @@ def _scan_checks(table: str, df: DataFrame, checks: Sequence[Check]) -> DataFram
 def _duplicate_check(table: str, df: DataFrame, c: Check) -> DataFrame:
     col = F.col(c.column)
     dup = (
-        df.select(col.alias("v"))
+        df.where(_row_filter(c))
+        .select(col.alias("v"))
         .where(F.col("v").isNotNull())
         .groupBy("v")
         .count()
@@ -163,7 +185,7 @@ def _duplicate_check(table: str, df: DataFrame, c: Check) -> DataFrame:
         F.lit(c.name).alias("check_name"),
         F.lit(c.column).alias("column_name"),
         F.col("value").cast("bigint").alias("value"),
-        (F.col("value") == 0).alias("passed"),
+        (F.col("value") <= F.lit(c.params.get("fail_above", 0))).alias("passed"),
     )
 
 
@@ -236,6 +258,16 @@ def gate(spark: SparkSession, layer: str, suite: Sequence[tuple[str, DataFrame,
     the suite, not by the data.
     """
     outcome = SuiteOutcome(layer, evaluate(spark, suite).collect())
+    warn_at = {
+        (table, c.name, c.column): c.params["warn_above"]
+        for table, _, checks in suite
+        for c in checks
+        if c.params.get("warn_above") is not None
+    }
+    for r in outcome.rows:
+        limit = warn_at.get((r["table_name"], r["check_name"], r["column_name"]))
+        if limit is not None and r["value"] is not None and r["value"] > limit:
+            log.warning("%s: %s.%s(%s) = %s is above the warning level %s", layer, r["table_name"], r["check_name"], r["column_name"], r["value"], limit)
     if not outcome.ok:
         log.warning("%s: %d of %d checks failed", layer, outcome.failed, outcome.checks)
         if raise_on_failure:

@@ -158,23 +158,35 @@ def generate_series(spark: SparkSession, upper_bound: int | None) -> DataFrame:
 
 
 _SPINE_UNITS = {"day": 1, "week": 7}
+_SPINE_SECONDS = {"second": 1, "minute": 60, "hour": 3600}
 
 
-def date_spine(spark: SparkSession, datepart: str, start: dt.date, end: dt.date) -> DataFrame:
+def date_spine(spark: SparkSession, datepart: str, start: dt.date | dt.datetime, end: dt.date | dt.datetime) -> DataFrame:
     """One row per period from ``start`` up to but excluding ``end``, as ``date_<datepart>``.
 
     Both ends are cut to the period first, and every row is ``start`` plus k
-    periods, so month ends never drift. Raises when there is no period.
+    periods, so month ends never drift. Day, week, month, quarter and year
+    give dates; hour, minute and second give instants (naive ends are UTC).
+    The rows come from ``spark.range``, generated in parallel. Raises when
+    there is no period.
     """
-    if datepart in _SPINE_UNITS:
+    if datepart in _SPINE_SECONDS:
+        step = _SPINE_SECONDS[datepart]
+        s_ts, e_ts = (_as_utc_datetime(x) for x in (start, end))
+        s_sec = int(s_ts.timestamp()) // step * step
+        e_sec = int(e_ts.timestamp()) // step * step
+        count = (e_sec - s_sec) // step
+        start = dt.datetime.fromtimestamp(s_sec, dt.timezone.utc)
+        expr = F.timestamp_seconds(F.lit(s_sec) + F.col("id") * F.lit(step))
+    elif datepart in _SPINE_UNITS:
         step = _SPINE_UNITS[datepart]
-        n = (end - start).days
+        n = (_as_date(end) - _as_date(start)).days
         count = -(-n // step) if n > 0 else 0
-        expr = F.date_add(F.lit(start), (F.col("id") * step).cast("int"))
+        expr = F.date_add(F.lit(_as_date(start)), (F.col("id") * step).cast("int"))
     elif datepart in ("month", "quarter", "year"):
         months = {"month": 1, "quarter": 3, "year": 12}[datepart]
-        s = start.replace(day=1)
-        e = end.replace(day=1)
+        s = _as_date(start).replace(day=1)
+        e = _as_date(end).replace(day=1)
         if datepart != "month":
             s = s.replace(month=(s.month - 1) // months * months + 1)
             e = e.replace(month=(e.month - 1) // months * months + 1)
@@ -183,7 +195,17 @@ def date_spine(spark: SparkSession, datepart: str, start: dt.date, end: dt.date)
         start = s
         expr = F.add_months(F.lit(s), (F.col("id") * months).cast("int"))
     else:
-        raise ValueError("datepart must be day, week, month, quarter or year")
+        raise ValueError("datepart must be second, minute, hour, day, week, month, quarter or year")
     if count <= 0:
         raise ValueError(f"date_spine has no periods between {start} and {end}")
     return spark.range(count).select(expr.alias(f"date_{datepart}"))
+
+
+def _as_date(x: dt.date | dt.datetime) -> dt.date:
+    return x.date() if isinstance(x, dt.datetime) else x
+
+
+def _as_utc_datetime(x: dt.date | dt.datetime) -> dt.datetime:
+    if not isinstance(x, dt.datetime):
+        x = dt.datetime(x.year, x.month, x.day)
+    return x if x.tzinfo else x.replace(tzinfo=dt.timezone.utc)

@@ -34,3 +34,8 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def data_root_small() -> str:
+    return os.path.join(data_root(), "sf0.001")

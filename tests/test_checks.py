@@ -60,6 +60,32 @@ def test_suite_outcomes(spark):
     assert got[("t", "min", "n")] == (0, False)
 
 
+def test_row_filter_and_thresholds(spark, caplog):
+    df = spark.createDataFrame([("a", None), ("a", 1), ("b", None), ("c", 5)], "k string, v int")
+    got = outcomes(
+        spark,
+        [
+            (
+                "t",
+                df,
+                [
+                    missing_count("v", where="k = 'a'"),
+                    duplicate_count("k", where=F.col("v").isNotNull()),
+                    failed_rows("v > 0", fail_above=2, warn_above=1),
+                    min_threshold("v", where="k <> 'a'"),
+                ],
+            )
+        ],
+    )
+    assert got[("t", "missing_count", "v")] == (1, False)
+    assert got[("t", "duplicate_count", "k")] == (0, True)
+    assert got[("t", "failed_rows", None)] == (2, True)
+    assert got[("t", "min", "v")] == (5, True)
+    outcome = gate(spark, "layer", [("t", df, [failed_rows("v > 0", fail_above=2, warn_above=1)])])
+    assert outcome.ok
+    assert any("warning level" in rec.getMessage() for rec in caplog.records)
+
+
 def test_schema_check_counts_absent_and_mistyped(spark):
     df = spark.createDataFrame([(1, "x")], "Date int, symbol string")
     got = outcomes(spark, [("t", df, [schema({"date": "timestamp", "symbol": "string", "Close": "double"})])])

@@ -97,6 +97,9 @@ def test_date_spine(spark):
     assert weeks.count() == 3
     with pytest.raises(ValueError):
         reshape.date_spine(spark, "day", dt.date(2024, 1, 1), dt.date(2024, 1, 1))
+    hours = reshape.date_spine(spark, "hour", dt.datetime(2024, 1, 1, 22, 30), dt.date(2024, 1, 2))
+    got = [r[0] for r in hours.orderBy("date_hour").collect()]
+    assert got == [dt.datetime(2024, 1, 1, 22, 0), dt.datetime(2024, 1, 1, 23, 0)]
 
 
 def test_deduplicate_keeps_null_keys_and_is_idempotent(spark):
