@@ -20,35 +20,43 @@ MID_YEAR = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 
 
 def daily_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Close-to-close return per symbol and bar instant."""
     return analytics.daily_returns(one(spark, folder, "bars"))
 
 
 def missing_trading_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Trading days inside each symbol's own bar range on which it has no bar."""
     return analytics.missing_trading_days(one(spark, folder, "bars"))
 
 
 def daily_volume_vwap(spark: SparkSession, folder: str) -> DataFrame:
+    """Trades, volume and volume-weighted price per symbol and day, re-deliveries dropped."""
     return analytics.daily_volume_vwap(one(spark, folder, "ticks"))
 
 
 def bar_vs_tick_close(spark: SparkSession, folder: str) -> DataFrame:
+    """The provider's daily close next to the last quote of the same symbol and day."""
     bars, ticks = load(spark, folder, "bars", "ticks")
     return analytics.bar_vs_tick_close(bars, ticks)
 
 
 def approx_symbol_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of distinct symbols quoted per venue and UTC day."""
     return analytics.approx_symbol_count(one(spark, folder, "ticks"))
 
 
 def approx_close_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact count and approximate median and 95th percentile of quote prices per symbol."""
     return analytics.approx_close_quantiles(one(spark, folder, "ticks"))
 
 
 def valuation_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Company-dimension rows per valuation bucket (10 buckets up to 1e12)."""
     return analytics.valuation_histogram(models.dim_company(one(spark, folder, "profiles")))
 
 
 def companies_within_radius(spark: SparkSession, folder: str) -> DataFrame:
+    """Located companies within 1,000 miles of the proximity-report centre."""
     locations, profs = load(spark, folder, "locations", "profiles")
     report = models.report_companies_localization(models.dim_company(profs), models.dim_locals(locations))
     lat, lon = RADIUS_CENTRE
@@ -56,10 +64,12 @@ def companies_within_radius(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fetch_host_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Provider requests per URL host: volume, failures, mean duration."""
     return fetch_log.fetch_host_summary(one(spark, folder, "fetch_log"))
 
 
 def fetch_outcomes_by_parameter(spark: SparkSession, folder: str) -> DataFrame:
+    """Provider requests per requested period and HTTP status."""
     return fetch_log.fetch_outcomes_by_parameter(one(spark, folder, "fetch_log"), "period")
 
 
@@ -83,21 +93,26 @@ def merge_profile_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_field_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """History of profile field changes between consecutive payloads of each symbol."""
     return profiles.profile_field_changes(one(spark, folder, "profile_payloads"))
 
 
 def bar_listing_exchange(spark: SparkSession, folder: str) -> DataFrame:
+    """Each bar with the exchange its symbol was listed on that day."""
     bars, periods = load(spark, folder, "bars", "listing_periods")
     return analytics.bar_listing_exchange(bars, periods)
 
 
 def weekly_closes(spark: SparkSession, folder: str) -> DataFrame:
+    """First open and last close per symbol and week."""
     return analytics.weekly_closes(one(spark, folder, "bars"))
 
 
 def symbol_hygiene(spark: SparkSession, folder: str) -> DataFrame:
+    """Quote symbols not in canonical form, with the canonical form and counts."""
     return analytics.symbol_hygiene(one(spark, folder, "ticks"))
 
 
 def fetch_daily_success(spark: SparkSession, folder: str) -> DataFrame:
+    """Provider requests per day with the number and share that succeeded."""
     return analytics.fetch_daily_success(one(spark, folder, "fetch_log"))

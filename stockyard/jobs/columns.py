@@ -32,16 +32,19 @@ def haversine_distance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_host(spark: SparkSession, folder: str) -> DataFrame:
+    """Host of each logged request URL."""
     log = one(spark, folder, "fetch_log")
     return log.select("request_id", "url", C.url_host("url").alias("url_host"))
 
 
 def url_path(spark: SparkSession, folder: str) -> DataFrame:
+    """Path of each logged request URL."""
     log = one(spark, folder, "fetch_log")
     return log.select("request_id", "url", C.url_path("url").alias("url_path"))
 
 
 def url_parameter(spark: SparkSession, folder: str) -> DataFrame:
+    """The 'period' parameter of each logged request URL."""
     log = one(spark, folder, "fetch_log")
     return log.select("request_id", "url", C.url_parameter("url", "period").alias("url_parameter"))
 
@@ -53,15 +56,18 @@ def surrogate_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def safe_add(spark: SparkSession, folder: str) -> DataFrame:
+    """Bars with open plus close, NULL taken as zero."""
     bars = one(spark, folder, "bars")
     return bars.withColumn("total", C.safe_add("Open", "Close"))
 
 
 def safe_subtract(spark: SparkSession, folder: str) -> DataFrame:
+    """Bars with close minus open, NULL taken as zero."""
     bars = one(spark, folder, "bars")
     return bars.withColumn("change", C.safe_subtract("Close", "Open"))
 
 
 def safe_divide(spark: SparkSession, folder: str) -> DataFrame:
+    """Bars with close over open, NULL when open is zero or missing."""
     bars = one(spark, folder, "bars")
     return bars.withColumn("ratio", C.safe_divide("Close", "Open"))

@@ -27,6 +27,7 @@ def cardinality_equality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def equal_rowcount(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of profiles and locations per symbol, with their difference."""
     profiles, locations = load(spark, folder, "profiles", "locations")
     return T.equal_rowcount(profiles, locations, ["symbol"])
 
@@ -39,10 +40,12 @@ def equality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def expression_is_true(spark: SparkSession, folder: str) -> DataFrame:
+    """Bars whose open or close is negative."""
     return T.expression_is_true(one(spark, folder, "bars"), "Open >= 0 AND Close >= 0")
 
 
 def fewer_rows_than(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol, how far locations outnumber profiles (1 when equal)."""
     locations, profiles = load(spark, folder, "locations", "profiles")
     return T.fewer_rows_than(locations, profiles, ["symbol"])
 
@@ -54,6 +57,7 @@ def mutually_exclusive_ranges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def not_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+    """HTTP statuses 404 and 500 that occur in the request log."""
     return T.not_accepted_values(one(spark, folder, "fetch_log"), "status", [404, 500])
 
 
@@ -63,10 +67,12 @@ def not_constant(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def not_empty_string(spark: SparkSession, folder: str) -> DataFrame:
+    """Profiles whose state is empty after trimming spaces."""
     return T.not_empty_string(one(spark, folder, "profiles"), "state")
 
 
 def not_null_proportion(spark: SparkSession, folder: str) -> DataFrame:
+    """Symbols whose requests lack a status more often than one in two hundred."""
     return T.not_null_proportion(one(spark, folder, "fetch_log"), "status", 0.995, 1.0, ["symbol"])
 
 
@@ -89,4 +95,5 @@ def sequential_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unique_combination_of_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """(symbol, Date) pairs that occur in more than one bar row."""
     return T.unique_combination_of_columns(one(spark, folder, "bars"), ["symbol", "Date"])

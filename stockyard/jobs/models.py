@@ -14,32 +14,39 @@ from stockyard.sources.catalog import Warehouse
 
 
 def dim_company(spark: SparkSession, folder: str) -> DataFrame:
+    """Company dimension from the profiles."""
     return models.dim_company(one(spark, folder, "profiles"))
 
 
 def dim_locals(spark: SparkSession, folder: str) -> DataFrame:
+    """Location dimension from the head-office coordinates."""
     return models.dim_locals(one(spark, folder, "locations"))
 
 
 def dim_datetime(spark: SparkSession, folder: str) -> DataFrame:
+    """Time dimension: one row per distinct bar instant."""
     return models.dim_datetime(one(spark, folder, "bars"))
 
 
 def fct_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Price fact: each bar's close keyed by company and instant."""
     bars, profiles = load(spark, folder, "bars", "profiles")
     return models.fct_stock(bars, models.dim_company(profiles))
 
 
 def report_top_companies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every company by valuation, highest first."""
     return models.report_top_companies(models.dim_company(one(spark, folder, "profiles")))
 
 
 def report_companies_localization(spark: SparkSession, folder: str) -> DataFrame:
+    """Company name and valuation with coordinates."""
     profiles, locations = load(spark, folder, "profiles", "locations")
     return models.report_companies_localization(models.dim_company(profiles), models.dim_locals(locations))
 
 
 def report_stockprice_per_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Wide price matrix of the tracked equities, one row per instant."""
     bars, profiles = load(spark, folder, "bars", "profiles")
     fct = models.fct_stock(bars, models.dim_company(profiles))
     return models.report_stockprice_per_customer(fct, models.TRACKED_EQUITIES)

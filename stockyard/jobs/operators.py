@@ -27,10 +27,12 @@ def date_spine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def select_except(spark: SparkSession, folder: str) -> DataFrame:
+    """Profiles without city and state, columns prefixed with 'raw_'."""
     return reshape.select_except(one(spark, folder, "profiles"), ["CITY", "State"], prefix="raw_")
 
 
 def blank_to_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Profiles with empty strings turned into NULL in every text column."""
     return reshape.blank_to_null(one(spark, folder, "profiles"))
 
 
