@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from stockyard.functions import columns as C
 from stockyard.jobs.common import one
 
-# Fixed point of the distance report (degrees) and its radius (miles).
-REFERENCE_POINT = (40.0, -100.0)
+# Fixed point (degrees) that the distance report measures from.
+DISTANCE_ORIGIN = (40.0, -100.0)
 
 
 def width_bucket(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,9 +19,9 @@ def width_bucket(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def haversine_distance(spark: SparkSession, folder: str) -> DataFrame:
-    """Each location with its great-circle distance to the reference point, in miles and km."""
+    """Each location with its great-circle distance to the fixed origin point, in miles and km."""
     locations = one(spark, folder, "locations")
-    lat, lon = REFERENCE_POINT
+    lat, lon = DISTANCE_ORIGIN
     return locations.select(
         "symbol",
         "lat",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockyard.session import use_utc
 from stockyard.sources.tables import read_table
 
-# Reference instant of the scheduled reports: the end of the 2024 trading year.
+# As-of instant of the scheduled reports: the end of the 2024 trading year.
 AS_OF = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
 
