@@ -150,6 +150,23 @@ def column_values(
     return out.limit(max_records) if max_records is not None else out
 
 
+def column_values_of_table(
+    spark: SparkSession,
+    table: str,
+    column: str,
+    *,
+    default: Sequence | None = None,
+    **options,
+) -> DataFrame:
+    """``column_values`` of a catalog table; when the table does not exist the
+    ``default`` values come back (with NULL counts), or an error without one."""
+    if spark.catalog.tableExists(table):
+        return column_values(spark.table(table), column, **options)
+    if default is None:
+        raise ValueError(f"table {table} does not exist and no default was given")
+    return spark.createDataFrame([(str(v) if v is not None else None, None) for v in default], "value string, row_count bigint")
+
+
 def generate_series(spark: SparkSession, upper_bound: int | None) -> DataFrame:
     """Integers 1 to ``upper_bound`` as ``generated_number``, generated in parallel."""
     if upper_bound is None or upper_bound < 1:

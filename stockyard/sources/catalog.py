@@ -10,6 +10,8 @@ the same run.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockyard.session import new_token, shared_root
@@ -39,35 +41,50 @@ class Warehouse:
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.namespace}.{table}")
 
-    def write_version(self, table: str, df: DataFrame) -> str:
-        """Write ``df`` to a fresh folder for ``table`` and return its path."""
+    def write_version(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        """Write ``df`` to a fresh folder for ``table`` and return its path.
+
+        ``partition_by`` lays the files out by those columns, so later filters
+        on them read only the matching folders.
+        """
         path = f"{self.location}/{table}/v_{new_token()}"
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         return path
 
-    def point(self, table: str, path: str, schema) -> None:
+    def point(self, table: str, path: str, schema, partition_by: Sequence[str] = ()) -> None:
         """Make ``table`` read the committed folder ``path``."""
+        name = f"{self.namespace}.{table}"
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
-        self.spark.catalog.createTable(
-            f"{self.namespace}.{table}", path=path, source="parquet", schema=schema
-        )
-
-    def replace(self, table: str, df: DataFrame) -> DataFrame:
+        if partition_by:
+            cols = ", ".join(f"`{c}`" for c in partition_by)
+            self.spark.sql(
+                f"CREATE TABLE {self.qualified(table)} ({schema.toDDL()}) USING parquet "
+                f"PARTITIONED BY ({cols}) LOCATION '{path}'"
+            )
+            self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(table)}")
+        else:
+            self.spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
+
+    def replace(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace ``table`` with the rows of ``df`` and return it read by name."""
         self.ensure_namespace()
-        path = self.write_version(table, df)
-        self.point(table, path, df.schema)
+        path = self.write_version(table, df, partition_by)
+        self.point(table, path, df.schema, partition_by)
         return self.table(table)
 
-    def replace_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    def replace_all(self, tables: dict[str, DataFrame], partition_by: dict[str, Sequence[str]] | None = None) -> dict[str, DataFrame]:
         """Write every table first, then point the catalog at all of them.
 
         A failure while writing any of them leaves all the names unchanged.
         """
         self.ensure_namespace()
-        written = {name: (self.write_version(name, df), df.schema) for name, df in tables.items()}
+        parts = partition_by or {}
+        written = {name: (self.write_version(name, df, parts.get(name, ())), df.schema) for name, df in tables.items()}
         for name, (path, schema) in written.items():
-            self.point(name, path, schema)
+            self.point(name, path, schema, parts.get(name, ()))
         return {name: self.table(name) for name in tables}
 
     def table(self, table: str) -> DataFrame:

@@ -172,3 +172,23 @@ def test_with_neighbor_matches_a_single_window(spark, direction):
     expected = df.withColumn("n", fn("id").over(w))
     name = "previous_id" if direction == "lag" else "next_id"
     assert sorted((r.id, r[name]) for r in got.collect()) == sorted((r.id, r.n) for r in expected.collect())
+
+
+def test_column_values_of_missing_table(spark):
+    out = reshape.column_values_of_table(spark, "no_such_namespace.no_table", "x", default=["a", "b"])
+    assert [r.value for r in out.collect()] == ["a", "b"]
+    with pytest.raises(ValueError):
+        reshape.column_values_of_table(spark, "no_such_namespace.no_table", "x")
+    wh = Warehouse(spark, "values_test")
+    wh.replace("t", spark.createDataFrame([("x",), ("x",), ("y",)], "v string"))
+    got = reshape.column_values_of_table(spark, "values_test.t", "v", default=["z"])
+    assert [tuple(r) for r in got.collect()] == [("x", 2), ("y", 1)]
+
+
+def test_partitioned_table_prunes_folders(spark):
+    wh = Warehouse(spark, "partition_test")
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (3, "a")], "n int, k string")
+    out = wh.replace("p", df, partition_by=["k"])
+    assert sorted(r.n for r in out.where("k = 'a'").collect()) == [1, 3]
+    plan = out.where("k = 'a'")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(k" in plan
