@@ -2,9 +2,8 @@
 
 Daily bars are computed from the quote table rather than requested one symbol
 at a time, and provider profile responses are flattened from stored JSON. The
-tracked instruments arrive as a small table and reach the quotes through a
-semi-join, which Catalyst turns into a broadcast when the symbol list is small
-enough by its own size check.
+tracked instruments arrive as a table; a list of bounded length becomes an IN
+filter that reaches the Parquet scan, a longer one a semi-join.
 """
 
 from __future__ import annotations

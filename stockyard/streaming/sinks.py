@@ -33,7 +33,7 @@ class BatchLog:
         """All batches, one attempt each, with their ``batch_id``."""
         rows = spark.read.option("basePath", self.path).parquet(f"{self.path}/batch_id=*/attempt=*")
         chosen = rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-        return rows.join(F.broadcast(chosen), ["batch_id", "attempt"], "left_semi").drop("attempt")
+        return rows.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
     def latest(self, spark: SparkSession, keys: list[str]) -> DataFrame:
         """For an update-mode log: each key's row from the newest batch that emitted it."""
