@@ -11,6 +11,7 @@ the same run.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,10 +23,13 @@ DEFAULT_NAMESPACE = "stock"
 class Warehouse:
     """A catalog namespace whose tables are stored as Parquet under ``root``."""
 
-    def __init__(self, spark: SparkSession, namespace: str = DEFAULT_NAMESPACE, root: str | None = None):
+    def __init__(
+        self, spark: SparkSession, namespace: str = DEFAULT_NAMESPACE, root: str | None = None, concurrent_writes: int = 4
+    ):
         self.spark = spark
         self.namespace = namespace
         self.root = (root or f"{shared_root(spark)}/warehouse").rstrip("/")
+        self.concurrent_writes = concurrent_writes
 
     @property
     def location(self) -> str:
@@ -78,13 +82,17 @@ class Warehouse:
     def replace_all(self, tables: dict[str, DataFrame], partition_by: dict[str, Sequence[str]] | None = None) -> dict[str, DataFrame]:
         """Write every table first, then point the catalog at all of them.
 
+        The tables are written as concurrent Spark jobs (up to
+        ``concurrent_writes``), so small tables do not leave the cluster idle.
         A failure while writing any of them leaves all the names unchanged.
         """
         self.ensure_namespace()
         parts = partition_by or {}
-        written = {name: (self.write_version(name, df, parts.get(name, ())), df.schema) for name, df in tables.items()}
-        for name, (path, schema) in written.items():
-            self.point(name, path, schema, parts.get(name, ()))
+        with ThreadPoolExecutor(max_workers=max(1, min(len(tables), self.concurrent_writes))) as pool:
+            futures = {name: pool.submit(self.write_version, name, df, parts.get(name, ())) for name, df in tables.items()}
+            paths = {name: f.result() for name, f in futures.items()}
+        for name, df in tables.items():
+            self.point(name, paths[name], df.schema, parts.get(name, ()))
         return {name: self.table(name) for name in tables}
 
     def table(self, table: str) -> DataFrame:
