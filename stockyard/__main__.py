@@ -16,6 +16,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from stockyard.jobs import analytics, checks, columns, generic_tests, io, models, operators
+from stockyard.session import apply_scale_settings, folder_bytes
 
 MODULES = (models, checks, columns, generic_tests, operators, io, analytics)
 
@@ -38,6 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--size-shuffles", action="store_true", help="size shuffle partitions and splits from the folder's bytes")
     args = parser.parse_args(argv)
     if args.list:
         for name in sorted(jobs):
@@ -47,6 +49,8 @@ def main(argv: list[str] | None = None) -> int:
     if not args.job or not args.folder:
         parser.error("job and folder are required")
     spark = SparkSession.builder.appName(f"stockyard-{args.job}").getOrCreate()
+    if args.size_shuffles:
+        apply_scale_settings(spark, folder_bytes(spark, args.folder))
     result = jobs[args.job](spark, args.folder)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

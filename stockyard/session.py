@@ -47,3 +47,49 @@ def new_token() -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under the shared root for one run of one job."""
     return f"{shared_root(spark)}/{purpose}/{new_token()}"
+
+
+# Target bytes per shuffle partition after a stage; large enough to keep task
+# overhead low, small enough to sort and aggregate in executor memory.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_settings(input_bytes: int, *, cores: int | None = None) -> dict[str, str]:
+    """Session settings sized for an input of ``input_bytes``.
+
+    Shuffles start with one partition per 256 MB of input (never fewer than
+    twice the cores) and adaptive execution merges small ones and splits
+    skewed ones at run time; scans read 256 MB splits. The settings are
+    returned, not applied, so a cluster's own choices stay in charge.
+    """
+    floor = 2 * (cores or 8)
+    partitions = max(floor, -(-int(input_bytes) // TARGET_PARTITION_BYTES))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
+    }
+
+
+def apply_scale_settings(spark: SparkSession, input_bytes: int) -> dict[str, str]:
+    """Apply ``scale_settings`` to the session and return them."""
+    cores = spark.sparkContext.defaultParallelism
+    settings = scale_settings(input_bytes, cores=cores)
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return settings
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """Total size of the files under ``folder``.
+
+    Lists the files as a DataFrame and sums their lengths; file contents are
+    not read, since only the length column is selected.
+    """
+    from pyspark.sql import functions as F
+
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return int(files.agg(F.sum("length")).first()[0] or 0)
