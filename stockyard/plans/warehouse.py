@@ -156,3 +156,26 @@ __all__ = [
     "load_sources",
     "row_counts",
 ]
+
+
+def build_from_landing(
+    spark: SparkSession,
+    paths: dict[str, str],
+    *,
+    warehouse: Warehouse | None = None,
+    companies: Sequence[tuple[str, str]] = models.TRACKED_EQUITIES,
+    raise_on_failure: bool = True,
+) -> WarehouseRun:
+    """The warehouse run over landed CSV files ('prices', 'profiles', 'locations'),
+    each read with its explicit schema, malformed rows failing the load."""
+    from stockyard.plans.extract import read_landed
+
+    return build_warehouse(
+        spark,
+        read_landed(spark, paths, "prices"),
+        read_landed(spark, paths, "profiles"),
+        read_landed(spark, paths, "locations"),
+        warehouse=warehouse,
+        companies=companies,
+        raise_on_failure=raise_on_failure,
+    )
