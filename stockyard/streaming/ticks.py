@@ -66,6 +66,20 @@ def minute_bar_partials(ticks: DataFrame) -> DataFrame:
     )
 
 
+def merge_minute_bar_partials(partials: DataFrame) -> DataFrame:
+    """Pieces merged into one piece per (symbol, minute), still mergeable."""
+    return partials.groupBy("symbol", "minute").agg(
+        F.min("open_key").alias("open_key"),
+        F.min_by("open", "open_key").alias("open"),
+        F.max("close_key").alias("close_key"),
+        F.max_by("close", "close_key").alias("close"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.sum("volume").alias("volume"),
+        F.sum("ticks").alias("ticks"),
+    )
+
+
 def merge_minute_bars(partials: DataFrame) -> DataFrame:
     """Final minute bars from any number of pieces per (symbol, minute)."""
     return partials.groupBy("symbol", "minute").agg(
@@ -89,6 +103,11 @@ def read_minute_bars(spark: SparkSession, sink: str) -> DataFrame:
     return merge_minute_bars(BatchLog(sink).read(spark))
 
 
+def compact_minute_bars(spark: SparkSession, sink: str) -> int | None:
+    """Merge the minute-bar log into one snapshot; returns the last batch it covers."""
+    return BatchLog(sink).compact(spark, merge_minute_bar_partials)
+
+
 # --- last price ----------------------------------------------------------------
 
 
@@ -117,6 +136,10 @@ def read_last_price(spark: SparkSession, sink: str) -> DataFrame:
     return BatchLog(sink).latest(spark, ["symbol"]).select("symbol", "ts", "price", "tick_id")
 
 
+def compact_last_price(spark: SparkSession, sink: str) -> int | None:
+    return BatchLog(sink).compact(spark, lambda rows: BatchLog.latest_of(rows, ["symbol"]))
+
+
 # --- late ticks ------------------------------------------------------------------
 
 
@@ -154,6 +177,10 @@ def read_late_ticks(spark: SparkSession, sink: str) -> DataFrame:
     return out.select("symbol", "hour", F.col("ticks").cast("bigint"), F.col("late_ticks").cast("bigint"))
 
 
+def compact_late_ticks(spark: SparkSession, sink: str) -> int | None:
+    return BatchLog(sink).compact(spark, lambda rows: BatchLog.latest_of(rows, ["symbol", "hour"]))
+
+
 def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 

@@ -38,13 +38,17 @@ def feed(spark):
     return spark, rows[:half], rows[half:]
 
 
-def run_twice(spark, first, second, start, read):
+def run_twice(spark, first, second, start, read, compact=None):
     root = run_folder(spark, "stream-test")
     feed_dir, sink, checkpoint = f"{root}/feed", f"{root}/sink", f"{root}/checkpoint"
     for i, part in enumerate((first, second)):
         spark.createDataFrame(part, TICKS).write.parquet(f"{feed_dir}/slice-{i:03d}")
         stream = S.read_tick_stream(spark, f"{feed_dir}/slice-*")
         S.run_to_end(start(stream, sink, checkpoint))
+        if compact is not None and i == 0:
+            before = sorted(map(str, read(spark, sink).collect()))
+            assert compact(spark, sink) is not None
+            assert sorted(map(str, read(spark, sink).collect())) == before
     again = S.read_tick_stream(spark, f"{feed_dir}/slice-*")
     S.run_to_end(start(again, sink, checkpoint))
     return read(spark, sink)
@@ -56,7 +60,7 @@ def rows_of(df, key):
 
 def test_minute_bars_equal_batch(feed):
     spark, first, second = feed
-    got = run_twice(spark, first, second, S.start_minute_bars, S.read_minute_bars)
+    got = run_twice(spark, first, second, S.start_minute_bars, S.read_minute_bars, S.compact_minute_bars)
     batch = S.merge_minute_bars(S.minute_bar_partials(spark.createDataFrame(first + second, TICKS)))
     assert rows_of(got, 2) == rows_of(batch, 2)
     assert got.where(F.col("symbol") == "HOT").count() > 0
@@ -64,7 +68,7 @@ def test_minute_bars_equal_batch(feed):
 
 def test_last_price_equal_batch(feed):
     spark, first, second = feed
-    got = run_twice(spark, first, second, S.start_last_price, S.read_last_price)
+    got = run_twice(spark, first, second, S.start_last_price, S.read_last_price, S.compact_last_price)
     all_rows = spark.createDataFrame(first + second, TICKS)
     batch = (
         all_rows.where("symbol IS NOT NULL AND ts IS NOT NULL AND price IS NOT NULL")
@@ -77,7 +81,7 @@ def test_last_price_equal_batch(feed):
 
 def test_late_ticks_equal_batch(feed):
     spark, first, second = feed
-    got = run_twice(spark, first, second, S.start_late_ticks, S.read_late_ticks)
+    got = run_twice(spark, first, second, S.start_late_ticks, S.read_late_ticks, S.compact_late_ticks)
     all_rows = spark.createDataFrame(first + second, TICKS)
     late = (F.unix_micros("received_at") - F.unix_micros("ts")) > 60_000_000
     batch = (
