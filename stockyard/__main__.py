@@ -36,7 +36,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m stockyard", description="Run a stockyard job over a folder of tables.")
     parser.add_argument("job", nargs="?", choices=sorted(jobs), metavar="job")
     parser.add_argument("folder", nargs="?")
-    parser.add_argument("--out", help="write the result here as Parquet")
+    parser.add_argument("--out", help="write the result here as Parquet (the path must not exist yet)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--size-shuffles", action="store_true", help="size shuffle partitions and splits from the folder's bytes")
@@ -53,7 +53,7 @@ def main(argv: list[str] | None = None) -> int:
         apply_scale_settings(spark, folder_bytes(spark, args.folder))
     result = jobs[args.job](spark, args.folder)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from stockyard.session import new_token
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 # Text that reads as NULL. Writing leaves NULL fields empty and quotes empty
@@ -19,14 +21,18 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 NULL_MARK = "\u0000"
 
 
-def write_csv(df: DataFrame, path: str, *, encoding: str = "UTF-8") -> str:
-    """Replace the CSV folder at ``path`` with ``df`` (one header per part file).
+def write_csv(df: DataFrame, folder: str, *, encoding: str = "UTF-8") -> str:
+    """Write ``df`` as a new CSV version under ``folder`` and return its path.
 
-    Writing twice leaves one copy of the rows, never two. Spark writes the
-    parts in parallel, one per partition, and commits the folder as a whole.
+    Each write makes a fresh ``v_<token>`` folder with a header in every part
+    file; the returned path is the current output, so writing twice and
+    reading the returned path gives the rows once. Earlier versions stay in
+    place for a retention job: nothing under a given path is deleted. Spark
+    writes the parts in parallel and commits the folder as a whole.
     """
+    path = f"{folder.rstrip('/')}/v_{new_token()}"
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')

@@ -24,9 +24,10 @@ def test_csv_round_trip_keeps_awkward_values(spark):
         (None, None, None, "K1Q 2Z3", None, None, None, None),
     ]
     df = spark.createDataFrame(rows, RAW_COMPANIES)
-    path = f"{run_folder(spark, 'csv-test')}/profiles"
-    write_csv(df, path)
-    write_csv(df, path)
+    folder = f"{run_folder(spark, 'csv-test')}/profiles"
+    first = write_csv(df, folder)
+    path = write_csv(df, folder)
+    assert path != first
     back = read_csv(spark, path, RAW_COMPANIES)
     assert sorted(map(str, back.collect())) == sorted(map(str, df.collect()))
 
@@ -38,8 +39,7 @@ def test_csv_round_trip_keeps_instants_and_doubles(spark):
         (dt.datetime(2024, 1, 1, tzinfo=dt.timezone(dt.timedelta(hours=5))), 1e22, -0.0, ""),
     ]
     df = spark.createDataFrame(rows, RAW_STOCKS)
-    path = f"{run_folder(spark, 'csv-test')}/bars"
-    write_csv(df, path)
+    path = write_csv(df, f"{run_folder(spark, 'csv-test')}/bars")
     got = sorted(read_csv(spark, path, RAW_STOCKS).collect(), key=str)
     want = sorted(df.collect(), key=str)
     assert len(got) == len(want)
@@ -52,13 +52,11 @@ def test_csv_round_trip_keeps_instants_and_doubles(spark):
 def test_load_csv_replaces_the_table_and_fails_on_bad_rows(spark):
     wh = Warehouse(spark, "csv_load_test", root=run_folder(spark, "csv-load"))
     df = spark.createDataFrame([("A", None, None, "00501", "US", "X", 1, "AAA")], RAW_COMPANIES)
-    path = f"{run_folder(spark, 'csv-test')}/p"
-    write_csv(df, path)
+    path = write_csv(df, f"{run_folder(spark, 'csv-test')}/p")
     assert load_csv(spark, path, RAW_COMPANIES, "raw_companies", warehouse=wh).collect()[0].zip == "00501"
     assert load_csv(spark, path, RAW_COMPANIES, "raw_companies", warehouse=wh, encoding="ISO-8859-1").count() == 1
     bad = spark.createDataFrame([("A", "B", "C", "D", "E", "F", "not-a-number", "AAA")], ",".join(f"c{i} string" for i in range(8)))
-    bad_path = f"{run_folder(spark, 'csv-test')}/bad"
-    write_csv(bad.toDF(*RAW_COMPANIES.fieldNames()), bad_path)
+    bad_path = write_csv(bad.toDF(*RAW_COMPANIES.fieldNames()), f"{run_folder(spark, 'csv-test')}/bad")
     with pytest.raises(Exception):
         load_csv(spark, bad_path, RAW_COMPANIES, "raw_companies", warehouse=wh).collect()
     assert wh.table("raw_companies").count() == 1
