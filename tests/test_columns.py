@@ -77,6 +77,7 @@ def test_surrogate_key(spark):
 
 
 def test_url_helpers(spark):
+    # Request URLs made up for the test.
     urls = [
         "https://Quotes.Feed.test:8443/v8/chart/AB?period=1mo&interval=1d#top",
         "android-app://com.example.app/api.host.example/quote/X?period=&interval=1h",

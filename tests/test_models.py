@@ -19,6 +19,7 @@ MAPPING = [("AAA", "ALPHA"), ("BBB", "BETA")]
 
 @pytest.fixture()
 def raw(spark):
+    # Companies, prices and coordinates made up for the test.
     stocks = spark.createDataFrame(
         [
             (dt.datetime(2024, 6, 3, 0, 0, tzinfo=EDT), 10.0, 11.0, "AAA"),

@@ -18,6 +18,7 @@ UTC = dt.timezone.utc
 
 
 def test_csv_round_trip_keeps_awkward_values(spark):
+    # Company rows made up for the test.
     rows = [
         ('Alpha, "The" Inc.', " City ", "", "01234", "Zürich", "Oil & Gas E&P", 3_500_000_000_000, "AAA"),
         ("Beta  AG  ", None, None, "12345-6789", "germany", "Banks—Regional", -5, "B.L"),
@@ -73,6 +74,8 @@ def test_jdbc_replace(spark):
 
 
 def _ticks(spark):
+    """Quotes made up for the test."""
+
     def t(d, h, m=0):
         return dt.datetime(2024, 12, d, h, m, tzinfo=UTC)
 
