@@ -14,10 +14,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from stockyard.checks.layers import report_suite, sources_suite, transform_suite
 from stockyard.checks.suite import GateFailed, SuiteOutcome, gate
+
+__all__ = ["GateFailed", "Warehouse", "WarehouseRun", "build_from_landing", "build_warehouse", "row_counts"]
 from stockyard.plans import models
 from stockyard.sources.catalog import Warehouse
 
@@ -37,7 +40,6 @@ SUMMARY_SCHEMA = StructType(
     ]
 )
 
-COUNTS_SCHEMA = StructType([StructField("table_name", StringType(), True), StructField("row_count", LongType(), True)])
 
 
 def load_sources(wh: Warehouse, raw_stocks: DataFrame, raw_companies: DataFrame, raw_locals: DataFrame) -> dict[str, DataFrame]:
@@ -137,8 +139,6 @@ def row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     The counts are computed as one union of global aggregates, so Spark runs
     them in a single job.
     """
-    from pyspark.sql import functions as F
-
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count") for name, df in tables.items()]
     out = parts[0]
     for p in parts[1:]:
@@ -146,18 +146,6 @@ def row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-__all__ = [
-    "GateFailed",
-    "Warehouse",
-    "WarehouseRun",
-    "build_report_tables",
-    "build_star",
-    "build_warehouse",
-    "load_sources",
-    "row_counts",
-]
-
-
 def build_from_landing(
     spark: SparkSession,
     paths: dict[str, str],
