@@ -23,7 +23,6 @@ from stockyard.functions.columns import (
     json_integer_field,
     json_object,
     json_string_field,
-    utc_day_start,
 )
 from stockyard.schemas import PROFILE_FIELDS
 

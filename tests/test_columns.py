@@ -4,8 +4,6 @@ import datetime as dt
 import hashlib
 import math
 
-from pyspark.sql import functions as F
-
 from stockyard.functions import columns as C
 
 UTC = dt.timezone.utc
