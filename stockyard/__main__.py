@@ -3,8 +3,12 @@
     python -m stockyard <job> <folder> [--out PATH] [--show N]
 
 ``folder`` holds the landed tables as ``<table>.parquet``. With ``--out`` the
-result is written there as Parquet (replacing it); otherwise ``--show`` rows
+result is written there as Parquet (a new path); otherwise ``--show`` rows
 are printed. ``python -m stockyard --list`` names the jobs.
+
+A job whose result reports outcomes (a ``passed`` column, or a ``status``
+column as in the warehouse runs) exits with status 1 when any check or layer
+failed, so a scheduler stops what depends on it.
 """
 
 from __future__ import annotations
@@ -56,7 +60,18 @@ def main(argv: list[str] | None = None) -> int:
         result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
-    return 0
+    return 1 if failed(result) else 0
+
+
+def failed(result) -> bool:
+    """True when an outcome table reports a failing check or layer."""
+    from pyspark.sql import functions as F
+
+    if "passed" in result.columns:
+        return result.where(~F.col("passed")).limit(1).count() > 0
+    if "status" in result.columns:
+        return result.where(F.col("status") == "failed").limit(1).count() > 0
+    return False
 
 
 if __name__ == "__main__":
