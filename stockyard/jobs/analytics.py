@@ -116,3 +116,9 @@ def symbol_hygiene(spark: SparkSession, folder: str) -> DataFrame:
 def fetch_daily_success(spark: SparkSession, folder: str) -> DataFrame:
     """Provider requests per day with the number and share that succeeded."""
     return analytics.fetch_daily_success(one(spark, folder, "fetch_log"))
+
+
+def tracked_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile, location and bar coverage of each tracked instrument."""
+    watchlist, bars, profs, locations = load(spark, folder, "watchlist", "bars", "profiles", "locations")
+    return analytics.tracked_coverage(watchlist, bars, profs, locations)

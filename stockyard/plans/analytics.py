@@ -241,3 +241,32 @@ def fetch_daily_success(fetch_log: DataFrame) -> DataFrame:
         ok.alias("succeeded"),
         (ok / F.count(F.lit(1))).alias("success_share"),
     )
+
+
+def tracked_coverage(watchlist: DataFrame, bars: DataFrame, profiles: DataFrame, locations: DataFrame) -> DataFrame:
+    """For each tracked instrument: how many profile and location rows and bar
+    instants it has, and its first and last bar. Symbols match exactly.
+
+    Each source is first reduced to one row per symbol (partial aggregation
+    before the shuffle), so the joins meet tables of at most one row per symbol.
+    """
+    bar_stats = (
+        bars.where(F.col("Date").isNotNull())
+        .groupBy("symbol")
+        .agg(F.count_distinct("Date").alias("bar_instants"), F.min("Date").alias("first_bar"), F.max("Date").alias("last_bar"))
+    )
+    prof = profiles.groupBy("symbol").agg(F.count(F.lit(1)).alias("profile_rows"))
+    loc = locations.groupBy("symbol").agg(F.count(F.lit(1)).alias("location_rows"))
+    out = watchlist.select("symbol", "label", "list_name", "slot")
+    for stats in (prof, loc, bar_stats):
+        out = out.join(stats, "symbol", "left")
+    return out.select(
+        "symbol",
+        "label",
+        "list_name",
+        F.coalesce("profile_rows", F.lit(0)).alias("profile_rows"),
+        F.coalesce("location_rows", F.lit(0)).alias("location_rows"),
+        F.coalesce("bar_instants", F.lit(0)).alias("bar_instants"),
+        "first_bar",
+        "last_bar",
+    )
