@@ -53,6 +53,27 @@ def utc_day_start(ts: ColumnLike) -> Column:
     return F.date_trunc("day", _col(ts))
 
 
+def order_within(ts: ColumnLike, start: ColumnLike, tie: ColumnLike) -> Column:
+    """One decimal that orders rows by (ts, tie) inside a group whose instants
+    all fall after ``start`` (the group's interval start).
+
+    The offset of ``ts`` from ``start`` in microseconds is shifted above the
+    64-bit tie-breaker, so the value stays far below 10^38 for any interval up
+    to centuries long. Unlike a struct of (ts, tie), a decimal is a fixed-width
+    aggregation buffer, so ``min_by``/``max_by`` over it aggregate by hashing
+    rather than by sorting. A NULL tie-breaker sorts first, as in a struct.
+    """
+    offset = (F.unix_micros(_col(ts)) - F.unix_micros(_col(start))).cast("decimal(38,0)")
+    shifted_tie = F.coalesce(_col(tie).cast("decimal(38,0)") + F.lit(_TIE_SHIFT).cast("decimal(38,0)"), F.lit(0).cast("decimal(38,0)"))
+    return (offset * F.lit(_TIE_SPAN).cast("decimal(38,0)") + shifted_tie).cast("decimal(38,0)")
+
+
+# Shift that places a signed 64-bit tie-breaker in [1, 2^64], leaving 0 for
+# NULL, and the span of one microsecond in the combined value.
+_TIE_SHIFT = str(2**63 + 1)
+_TIE_SPAN = str(2**64 + 1)
+
+
 # --- arithmetic -----------------------------------------------------------
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockyard.functions.columns import haversine_distance, width_bucket
+from stockyard.functions.columns import haversine_distance, order_within, width_bucket
 from stockyard.operators.dedup import deduplicate
 
 TICK_KEY = ("symbol", "ts", "price", "volume")
@@ -119,7 +119,7 @@ def bar_vs_tick_close(bars: DataFrame, ticks: DataFrame) -> DataFrame:
     tick = (
         ticks.where(F.col("symbol").isNotNull() & F.col("ts").isNotNull() & F.col("price").isNotNull())
         .groupBy("symbol", F.to_date("ts").alias("day"))
-        .agg(F.max_by("price", F.struct("ts", "tick_id")).alias("tick_close"))
+        .agg(F.max_by("price", order_within("ts", F.date_trunc("day", "ts"), "tick_id")).alias("tick_close"))
     )
     return bar.join(tick, ["symbol", "day"], "inner").select(
         "symbol", "day", "bar_close", "tick_close", (F.col("bar_close") - F.col("tick_close")).alias("diff")

@@ -23,6 +23,7 @@ from stockyard.functions.columns import (
     json_integer_field,
     json_object,
     json_string_field,
+    order_within,
 )
 from stockyard.schemas import PROFILE_FIELDS
 
@@ -95,7 +96,8 @@ def price_bars(
     The time and symbol filters reach the Parquet scan; the grouping
     aggregates partially before its shuffle on (symbol, interval), so a busy
     symbol costs one row per interval and task on the wire, and its intervals
-    spread over all reducers.
+    spread over all reducers. The (ts, tick_id) order is one decimal
+    (``order_within``), so the aggregation hashes instead of sorting.
     """
     unit = _INTERVAL_UNIT.get(interval)
     if unit is None:
@@ -106,7 +108,7 @@ def price_bars(
     q = restrict_to_symbols(window, symbols).select(
         "symbol", "ts", "price", "tick_id", F.date_trunc(unit, "ts").alias("Date")
     )
-    order = F.struct("ts", "tick_id")
+    order = order_within("ts", "Date", "tick_id")
     return q.groupBy("symbol", "Date").agg(
         F.min_by("price", order).alias("Open"),
         F.max_by("price", order).alias("Close"),

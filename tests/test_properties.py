@@ -71,3 +71,26 @@ def test_haversine_matches_python(spark):
         p1, p2 = math.radians(a), math.radians(c)
         h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin((math.radians(d) - math.radians(b)) / 2) ** 2
         assert math.isclose(mi, 2 * 3961 * math.asin(math.sqrt(min(h, 1.0))), rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_order_within_matches_struct_order(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    rng = random.Random(21)
+    base = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for _ in range(600):
+        if rng.random() < 0.5:
+            ts = base + dt.timedelta(microseconds=rng.randint(0, 86_400_000_000 - 1))
+        else:
+            ts = base + dt.timedelta(seconds=rng.randint(0, 3))
+        tie = rng.choice([rng.randint(-(2**63), 2**63 - 1), -(2**63), 2**63 - 1, rng.randint(0, 5), None])
+        value = float((int(ts.timestamp() * 1e6) * 31 + (tie or 7)) % 1_000_003)
+        rows.append((rng.choice(["a", "b", "c"]), ts, tie, value))
+    df = spark.createDataFrame(rows, "g string, ts timestamp, tie long, v double").withColumn("d", F.date_trunc("day", "ts"))
+    key = C.order_within("ts", "d", "tie")
+    by_key = df.groupBy("g").agg(F.min_by("v", key).alias("lo"), F.max_by("v", key).alias("hi"))
+    by_struct = df.groupBy("g").agg(F.min_by("v", F.struct("ts", "tie")).alias("lo"), F.max_by("v", F.struct("ts", "tie")).alias("hi"))
+    assert sorted(map(tuple, by_key.collect())) == sorted(map(tuple, by_struct.collect()))
