@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stockyard.functions.columns import order_within
 from stockyard.schemas import TICKS
 from stockyard.streaming.sinks import BatchLog
 
@@ -48,11 +49,16 @@ def _priced(ticks: DataFrame) -> DataFrame:
 
 
 def minute_bar_partials(ticks: DataFrame) -> DataFrame:
-    """Per (symbol, minute of ts) bar pieces of one batch, mergeable with other pieces."""
-    key = F.struct("ts", "tick_id")
+    """Per (symbol, minute of ts) bar pieces of one batch, mergeable with other pieces.
+
+    The open and close keys order ticks by (ts, tick_id) within the minute as
+    one decimal, so pieces of the same minute from any batch compare.
+    """
+    key = order_within("ts", "minute", "tick_id")
     return (
         _priced(ticks)
-        .groupBy("symbol", F.date_trunc("minute", "ts").alias("minute"))
+        .withColumn("minute", F.date_trunc("minute", "ts"))
+        .groupBy("symbol", "minute")
         .agg(
             F.min(key).alias("open_key"),
             F.min_by("price", key).alias("open"),
