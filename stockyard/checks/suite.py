@@ -11,7 +11,7 @@ thing that reaches the driver.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -93,6 +93,15 @@ def min_threshold(column: str, *, fail_at_or_below: float = 0, where=None) -> Ch
     return Check("min", column, {"threshold": fail_at_or_below, "where": where})
 
 
+def violations(name: str, test: Callable[[DataFrame], DataFrame], *, fail_above: int = 0, warn_above: int | None = None) -> Check:
+    """Any generic test as a check: the value is the number of rows ``test(df)``
+    returns (see ``stockyard.checks.generic``), failing above ``fail_above``.
+
+    Example: ``violations("accepted_range", lambda d: generic.accepted_range(d, "lat", -90, 90))``.
+    """
+    return Check("violations", None, {"name": name, "test": test, "fail_above": fail_above, "warn_above": warn_above})
+
+
 def _row_filter(c: Check) -> Column:
     w = c.params.get("where")
     if w is None:
@@ -189,6 +198,17 @@ def _duplicate_check(table: str, df: DataFrame, c: Check) -> DataFrame:
     )
 
 
+def _violation_check(table: str, df: DataFrame, c: Check) -> DataFrame:
+    n = c.params["test"](df).agg(F.count(F.lit(1)).alias("value"))
+    return n.select(
+        F.lit(table).alias("table_name"),
+        F.lit(c.name).alias("check_name"),
+        F.lit(None).cast("string").alias("column_name"),
+        F.col("value").cast("bigint").alias("value"),
+        (F.col("value") <= F.lit(c.params.get("fail_above", 0))).alias("passed"),
+    )
+
+
 def evaluate(spark: SparkSession, suite: Sequence[tuple[str, DataFrame, Sequence[Check]]]) -> DataFrame:
     """Outcome table of every check in ``suite``, in suite order.
 
@@ -206,8 +226,9 @@ def evaluate(spark: SparkSession, suite: Sequence[tuple[str, DataFrame, Sequence
         if scan is not None:
             parts.append(scan)
         parts += [_duplicate_check(table, df, c) for c in checks if c.kind == "duplicate_count"]
+        parts += [_violation_check(table, df, c) for c in checks if c.kind == "violations"]
     unknown = {c.kind for _, _, cs in suite for c in cs} - {
-        "schema", "missing_count", "invalid_count", "failed_rows", "min", "duplicate_count"
+        "schema", "missing_count", "invalid_count", "failed_rows", "min", "duplicate_count", "violations"
     }
     if unknown:
         raise ValueError(f"unknown check kinds: {sorted(unknown)}")

@@ -16,6 +16,7 @@ from stockyard.checks.suite import (
     min_threshold,
     missing_count,
     schema,
+    violations,
 )
 
 UTC = dt.timezone.utc
@@ -246,3 +247,24 @@ def test_sequential_values(spark):
     whole = spark.range(1, 2001).union(spark.range(2002, 2003))
     gaps = T.sequential_values(whole.withColumnRenamed("id", "n"), "n").collect()
     assert [(r.n, r.previous_n) for r in gaps] == [(2002, 2000)]
+
+
+def test_generic_tests_inside_a_suite(spark):
+    df = spark.createDataFrame([(1, -95.0), (2, 10.0), (3, None)], "id int, lat double")
+    got = outcomes(
+        spark,
+        [
+            (
+                "locations",
+                df,
+                [
+                    violations("lat_in_range", lambda d: T.accepted_range(d, "lat", -90, 90)),
+                    violations("lat_present", lambda d: T.at_least_one(d, "lat")),
+                    violations("few_outliers", lambda d: T.accepted_range(d, "lat", -90, 90), fail_above=1),
+                ],
+            )
+        ],
+    )
+    assert got[("locations", "lat_in_range", None)] == (1, False)
+    assert got[("locations", "lat_present", None)] == (0, True)
+    assert got[("locations", "few_outliers", None)] == (1, True)
