@@ -133,11 +133,16 @@ def schema_mismatches(df: DataFrame, required: Mapping[str, str | None], exact:
     return out
 
 
-def _scan_checks(table: str, df: DataFrame, checks: Sequence[Check]) -> DataFrame | None:
-    """All row-level checks of one table in a single aggregate, then one row per check."""
-    scan = [c for c in checks if c.kind in ("missing_count", "invalid_count", "failed_rows", "min")]
-    if not scan:
-        return None
+SCAN_KINDS = ("missing_count", "invalid_count", "failed_rows", "min")
+
+
+def fused_metrics(df: DataFrame, checks: Sequence[Check]) -> list[Column]:
+    """One aggregate column per row-level check, named m0, m1, ... in order.
+
+    They can be computed by ``df.agg`` or observed while ``df`` is written
+    (``DataFrame.observe``), so a table is never read again only to check it.
+    """
+    scan = [c for c in checks if c.kind in SCAN_KINDS]
     float_cols = {f.name.lower() for f in df.schema.fields if f.dataType.typeName() in ("double", "float")}
     metrics = []
     for i, c in enumerate(scan):
@@ -159,6 +164,31 @@ def _scan_checks(table: str, df: DataFrame, checks: Sequence[Check]) -> DataFram
             metrics.append(F.count_if(keep & F.coalesce(pred, F.lit(False))).alias(alias))
         else:
             metrics.append(F.min(F.when(keep, F.col(c.column))).cast("bigint").alias(alias))
+    return metrics
+
+
+def _passes(c: Check, value) -> bool:
+    if c.kind == "min":
+        return value is None or value > c.params["threshold"]
+    return value is not None and value <= c.params.get("fail_above", 0)
+
+
+def outcomes_from_metrics(table: str, checks: Sequence[Check], values: Mapping[str, object]) -> list[tuple]:
+    """Outcome rows of the row-level checks from metric values m0, m1, ..."""
+    scan = [c for c in checks if c.kind in SCAN_KINDS]
+    rows = []
+    for i, c in enumerate(scan):
+        v = values.get(f"m{i}")
+        v = int(v) if v is not None else None
+        rows.append((table, c.name, c.column, v, _passes(c, v)))
+    return rows
+
+
+def _scan_checks(table: str, df: DataFrame, checks: Sequence[Check]) -> DataFrame | None:
+    """All row-level checks of one table in a single aggregate, then one row per check."""
+    scan = [c for c in checks if c.kind in SCAN_KINDS]
+    if not scan:
+        return None
     entries = []
     for i, c in enumerate(scan):
         v = F.col(f"m{i}")
@@ -175,7 +205,7 @@ def _scan_checks(table: str, df: DataFrame, checks: Sequence[Check]) -> DataFram
                 passed.alias("passed"),
             )
         )
-    return df.agg(*metrics).select(F.inline(F.array(*entries)))
+    return df.agg(*fused_metrics(df, checks)).select(F.inline(F.array(*entries)))
 
 
 def _duplicate_check(table: str, df: DataFrame, c: Check) -> DataFrame:
@@ -209,12 +239,20 @@ def _violation_check(table: str, df: DataFrame, c: Check) -> DataFrame:
     )
 
 
-def evaluate(spark: SparkSession, suite: Sequence[tuple[str, DataFrame, Sequence[Check]]]) -> DataFrame:
-    """Outcome table of every check in ``suite``, in suite order.
+def evaluate(
+    spark: SparkSession,
+    suite: Sequence[tuple[str, DataFrame, Sequence[Check]]],
+    observed: Mapping[str, Mapping[str, object]] | None = None,
+) -> DataFrame:
+    """Outcome table of every check in ``suite``.
 
     Nothing runs until the result is used; then each table is scanned once for
-    its row-count checks and once per duplicate check.
+    its row-level checks and once per duplicate or generic-test check. For a
+    table named in ``observed`` (metric values from ``fused_metrics`` observed
+    while it was written) the row-level checks take those values instead of a
+    new scan.
     """
+    observed = observed or {}
     parts: list[DataFrame] = []
     static_rows = []
     for table, df, checks in suite:
@@ -222,9 +260,12 @@ def evaluate(spark: SparkSession, suite: Sequence[tuple[str, DataFrame, Sequence
             if c.kind == "schema":
                 bad = schema_mismatches(df, c.params["required"], c.params["exact"])
                 static_rows.append((table, c.name, None, len(bad), not bad))
-        scan = _scan_checks(table, df, checks)
-        if scan is not None:
-            parts.append(scan)
+        if table in observed:
+            static_rows += outcomes_from_metrics(table, checks, observed[table])
+        else:
+            scan = _scan_checks(table, df, checks)
+            if scan is not None:
+                parts.append(scan)
         parts += [_duplicate_check(table, df, c) for c in checks if c.kind == "duplicate_count"]
         parts += [_violation_check(table, df, c) for c in checks if c.kind == "violations"]
     unknown = {c.kind for _, _, cs in suite for c in cs} - {
@@ -272,13 +313,20 @@ class SuiteOutcome:
             raise GateFailed(self.layer, [r for r in self.rows if not r["passed"]])
 
 
-def gate(spark: SparkSession, layer: str, suite: Sequence[tuple[str, DataFrame, Sequence[Check]]], *, raise_on_failure: bool = True) -> SuiteOutcome:
+def gate(
+    spark: SparkSession,
+    layer: str,
+    suite: Sequence[tuple[str, DataFrame, Sequence[Check]]],
+    *,
+    observed: Mapping[str, Mapping[str, object]] | None = None,
+    raise_on_failure: bool = True,
+) -> SuiteOutcome:
     """Evaluate ``suite`` and stop (raise ``GateFailed``) when any check fails.
 
     The outcome table has one row per check, so collecting it is bounded by
     the suite, not by the data.
     """
-    outcome = SuiteOutcome(layer, evaluate(spark, suite).collect())
+    outcome = SuiteOutcome(layer, evaluate(spark, suite, observed).collect())
     warn_at = {
         (table, c.name, c.column): c.params["warn_above"]
         for table, _, checks in suite

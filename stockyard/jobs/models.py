@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockyard.checks import layers
-from stockyard.checks.suite import gate
 from stockyard.jobs.common import AS_OF, load, one
 from stockyard.plans import models
 from stockyard.plans import warehouse as W
@@ -72,24 +71,16 @@ def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     the suite; the tables stay written.
     """
     bars, profiles, locations = load(spark, folder, "bars", "profiles", "locations")
-    wh = Warehouse(spark)
-    star = W.build_star(wh, {"raw_stocks": bars, "raw_companies": profiles, "raw_locals": locations})
-    gate(spark, "transform", layers.transform_suite(star), raise_on_failure=False)
+    raw = {"raw_stocks": bars, "raw_companies": profiles, "raw_locals": locations}
+    star, _ = W.write_layer(spark, Warehouse(spark), "transform", W.star_tables(raw), layers.transform_suite)
     return W.row_counts(spark, star)
 
 
 def build_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Build the star in memory, store the three reports, then run the report checks."""
     bars, profiles, locations = load(spark, folder, "bars", "profiles", "locations")
-    company = models.dim_company(profiles)
-    star = {
-        "dim_company": company,
-        "dim_locals": models.dim_locals(locations),
-        "fct_stock": models.fct_stock(bars, company),
-    }
-    wh = Warehouse(spark)
-    reports = W.build_report_tables(wh, star)
-    gate(spark, "report", layers.report_suite(reports), raise_on_failure=False)
+    star = W.star_tables({"raw_stocks": bars, "raw_companies": profiles, "raw_locals": locations})
+    reports, _ = W.write_layer(spark, Warehouse(spark), "report", W.report_tables(star), layers.report_suite)
     return W.row_counts(spark, reports)
 
 

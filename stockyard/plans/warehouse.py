@@ -10,7 +10,7 @@ replaces every table whole, so a run that died midway is repaired by a rerun.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from stockyard.checks.layers import report_suite, sources_suite, transform_suite
-from stockyard.checks.suite import GateFailed, SuiteOutcome, gate
+from stockyard.checks.suite import GateFailed, SuiteOutcome, fused_metrics, gate
 from stockyard.plans import models
 from stockyard.sources.catalog import Warehouse
 
-__all__ = ["GateFailed", "Warehouse", "WarehouseRun", "build_from_landing", "build_warehouse", "row_counts"]
+__all__ = ["GateFailed", "Warehouse", "WarehouseRun", "build_from_landing", "build_warehouse", "row_counts", "write_layer"]
 
 log = logging.getLogger(__name__)
 
@@ -49,24 +49,12 @@ def load_sources(wh: Warehouse, raw_stocks: DataFrame, raw_companies: DataFrame,
 
 def build_star(wh: Warehouse, raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Build and replace the three dimensions and the fact; return them read by name."""
-    company = models.dim_company(raw["raw_companies"])
-    tables = {
-        "dim_company": company,
-        "dim_locals": models.dim_locals(raw["raw_locals"]),
-        "dim_datetime": models.dim_datetime(raw["raw_stocks"]),
-        "fct_stock": models.fct_stock(raw["raw_stocks"], company),
-    }
-    return wh.replace_all(tables)
+    return wh.replace_all(star_tables(raw))
 
 
 def build_report_tables(wh: Warehouse, star: dict[str, DataFrame], companies=models.TRACKED_EQUITIES) -> dict[str, DataFrame]:
     """Build and replace the three reports from the stored star tables."""
-    tables = {
-        "report_top_companies": models.report_top_companies(star["dim_company"], ordered=False),
-        "report_companies_localization": models.report_companies_localization(star["dim_company"], star["dim_locals"]),
-        "report_stockprice_per_customer": models.report_stockprice_per_customer(star["fct_stock"], companies),
-    }
-    return wh.replace_all(tables)
+    return wh.replace_all(report_tables(star, companies))
 
 
 @dataclass
@@ -98,6 +86,51 @@ class WarehouseRun:
             o.raise_if_failed()
 
 
+def write_layer(
+    spark: SparkSession,
+    wh: Warehouse,
+    layer: str,
+    tables: dict[str, DataFrame],
+    suite_of: Callable[[dict[str, DataFrame]], list],
+    *,
+    raise_on_failure: bool = False,
+) -> tuple[dict[str, DataFrame], SuiteOutcome]:
+    """Write a layer's tables and gate them with ``suite_of``.
+
+    The row-level checks (missing, invalid, failed rows, minimum) are observed
+    while each table is written, so the gate reads the stored tables again
+    only for duplicate and generic-test checks.
+    """
+    metrics = {}
+    for table, df, checks in suite_of(tables):
+        cols = fused_metrics(df, checks)
+        if cols:
+            metrics[table] = cols
+    stored, observed = wh.replace_all_observed(tables, metrics)
+    outcome = gate(spark, layer, suite_of(stored), observed=observed, raise_on_failure=raise_on_failure)
+    return stored, outcome
+
+
+def star_tables(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The three dimensions and the fact, as plans over the raw tables."""
+    company = models.dim_company(raw["raw_companies"])
+    return {
+        "dim_company": company,
+        "dim_locals": models.dim_locals(raw["raw_locals"]),
+        "dim_datetime": models.dim_datetime(raw["raw_stocks"]),
+        "fct_stock": models.fct_stock(raw["raw_stocks"], company),
+    }
+
+
+def report_tables(star: dict[str, DataFrame], companies=models.TRACKED_EQUITIES) -> dict[str, DataFrame]:
+    """The three reports, as plans over the star tables."""
+    return {
+        "report_top_companies": models.report_top_companies(star["dim_company"], ordered=False),
+        "report_companies_localization": models.report_companies_localization(star["dim_company"], star["dim_locals"]),
+        "report_stockprice_per_customer": models.report_stockprice_per_customer(star["fct_stock"], companies),
+    }
+
+
 def build_warehouse(
     spark: SparkSession,
     raw_stocks: DataFrame,
@@ -117,14 +150,12 @@ def build_warehouse(
     wh = warehouse or Warehouse(spark)
     run = WarehouseRun()
 
-    raw = load_sources(wh, raw_stocks, raw_companies, raw_locals)
-    run.outcomes["sources"] = gate(spark, "sources", sources_suite(raw), raise_on_failure=False)
+    raw_in = {"raw_stocks": raw_stocks, "raw_companies": raw_companies, "raw_locals": raw_locals}
+    raw, run.outcomes["sources"] = write_layer(spark, wh, "sources", raw_in, sources_suite)
     if run.outcomes["sources"].ok:
-        star = build_star(wh, raw)
-        run.outcomes["transform"] = gate(spark, "transform", transform_suite(star), raise_on_failure=False)
+        star, run.outcomes["transform"] = write_layer(spark, wh, "transform", star_tables(raw), transform_suite)
         if run.outcomes["transform"].ok:
-            reports = build_report_tables(wh, star, companies)
-            run.outcomes["report"] = gate(spark, "report", report_suite(reports), raise_on_failure=False)
+            _, run.outcomes["report"] = write_layer(spark, wh, "report", report_tables(star, companies), report_suite)
 
     if not run.ok:
         log.warning("warehouse run stopped: %s", run.summary_rows())

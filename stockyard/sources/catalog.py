@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from stockyard.session import new_token, shared_root
 
@@ -95,5 +95,26 @@ class Warehouse:
             self.point(name, paths[name], df.schema, parts.get(name, ()))
         return {name: self.table(name) for name in tables}
 
+    def replace_all_observed(
+        self,
+        tables: dict[str, DataFrame],
+        metrics: dict[str, list[Column]],
+        partition_by: dict[str, Sequence[str]] | None = None,
+    ) -> tuple[dict[str, DataFrame], dict[str, dict]]:
+        """``replace_all`` that also computes ``metrics`` (aggregate columns per
+        table) while the rows are written, in the same pass; returns the stored
+        tables and the metric values by table."""
+        token = new_token()
+        observations = {}
+        frames = {}
+        for name, df in tables.items():
+            cols = metrics.get(name)
+            if cols:
+                observations[name] = Observation(f"{name}_{token}")
+                df = df.observe(observations[name], *cols)
+            frames[name] = df
+        stored = self.replace_all(frames, partition_by)
+        return stored, {name: dict(obs.get) for name, obs in observations.items()}
+
     def table(self, table: str) -> DataFrame:
         return self.spark.table(f"{self.namespace}.{table}")

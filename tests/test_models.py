@@ -153,3 +153,18 @@ def test_mapping_from_watchlist(spark):
     )
     assert models.mapping_from_watchlist(wl) == [("A", "ALPHA"), ("B", "BETA")]
     assert models.mapping_from_watchlist(wl, "futures") == [("F=F", "F_FUT")]
+
+
+def test_observed_checks_equal_a_fresh_scan(spark, raw):
+    from stockyard.checks import layers
+    from stockyard.checks.suite import evaluate
+
+    stocks, companies, locals_ = raw
+    wh = _warehouse(spark)
+    raw_tables = {"raw_stocks": stocks, "raw_companies": companies, "raw_locals": locals_}
+    star, outcome = W.write_layer(spark, wh, "transform", W.star_tables(raw_tables), layers.transform_suite)
+    fresh = evaluate(spark, layers.transform_suite(star)).collect()
+    assert sorted(map(tuple, outcome.rows)) == sorted(map(tuple, fresh))
+    empty = {name: df.limit(0) for name, df in W.star_tables(raw_tables).items()}
+    _, none = W.write_layer(spark, wh, "transform", empty, layers.transform_suite)
+    assert none.checks == 15 and none.failed == 0
