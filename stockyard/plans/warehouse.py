@@ -1,9 +1,10 @@
 """The warehouse run: load, gate, build the star, gate, build the reports, gate.
 
 Each layer writes all of its tables before any is published under its name
-(see ``stockyard.sources.catalog.Warehouse``), then reads them back by name to
-run its checks. A failed gate stops the run: later layers are neither built
-nor written, and keep what they held before. Running again on the same input
+(see ``stockyard.sources.catalog.Warehouse``). Its row-level checks are
+observed during that write; duplicate checks read the stored tables back by
+name. A failed gate stops the run: later layers are neither built nor
+written, and keep what they held before. Running again on the same input
 replaces every table whole, so a run that died midway is repaired by a rerun.
 """
 
