@@ -17,25 +17,11 @@ from stockyard.checks.suite import (
     schema_mismatches,
 )
 from stockyard.jobs.common import load, one
-from stockyard.plans import models
+from stockyard.plans.warehouse import report_tables, star_tables
 
 def _star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     bars, profiles, locations = load(spark, folder, "bars", "profiles", "locations")
-    company = models.dim_company(profiles)
-    return {
-        "dim_company": company,
-        "dim_locals": models.dim_locals(locations),
-        "dim_datetime": models.dim_datetime(bars),
-        "fct_stock": models.fct_stock(bars, company),
-    }
-
-
-def _reports(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return {
-        "report_top_companies": models.report_top_companies(star["dim_company"], ordered=False),
-        "report_companies_localization": models.report_companies_localization(star["dim_company"], star["dim_locals"]),
-        "report_stockprice_per_customer": models.report_stockprice_per_customer(star["fct_stock"]),
-    }
+    return star_tables({"raw_stocks": bars, "raw_companies": profiles, "raw_locals": locations})
 
 
 def check_suite_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +37,7 @@ def check_suite_transform(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_suite_report(spark: SparkSession, folder: str) -> DataFrame:
     """The 7 report checks over the reports built from the tables."""
-    return evaluate(spark, layers.report_suite(_reports(_star(spark, folder))))
+    return evaluate(spark, layers.report_suite(report_tables(_star(spark, folder))))
 
 
 def check_required_columns(spark: SparkSession, folder: str) -> DataFrame:
