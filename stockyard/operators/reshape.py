@@ -127,26 +127,36 @@ def column_values(
     df: DataFrame,
     column: str,
     *,
-    order_by: str | Column = "count desc",
+    order_by: str = "count(*) desc",
     max_records: int | None = None,
     where: str | Column | None = None,
 ) -> DataFrame:
     """Distinct values of ``column`` (NULL included) with their row count.
 
-    Ordered by ``order_by`` ('count desc' by default, ties by value with NULL
-    last); ``max_records`` keeps the top values, which is the point of the
-    report rather than a cap on work. The grouping aggregates partially before
-    its shuffle.
+    ``order_by`` is an aggregate with an optional direction, such as
+    'count(*) desc' (the default) or 'max(ts) asc', computed in the same
+    grouping; ties go by value with NULL last. ``max_records`` keeps the top
+    values, which is the point of the report rather than a cap on work. The
+    grouping aggregates partially before its shuffle.
     """
     src = df.where(where) if where is not None else df
-    counted = src.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("row_count"))
-    if isinstance(order_by, str) and order_by.strip().lower() == "count desc":
-        primary = F.desc("row_count")
-    elif isinstance(order_by, str):
-        primary = F.expr(order_by)
+    text = order_by.strip()
+    direction = "desc"
+    for word in ("desc", "asc"):
+        if text.lower().endswith(" " + word):
+            direction, text = word, text[: -len(word) - 1].strip()
+            break
     else:
-        primary = order_by
-    out = counted.orderBy(primary, F.asc_nulls_last("value"))
+        direction = "asc"
+    if text.lower() in ("count(*)", "count", "count(1)"):
+        key = F.count(F.lit(1))
+    else:
+        key = F.expr(text)
+    counted = src.groupBy(F.col(column).alias("value")).agg(
+        F.count(F.lit(1)).alias("row_count"), key.alias("_order")
+    )
+    primary = F.desc_nulls_last("_order") if direction == "desc" else F.asc_nulls_last("_order")
+    out = counted.orderBy(primary, F.asc_nulls_last("value")).drop("_order")
     return out.limit(max_records) if max_records is not None else out
 
 

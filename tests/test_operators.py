@@ -78,6 +78,9 @@ def test_column_values_where_and_order(spark):
     out = reshape.column_values(df, "field", where="keep = 1")
     assert [tuple(r) for r in out.collect()] == [("a", 2), (None, 2), ("b", 1)]
     assert [r[0] for r in reshape.column_values(df, "field", max_records=1).collect()] == ["c"]
+    by_keep = reshape.column_values(df, "field", order_by="min(keep) asc")
+    assert [r[0] for r in by_keep.collect()][0] == "c"
+    assert [r[0] for r in reshape.column_values(df, "field", order_by="count(*)").collect()][0] in ("b",)
 
 
 def test_generate_series(spark):
