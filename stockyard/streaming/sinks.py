@@ -19,6 +19,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.errors import AnalysisException
 
 
@@ -29,8 +30,12 @@ def _one_attempt(rows: DataFrame, key: str) -> DataFrame:
 
 
 class BatchLog:
-    def __init__(self, path: str):
+    """A folder of micro-batch outputs. ``schema`` (the rows of one batch) lets
+    a log that has no batch yet read as an empty table."""
+
+    def __init__(self, path: str, schema: StructType | str | None = None):
         self.path = path.rstrip("/")
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     @property
     def snapshots(self) -> str:
@@ -46,7 +51,13 @@ class BatchLog:
         return write
 
     def _batches(self, spark: SparkSession) -> DataFrame:
-        rows = spark.read.option("basePath", self.path).parquet(f"{self.path}/batch_id=*/attempt=*")
+        try:
+            rows = spark.read.option("basePath", self.path).parquet(f"{self.path}/batch_id=*/attempt=*")
+        except AnalysisException:
+            if self.schema is None:
+                raise
+            empty = StructType([*self.schema.fields, StructField("batch_id", LongType(), True)])
+            return spark.createDataFrame([], empty)
         return _one_attempt(rows, "batch_id")
 
     def _newest_snapshot(self, spark: SparkSession) -> tuple[int, DataFrame] | None:

@@ -26,6 +26,14 @@ from stockyard.streaming.sinks import BatchLog
 
 LATE_AFTER_SECONDS = 60
 
+# Rows of one batch in each log, so an empty log reads as an empty table.
+MINUTE_BAR_PIECE = (
+    "symbol string, minute timestamp, open_key decimal(38,0), open double, close_key decimal(38,0), "
+    "close double, high double, low double, volume bigint, ticks bigint"
+)
+LAST_PRICE_ROW = "symbol string, ts timestamp, price double, tick_id bigint"
+LATE_TICKS_ROW = "symbol string, hour timestamp, ticks bigint, late_ticks bigint"
+
 
 def read_tick_stream(spark: SparkSession, folder: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
     """The quote feed: Parquet files arriving in ``folder`` (a glob is allowed).
@@ -106,7 +114,7 @@ def start_minute_bars(ticks_stream: DataFrame, sink: str, checkpoint: str, *, av
 
 
 def read_minute_bars(spark: SparkSession, sink: str) -> DataFrame:
-    return merge_minute_bars(BatchLog(sink).read(spark))
+    return merge_minute_bars(BatchLog(sink, MINUTE_BAR_PIECE).read(spark))
 
 
 def compact_minute_bars(spark: SparkSession, sink: str) -> int | None:
@@ -139,7 +147,7 @@ def start_last_price(ticks_stream: DataFrame, sink: str, checkpoint: str, *, ava
 
 
 def read_last_price(spark: SparkSession, sink: str) -> DataFrame:
-    return BatchLog(sink).latest(spark, ["symbol"]).select("symbol", "ts", "price", "tick_id")
+    return BatchLog(sink, LAST_PRICE_ROW).latest(spark, ["symbol"]).select("symbol", "ts", "price", "tick_id")
 
 
 def compact_last_price(spark: SparkSession, sink: str) -> int | None:
@@ -179,7 +187,7 @@ def start_late_ticks(ticks_stream: DataFrame, sink: str, checkpoint: str, *, ava
 
 
 def read_late_ticks(spark: SparkSession, sink: str) -> DataFrame:
-    out = BatchLog(sink).latest(spark, ["symbol", "hour"])
+    out = BatchLog(sink, LATE_TICKS_ROW).latest(spark, ["symbol", "hour"])
     return out.select("symbol", "hour", F.col("ticks").cast("bigint"), F.col("late_ticks").cast("bigint"))
 
 

@@ -90,3 +90,10 @@ def test_late_ticks_equal_batch(feed):
         .agg(F.count(F.lit(1)).alias("ticks"), F.count_if(late).alias("late_ticks"))
     )
     assert rows_of(got, 2) == rows_of(batch, 2)
+
+
+def test_empty_logs_read_as_empty_tables(spark):
+    root = run_folder(spark, "stream-empty")
+    assert S.read_minute_bars(spark, f"{root}/a").count() == 0
+    assert S.read_last_price(spark, f"{root}/b").columns == ["symbol", "ts", "price", "tick_id"]
+    assert S.read_late_ticks(spark, f"{root}/c").count() == 0
