@@ -8,6 +8,7 @@ filter that reaches the Parquet scan, a longer one a semi-join.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 import re
 from collections.abc import Callable, Iterator
@@ -42,7 +43,9 @@ def period_start(as_of: dt.datetime, period: str) -> dt.datetime:
         return as_of - dt.timedelta(weeks=n)
     months = n if unit == "mo" else 12 * n
     y, mth = divmod(as_of.month - 1 - months, 12)
-    return as_of.replace(year=as_of.year + y, month=mth + 1)
+    year, month = as_of.year + y, mth + 1
+    day = min(as_of.day, calendar.monthrange(year, month)[1])
+    return as_of.replace(year=year, month=month, day=day)
 
 
 def as_utc(moment: dt.datetime) -> dt.datetime:

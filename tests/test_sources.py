@@ -122,6 +122,9 @@ def test_period_start():
     assert market.period_start(as_of, "2wk") == dt.datetime(2024, 12, 18, tzinfo=UTC)
     with pytest.raises(ValueError):
         market.period_start(as_of, "3q")
+    month_end = dt.datetime(2025, 3, 31, tzinfo=UTC)
+    assert market.period_start(month_end, "1mo") == dt.datetime(2025, 2, 28, tzinfo=UTC)
+    assert market.period_start(dt.datetime(2024, 2, 29, tzinfo=UTC), "1y") == dt.datetime(2023, 2, 28, tzinfo=UTC)
 
 
 def test_company_profiles(spark):
