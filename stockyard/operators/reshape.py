@@ -191,35 +191,33 @@ _SPINE_SECONDS = {"second": 1, "minute": 60, "hour": 3600}
 def date_spine(spark: SparkSession, datepart: str, start: dt.date | dt.datetime, end: dt.date | dt.datetime) -> DataFrame:
     """One row per period from ``start`` up to but excluding ``end``, as ``date_<datepart>``.
 
-    Both ends are cut to the period first, and every row is ``start`` plus k
-    periods, so month ends never drift. Day, week, month, quarter and year
-    give dates; hour, minute and second give instants (naive ends are UTC).
-    The rows come from ``spark.range``, generated in parallel. Raises when
-    there is no period.
+    The number of rows is the number of period boundaries between the two
+    ends, both cut to the period (weeks start on Monday); row k is ``start``
+    plus k periods, never the previous row plus one, so month ends do not
+    drift (31 January, 29 February, 31 March). Day, week, month, quarter and
+    year give dates; hour, minute and second give instants (naive ends are
+    UTC). The rows come from ``spark.range``, generated in parallel. Raises
+    when there is no period.
     """
     if datepart in _SPINE_SECONDS:
         step = _SPINE_SECONDS[datepart]
         s_ts, e_ts = (_as_utc_datetime(x) for x in (start, end))
-        s_sec = int(s_ts.timestamp()) // step * step
-        e_sec = int(e_ts.timestamp()) // step * step
-        count = (e_sec - s_sec) // step
-        start = dt.datetime.fromtimestamp(s_sec, dt.timezone.utc)
-        expr = F.timestamp_seconds(F.lit(s_sec) + F.col("id") * F.lit(step))
+        s_sec, e_sec = int(s_ts.timestamp()), int(e_ts.timestamp())
+        count = (e_sec // step) - (s_sec // step)
+        micros = int(round(s_ts.timestamp() * 1_000_000))
+        expr = F.timestamp_micros(F.lit(micros) + F.col("id") * F.lit(step * 1_000_000))
     elif datepart in _SPINE_UNITS:
         step = _SPINE_UNITS[datepart]
-        n = (_as_date(end) - _as_date(start)).days
-        count = -(-n // step) if n > 0 else 0
-        expr = F.date_add(F.lit(_as_date(start)), (F.col("id") * step).cast("int"))
+        s, e = _as_date(start), _as_date(end)
+        if datepart == "week":
+            count = ((e - dt.timedelta(days=e.weekday())) - (s - dt.timedelta(days=s.weekday()))).days // 7
+        else:
+            count = (e - s).days
+        expr = F.date_add(F.lit(s), (F.col("id") * step).cast("int"))
     elif datepart in ("month", "quarter", "year"):
         months = {"month": 1, "quarter": 3, "year": 12}[datepart]
-        s = _as_date(start).replace(day=1)
-        e = _as_date(end).replace(day=1)
-        if datepart != "month":
-            s = s.replace(month=(s.month - 1) // months * months + 1)
-            e = e.replace(month=(e.month - 1) // months * months + 1)
-        span = (e.year - s.year) * 12 + (e.month - s.month)
-        count = -(-span // months) if span > 0 else 0
-        start = s
+        s, e = _as_date(start), _as_date(end)
+        count = ((e.year * 12 + e.month - 1) // months) - ((s.year * 12 + s.month - 1) // months)
         expr = F.add_months(F.lit(s), (F.col("id") * months).cast("int"))
     else:
         raise ValueError("datepart must be second, minute, hour, day, week, month, quarter or year")

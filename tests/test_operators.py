@@ -95,14 +95,17 @@ def test_date_spine(spark):
     assert days.columns == ["date_day"]
     assert [r[0] for r in days.orderBy("date_day").collect()] == [dt.date(2024, 1, d) for d in range(1, 10)]
     months = reshape.date_spine(spark, "month", dt.date(2024, 1, 31), dt.date(2024, 4, 1))
-    assert [r[0] for r in months.orderBy("date_month").collect()] == [dt.date(2024, m, 1) for m in (1, 2, 3)]
+    assert [r[0] for r in months.orderBy("date_month").collect()] == [dt.date(2024, 1, 31), dt.date(2024, 2, 29), dt.date(2024, 3, 31)]
+    assert reshape.date_spine(spark, "month", dt.date(2024, 1, 31), dt.date(2024, 2, 1)).count() == 1
     weeks = reshape.date_spine(spark, "week", dt.date(2024, 1, 1), dt.date(2024, 1, 16))
-    assert weeks.count() == 3
+    assert weeks.count() == 2
+    quarters = reshape.date_spine(spark, "quarter", dt.date(2024, 2, 15), dt.date(2025, 1, 1))
+    assert [r[0] for r in quarters.orderBy("date_quarter").collect()] == [dt.date(2024, m, 15) for m in (2, 5, 8, 11)]
     with pytest.raises(ValueError):
         reshape.date_spine(spark, "day", dt.date(2024, 1, 1), dt.date(2024, 1, 1))
     hours = reshape.date_spine(spark, "hour", dt.datetime(2024, 1, 1, 22, 30), dt.date(2024, 1, 2))
     got = [r[0] for r in hours.orderBy("date_hour").collect()]
-    assert got == [dt.datetime(2024, 1, 1, 22, 0), dt.datetime(2024, 1, 1, 23, 0)]
+    assert got == [dt.datetime(2024, 1, 1, 22, 30), dt.datetime(2024, 1, 1, 23, 30)]
 
 
 def test_deduplicate_keeps_null_keys_and_is_idempotent(spark):
