@@ -1,9 +1,10 @@
 """Named tables in a catalog namespace, replaced whole on every write.
 
 Each write goes to a new folder under the warehouse root; only when it has
-been committed completely is the catalog entry pointed at it. A reader by name
-therefore never sees a half-written table, and a run that dies mid-write
-leaves the previous version in place. Old versions are left on storage for a
+been committed completely is the catalog entry pointed at it, by one catalog
+update when the layout is unchanged. A reader by name therefore never sees a
+half-written table, and a run that dies mid-write leaves the previous version
+in place. Old versions are left on storage for a
 retention job to remove: this package never deletes data it did not make in
 the same run.
 """
@@ -59,8 +60,19 @@ class Warehouse:
         return path
 
     def point(self, table: str, path: str, schema, partition_by: Sequence[str] = ()) -> None:
-        """Make ``table`` read the committed folder ``path``."""
+        """Make ``table`` read the committed folder ``path``.
+
+        An existing table of the same layout is moved to the new folder by one
+        catalog update, so readers never find it missing; a table whose schema
+        or partitioning changed is dropped and created again.
+        """
         name = f"{self.namespace}.{table}"
+        if not partition_by and self.exists(table):
+            current = self.spark.table(name)
+            if current.schema.simpleString() == schema.simpleString():
+                self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION '{path}'")
+                self.spark.catalog.refreshTable(name)
+                return
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
         if partition_by:
             cols = ", ".join(f"`{c}`" for c in partition_by)

@@ -198,3 +198,14 @@ def test_partitioned_table_prunes_folders(spark):
     assert sorted(r.n for r in out.where("k = 'a'").collect()) == [1, 3]
     plan = out.where("k = 'a'")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(k" in plan
+
+
+def test_replacing_a_table_switches_its_folder(spark):
+    wh = Warehouse(spark, "switch_test")
+    first = wh.replace("t", spark.createDataFrame([(1,)], "n int"))
+    assert [r.n for r in first.collect()] == [1]
+    second = wh.replace("t", spark.createDataFrame([(2,), (3,)], "n int"))
+    assert sorted(r.n for r in second.collect()) == [2, 3]
+    assert sorted(r.n for r in spark.table("switch_test.t").collect()) == [2, 3]
+    changed = wh.replace("t", spark.createDataFrame([("x",)], "s string"))
+    assert changed.columns == ["s"]
