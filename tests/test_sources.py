@@ -5,7 +5,6 @@ import math
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from stockyard.schemas import COMMODITIES, RAW_COMPANIES, RAW_STOCKS, TICKS
 from stockyard.session import run_folder
