@@ -9,10 +9,11 @@ last (for lead) row of each (bucket, group); their neighbour is the last or
 first row of the same group in the nearest bucket before or after, taken from
 a small table with one row per (bucket, group).
 
-Range bounds come from sampling, so the bucket of each row is fixed once by a
-reliable checkpoint in the shared folder; both the window and the edge table
-read those same buckets, and a lost executor recomputes from the checkpoint
-rather than from a new sample.
+Range bounds come from sampling, so the bucket of each row is fixed once by
+writing the bucketed rows as Parquet to a new folder under the shared folder
+(``spark.checkpoint.dir``); both the window and the edge table read those same
+buckets, and a lost executor recomputes from the written files rather than
+from a new sample.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockyard.session import shared_root
+from stockyard.session import run_folder
 
 
 def _shuffle_partitions(df: DataFrame) -> int:
@@ -58,8 +59,10 @@ def with_neighbor(
     packed = F.struct(*[F.col(v).alias(v) for v in values])
     ord_key = F.struct(*[F.col(c).alias(c) for c in order])
 
-    shared_root(df.sparkSession)
-    bucketed = df.repartitionByRange(n, *sort_cols).withColumn("_b", F.spark_partition_id()).checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_folder(spark, "neighbors")
+    df.repartitionByRange(n, *sort_cols).withColumn("_b", F.spark_partition_id()).write.parquet(path)
+    bucketed = spark.read.parquet(path)
     ranged = bucketed.withColumns({"_g": group, "_packed": packed, "_ord": ord_key})
     w = Window.partitionBy("_b", "_g").orderBy(*[F.col(c).asc_nulls_first() for c in order])
     local = ranged.withColumns({"_nb": fn("_packed", 1).over(w), "_edge": fn(F.lit(1), 1).over(w).isNull()})
