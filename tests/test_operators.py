@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stockyard.operators import reshape, unions
 from stockyard.operators.dedup import deduplicate
 from stockyard.operators.ordered import with_neighbor
+from stockyard.session import run_folder
 from stockyard.sources.catalog import Warehouse
 
 
@@ -209,3 +210,15 @@ def test_replacing_a_table_switches_its_folder(spark):
     assert sorted(r.n for r in spark.table("switch_test.t").collect()) == [2, 3]
     changed = wh.replace("t", spark.createDataFrame([("x",)], "s string"))
     assert changed.columns == ["s"]
+
+
+def test_replaced_versions_stay_on_storage(spark):
+    import glob
+    import os
+
+    root = run_folder(spark, "keep-test")
+    wh = Warehouse(spark, "keep_test", root=root)
+    wh.replace("t", spark.createDataFrame([(1,)], "n int"))
+    wh.replace("t", spark.createDataFrame([(2,)], "n int"))
+    versions = glob.glob(os.path.join(root, "keep_test.db", "t", "v_*"))
+    assert len(versions) == 2 and all(os.path.exists(os.path.join(v, "_SUCCESS")) for v in versions)
