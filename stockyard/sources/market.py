@@ -187,8 +187,8 @@ def fetch_per_symbol(
 ) -> DataFrame:
     """Run ``fetch(symbol)`` once per distinct symbol on the executors and stack the results.
 
-    Symbols are spread over ``partitions`` tasks (default: the session's
-    shuffle partitions); each task calls ``fetch`` for its symbols in turn and
+    Symbols are spread over ``partitions`` tasks (default: one per symbol, up
+    to the session's shuffle partitions); each task calls ``fetch`` for its symbols in turn and
     streams the results back as Arrow batches. ``fetch`` returns an Arrow
     table (values kept exactly, NaN included) or a pandas frame (where pandas
     cannot tell NaN from missing, so NaN arrives as NULL), with the columns of
@@ -199,7 +199,11 @@ def fetch_per_symbol(
 
     spark = symbols.sparkSession
     distinct = symbols.select("symbol").where(F.col("symbol").isNotNull()).distinct()
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if partitions is None:
+        cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        n = max(1, min(cap, distinct.limit(cap).count()))
+    else:
+        n = partitions
     out_schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
     names = out_schema.fieldNames()
 
