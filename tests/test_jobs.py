@@ -66,3 +66,16 @@ def test_merge_is_idempotent(spark, sf001):
     assert again.exceptAll(stored).count() == 0 and stored.exceptAll(again).count() == 0
     older = profiles.merge_latest(stored, profiles.usable_profiles(payloads.where("fetched_at < '2024-03-01'")))
     assert older.exceptAll(stored).count() == 0
+
+
+def test_commodity_load_uses_the_configured_database(spark, sf001):
+    spark.conf.set("stockyard.jdbc.url", "jdbc:derby:memory:configured_test;create=true")
+    spark.conf.set("stockyard.jdbc.driver", "org.apache.derby.iapi.jdbc.AutoloadedDriver")
+    try:
+        first = io.commodity_extract_load(spark, sf001)
+        again = io.commodity_extract_load(spark, sf001)
+        assert first.count() == again.count() == io.close_series(spark, sf001).count()
+        assert first.columns == ["Date", "Close", "simbolo"]
+    finally:
+        spark.conf.unset("stockyard.jdbc.url")
+        spark.conf.unset("stockyard.jdbc.driver")
