@@ -26,10 +26,6 @@ from pyspark.sql import functions as F
 from stockyard.session import run_folder
 
 
-def _shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def with_neighbor(
     df: DataFrame,
     order: Sequence[str],
@@ -47,12 +43,15 @@ def with_neighbor(
     order have no defined order among themselves. New columns are named
     ``prefix + value`` (prefix 'previous_' for lag, 'next_' for lead), plus
     ``has_neighbor``, false for the first (lag) or last (lead) row of a group.
+
+    ``buckets`` fixes the number of range buckets; by default the session's
+    shuffle partitions are used and adaptive execution merges neighbouring
+    buckets that are small, which keeps the order of bucket ids.
     """
     if direction not in ("lag", "lead"):
         raise ValueError("direction must be 'lag' or 'lead'")
     prefix = prefix if prefix is not None else ("previous_" if direction == "lag" else "next_")
     fn = F.lag if direction == "lag" else F.lead
-    n = buckets or _shuffle_partitions(df)
 
     group = F.struct(*[F.col(c) for c in partition]) if partition else F.lit(0)
     sort_cols = [F.col(c).asc_nulls_first() for c in (*partition, *order)]
@@ -61,7 +60,8 @@ def with_neighbor(
 
     spark = df.sparkSession
     path = run_folder(spark, "neighbors")
-    df.repartitionByRange(n, *sort_cols).withColumn("_b", F.spark_partition_id()).write.parquet(path)
+    ranged = df.repartitionByRange(buckets, *sort_cols) if buckets else df.repartitionByRange(*sort_cols)
+    ranged.withColumn("_b", F.spark_partition_id()).write.parquet(path)
     bucketed = spark.read.parquet(path)
     ranged = bucketed.withColumns({"_g": group, "_packed": packed, "_ord": ord_key})
     w = Window.partitionBy("_b", "_g").orderBy(*[F.col(c).asc_nulls_first() for c in order])

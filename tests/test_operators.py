@@ -165,15 +165,16 @@ def test_union_by_pattern(spark):
         unions.union_by_pattern(spark, "shard_test", "nothing%")
 
 
+@pytest.mark.parametrize("buckets", [7, None])
 @pytest.mark.parametrize("direction", ["lag", "lead"])
-def test_with_neighbor_matches_a_single_window(spark, direction):
+def test_with_neighbor_matches_a_single_window(spark, direction, buckets):
     rng = random.Random(11)
     rows = []
     for i in range(3000):
         g = "hot" if rng.random() < 0.4 else rng.choice(["a", "b", None])
         rows.append((i, g, rng.randint(0, 500) if rng.random() > 0.05 else None))
     df = spark.createDataFrame(rows, "id int, g string, v int")
-    got = with_neighbor(df, ["v", "id"], ["id"], partition=["g"], direction=direction, buckets=7)
+    got = with_neighbor(df, ["v", "id"], ["id"], partition=["g"], direction=direction, buckets=buckets)
     w = Window.partitionBy("g").orderBy(F.col("v").asc_nulls_first(), "id")
     fn = F.lag if direction == "lag" else F.lead
     expected = df.withColumn("n", fn("id").over(w))
