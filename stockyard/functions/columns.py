@@ -48,11 +48,6 @@ def time_key(ts: ColumnLike) -> Column:
     return F.concat(utc_text(ts), F.lit("+00"))
 
 
-def utc_day_start(ts: ColumnLike) -> Column:
-    """Start of the instant's UTC day, as an instant."""
-    return F.date_trunc("day", _col(ts))
-
-
 def order_within(ts: ColumnLike, start: ColumnLike, tie: ColumnLike) -> Column:
     """One decimal that orders rows by (ts, tie) inside a group whose instants
     all fall after ``start`` (the group's interval start).

@@ -28,7 +28,6 @@ __all__ = ["GateFailed", "Warehouse", "WarehouseRun", "build_from_landing", "bui
 log = logging.getLogger(__name__)
 
 LAYERS = ("sources", "transform", "report")
-RAW_TABLES = ("raw_stocks", "raw_companies", "raw_locals")
 STAR_TABLES = ("dim_company", "dim_locals", "dim_datetime", "fct_stock")
 REPORT_TABLES = ("report_top_companies", "report_companies_localization", "report_stockprice_per_customer")
 
@@ -53,11 +52,6 @@ def build_star(wh: Warehouse, raw: dict[str, DataFrame]) -> dict[str, DataFrame]
     return wh.replace_all(star_tables(raw))
 
 
-def build_report_tables(wh: Warehouse, star: dict[str, DataFrame], companies=models.TRACKED_EQUITIES) -> dict[str, DataFrame]:
-    """Build and replace the three reports from the stored star tables."""
-    return wh.replace_all(report_tables(star, companies))
-
-
 @dataclass
 class WarehouseRun:
     """What a warehouse run did: the outcome of each layer that ran."""

@@ -58,9 +58,3 @@ TICKS = _struct(
     ("venue", StringType()),
     ("received_at", TimestampType()),
 )
-
-RAW_TABLE_SCHEMAS = {
-    "raw_stocks": RAW_STOCKS,
-    "raw_companies": RAW_COMPANIES,
-    "raw_locals": RAW_LOCALS,
-}
