@@ -10,10 +10,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockyard.operators.ordered import with_neighbor
+from stockyard.operators.ordered import with_previous
 
 
 def _c(x) -> Column:
@@ -139,19 +139,18 @@ def mutually_exclusive_ranges(
     Rows are ordered by lower then upper bound, NULL first. A row fails unless
     lower < upper (<= when zero-length ranges are allowed) and, unless it is
     the last row, upper against the next lower bound is <= (gaps 'allowed'),
-    = ('not_allowed') or < ('required'). Any NULL comparison fails.
+    = ('not_allowed') or < ('required'). Any NULL comparison fails. A partition is
+    sorted in one task, so ``partition_by`` should name an entity with its periods.
     """
     ops = {"allowed": lambda u, n: u <= n, "not_allowed": lambda u, n: u == n, "required": lambda u, n: u < n}
     if gaps not in ops:
         raise ValueError("gaps must be 'allowed', 'not_allowed' or 'required'")
     lo, hi = F.col(lower_bound_column), F.col(upper_bound_column)
-    nxt = with_neighbor(
-        df, [lower_bound_column, upper_bound_column], [lower_bound_column], partition=partition_by, direction="lead", prefix="_next_"
-    )
-    next_lo = F.col(f"_next_{lower_bound_column}")
+    in_order = Window.partitionBy(*partition_by).orderBy(lo.asc_nulls_first(), hi.asc_nulls_first())
+    following = F.lead(F.struct(lo.alias("lo"))).over(in_order)
     well_formed = F.coalesce((lo <= hi) if zero_length_range_allowed else (lo < hi), F.lit(False))
-    fits = (~F.col("has_neighbor")) | F.coalesce(ops[gaps](hi, next_lo), F.lit(False))
-    return nxt.where(~(well_formed & fits)).select(*df.columns)
+    fits = F.col("_next").isNull() | F.coalesce(ops[gaps](hi, F.col("_next.lo")), F.lit(False))
+    return df.withColumn("_next", following).where(~(well_formed & fits)).select(*df.columns)
 
 
 def not_accepted_values(df: DataFrame, column: str, values: Sequence) -> DataFrame:
@@ -256,7 +255,7 @@ def sequential_values(
     in range buckets (see ``stockyard.operators.ordered``), never in one task.
     """
     prev_name = f"previous_{column}"
-    withprev = with_neighbor(df.select(*group_by, column), [column], [column], partition=group_by, direction="lag")
+    withprev = with_previous(df.select(*group_by, column), column, group_by)
     prev = F.col(prev_name)
     expected = F.timestamp_add(datepart.upper(), F.lit(interval), prev) if datepart else prev + F.lit(interval)
     return withprev.where(F.col(column) != expected).select(*group_by, column, prev_name)

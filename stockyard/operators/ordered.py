@@ -1,85 +1,67 @@
-"""Neighbour rows in a sorted order, without sorting everything in one task.
+"""Sorted order over tables too large for one task.
 
-A plain ``lag``/``lead`` window over the whole table, or over one very large
-group, runs in a single task. Here the rows are first range-partitioned on the
-sort key, so each bucket holds a contiguous run of the order and a large group
-spreads over several buckets. The window then runs per (bucket, group). The
-only rows without a neighbour inside their bucket are the first (for lag) or
-last (for lead) row of each (bucket, group); their neighbour is the last or
-first row of the same group in the nearest bucket before or after, taken from
-a small table with one row per (bucket, group).
-
-Range bounds come from sampling, so the bucket of each row is fixed once by
-writing the bucketed rows as Parquet to a new folder under the shared folder
-(``spark.checkpoint.dir``); both the window and the edge table read those same
-buckets, and a lost executor recomputes from the written files rather than
-from a new sample.
+A plain window over a whole table, or over one very large group, runs in a single
+task. Here rows are cut into buckets at fixed bounds, taken from approximate
+quantiles of the order column, so each bucket is a contiguous run of the order
+and a window can work bucket by bucket. The bounds are constants of the plan:
+every task and every retry puts a row into the same bucket.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockyard.session import run_folder
+ROWS_PER_BUCKET = 100_000
 
 
-def with_neighbor(
-    df: DataFrame,
-    order: Sequence[str],
-    values: Sequence[str],
-    *,
-    partition: Sequence[str] = (),
-    direction: str = "lag",
-    prefix: str | None = None,
-    buckets: int | None = None,
-) -> DataFrame:
-    """Add, for each row, the ``values`` of the previous (``lag``) or next
-    (``lead``) row of its ``partition`` group in ascending ``order``.
+def bucket_bounds(df: DataFrame, key: Column, rows_per_bucket: int = ROWS_PER_BUCKET) -> list[float]:
+    """Ascending values of the numeric ``key`` that cut ``df`` into buckets of about ``rows_per_bucket`` rows."""
+    buckets = df.count() // rows_per_bucket
+    if buckets < 2:
+        return []
+    shares = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
+    bounds = df.select(key.cast("double").alias("key")).agg(F.percentile_approx("key", shares, max(10_000, 10 * buckets)))
+    return sorted(set(bounds.first()[0] or []))
 
-    NULLs sort first, as in Spark's ascending order; rows tied on the whole
-    order have no defined order among themselves. New columns are named
-    ``prefix + value`` (prefix 'previous_' for lag, 'next_' for lead), plus
-    ``has_neighbor``, false for the first (lag) or last (lead) row of a group.
 
-    ``buckets`` fixes the number of range buckets; by default the session's
-    shuffle partitions are used and adaptive execution merges neighbouring
-    buckets that are small, which keeps the order of bucket ids.
-    """
-    if direction not in ("lag", "lead"):
-        raise ValueError("direction must be 'lag' or 'lead'")
-    prefix = prefix if prefix is not None else ("previous_" if direction == "lag" else "next_")
-    fn = F.lag if direction == "lag" else F.lead
+def bucket_of(key: Column, bounds: Sequence[float]) -> Column:
+    """The number of ``bounds`` at or below ``key``, by binary search; 0 for NULL."""
+    if not bounds:
+        return F.lit(0)
+    values, key = F.array(*[F.lit(b) for b in bounds]), key.cast("double")
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(bounds).bit_length()))])
 
-    group = F.struct(*[F.col(c) for c in partition]) if partition else F.lit(0)
-    sort_cols = [F.col(c).asc_nulls_first() for c in (*partition, *order)]
-    packed = F.struct(*[F.col(v).alias(v) for v in values])
-    ord_key = F.struct(*[F.col(c).alias(c) for c in order])
+    def advance(at: Column, step: Column) -> Column:
+        fits = (at + step <= len(bounds)) & (F.get(values, at + step - 1) <= key)
+        return F.when(fits, at + step).otherwise(at)
 
-    spark = df.sparkSession
-    path = run_folder(spark, "neighbors")
-    ranged = df.repartitionByRange(buckets, *sort_cols) if buckets else df.repartitionByRange(*sort_cols)
-    ranged.withColumn("_b", F.spark_partition_id()).write.parquet(path)
-    bucketed = spark.read.parquet(path)
-    ranged = bucketed.withColumns({"_g": group, "_packed": packed, "_ord": ord_key})
-    w = Window.partitionBy("_b", "_g").orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    local = ranged.withColumns({"_nb": fn("_packed", 1).over(w), "_edge": fn(F.lit(1), 1).over(w).isNull()})
+    return F.aggregate(steps, F.lit(0), advance)
 
-    tail = F.max_by("_packed", "_ord") if direction == "lag" else F.min_by("_packed", "_ord")
-    ew = Window.partitionBy("_g").orderBy("_b")
-    edges = (
-        ranged.groupBy("_b", "_g")
-        .agg(tail.alias("_tail"))
-        .withColumn("_carry", fn("_tail", 1).over(ew))
-        .select("_b", "_g", "_carry")
-    )
-    joined = local.join(edges, ["_b", "_g"], "left")
-    nb = F.when(F.col("_edge"), F.col("_carry")).otherwise(F.col("_nb"))
-    out = joined.withColumn("_final", nb)
-    cols = [F.col(c) for c in df.columns]
-    cols += [F.col("_final").getField(v).alias(prefix + v) for v in values]
-    cols.append(F.col("_final").isNotNull().alias("has_neighbor"))
-    return out.select(*cols)
 
+def with_previous(
+    df: DataFrame, column: str, group_by: Sequence[str] = (), *, rows_per_bucket: int = ROWS_PER_BUCKET
+) -> DataFrame:
+    """Add ``previous_<column>``: the value before, in ascending order within ``group_by``; NULLs come first.
+
+    The first row of a group in a bucket takes the group's last value from the
+    nearest bucket before, found in a table with one row per bucket and group.
+    """
+    value, previous = F.col(column), f"previous_{column}"
+    bounds = bucket_bounds(df, value, rows_per_bucket)
+    group = F.struct(*group_by) if group_by else F.lit(0)
+    bucketed = df.withColumns({"_bucket": bucket_of(value, bounds), "_group": group})
+    window = Window.partitionBy("_bucket", "_group").orderBy(value.asc_nulls_first())
+    local = bucketed.withColumns({previous: F.lag(column).over(window), "_row": F.row_number().over(window)})
+    if not bounds:
+        return local.drop("_bucket", "_group", "_row")
+    before = F.lag("_last").over(Window.partitionBy("_group").orderBy("_bucket"))
+    edges = bucketed.groupBy("_bucket", "_group").agg(F.max(column).alias("_last")).withColumn("_before", before)
+    found = F.when(F.col("_row") == 1, F.col("_before")).otherwise(F.col(previous))
+    return (
+        local.join(edges.drop("_last"), ["_bucket", "_group"], "left")
+        .withColumn(previous, found)
+        .select(*df.columns, previous)
+    )

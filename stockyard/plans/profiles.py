@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockyard.operators.ordered import with_neighbor
 from stockyard.schemas import PROFILE_FIELDS
 from stockyard.sources.catalog import Warehouse
 from stockyard.sources.market import parsed_payloads
@@ -57,24 +56,25 @@ def profile_field_changes(payloads: DataFrame) -> DataFrame:
 
     Distinct rows with a symbol and a JSON-object payload are ordered by
     (fetched_at, fetch_id) per symbol; a field differs when the values are not
-    equal null-safely. Values are reported as text. The previous payload comes
-    from range-bucketed neighbours, so a symbol fetched very often does not
-    end up in one task.
+    equal null-safely. Values are reported as text. Payloads are parsed before
+    any shuffle, so only the fields travel, and one symbol's fetches over time
+    fit into one task.
     """
-    parsed = parsed_payloads(payloads.distinct())
-    rows = parsed.where(F.col("symbol").isNotNull() & F.col("is_object")).select(
-        "symbol", "fetch_id", "fetched_at", *[F.col(f).cast("string").alias(f) for f in PROFILE_FIELDS]
-    )
-    with_prev = with_neighbor(
-        rows, ["fetched_at", "fetch_id"], list(PROFILE_FIELDS), partition=["symbol"], direction="lag", prefix="old_"
+    parsed = parsed_payloads(payloads)
+    rows = (
+        parsed.where(F.col("symbol").isNotNull() & F.col("is_object"))
+        .select("symbol", "fetch_id", "fetched_at", *[F.col(f).cast("string").alias(f) for f in PROFILE_FIELDS])
+        .distinct()
     )
+    in_order = Window.partitionBy("symbol").orderBy("fetched_at", "fetch_id")
+    with_old = rows.withColumn("old", F.lag(F.struct(*PROFILE_FIELDS)).over(in_order))
     changes = F.array(
         *[
             F.when(
-                ~F.col(f"old_{f}").eqNullSafe(F.col(f)),
+                ~F.col(f"old.{f}").eqNullSafe(F.col(f)),
                 F.struct(
                     F.lit(f).alias("field_name"),
-                    F.col(f"old_{f}").alias("old_value"),
+                    F.col(f"old.{f}").alias("old_value"),
                     F.col(f).alias("new_value"),
                 ),
             )
@@ -82,7 +82,7 @@ def profile_field_changes(payloads: DataFrame) -> DataFrame:
         ]
     )
     return (
-        with_prev.where(F.col("has_neighbor"))
+        with_old.where(F.col("old").isNotNull())
         .select("symbol", "fetch_id", "fetched_at", F.explode(F.filter(changes, lambda x: x.isNotNull())).alias("c"))
         .select("symbol", "fetch_id", "fetched_at", "c.field_name", "c.old_value", "c.new_value")
     )
