@@ -24,7 +24,8 @@ from stockyard.session import shared_root
 # Besides spaces, these set words apart.
 BREAKS = "\t\n\r.,;:!?()[]\"“”«»"
 REACH = 3
-ROWS_PER_BUCKET = 20_000
+ROWS_PER_BUCKET = 5_000
+BROADCAST_ROWS = 500_000
 LIKENESS = 0.8
 # Common words of English, German, French and Spanish that anchor a chain.
 ANCHORS = (
@@ -129,14 +130,16 @@ def with_next(docs: DataFrame, carried: list[str], *, rows_per_bucket: int = ROW
     last_of = docs.select("doc_id", bucket.alias("bucket")).groupBy("bucket").agg(F.max("doc_id").alias("doc_id"))
     edges = last_of.orderBy("bucket").collect()  # one row per bucket
     visits = [(a.doc_id, b.bucket) for a, b in zip(edges[-1:] + edges[:-1], edges)]
-    guests = docs.sparkSession.createDataFrame(visits, "doc_id long, visits int")
+    guests = docs.sparkSession.createDataFrame(visits, "doc_id long, visits int").where("doc_id IS NOT NULL")
+    if len(visits) <= BROADCAST_ROWS:
+        guests = F.broadcast(guests)
     rising = Window.partitionBy("bucket").orderBy(F.col("at.guest").desc(), F.col("doc_id").asc_nulls_first(), F.desc(carried[0]))
     home = F.struct(bucket.alias("bucket"), F.lit(False).alias("guest"))
     visit = F.struct(F.col("visits").alias("bucket"), F.lit(True).alias("guest"))
     places = F.when(F.col("visits").isNull(), F.array(home)).otherwise(F.array(home, visit))
     following = F.lag(F.struct(*carried)).over(rising)
     return (
-        docs.join(guests.where("doc_id IS NOT NULL"), "doc_id", "left")
+        docs.join(guests, "doc_id", "left")
         .withColumn("at", F.explode(places))
         .withColumn("bucket", F.col("at.bucket"))
         .withColumn("following", following)
