@@ -55,76 +55,73 @@ def source_targets(sized: DataFrame, *, weights: tuple[int, ...] = WEIGHTS, max_
     )
 
 
+def _draw(rows: DataFrame) -> DataFrame:
+    """Mark further rows as ``_drawn``, in key order, as long as their source's budget ``_part`` lasts.
+
+    Rows larger than what is left of the budget are passed over.
+    """
+    size, drawn = F.col("size"), F.col("_drawn")
+    left = rows.groupBy("_source").agg((F.max("_part") - F.sum(F.when(drawn, size).otherwise(0))).alias("_left"))
+    rows = rows.join(left, "_source").withColumn("_fits", F.when(~drawn & (size <= F.col("_left")), size))
+    in_order = Window.partitionBy("_source").orderBy("_slice")
+    slices = rows.groupBy("_source", "_slice").agg(F.coalesce(F.sum("_fits"), F.lit(0)).alias("_sum"))
+    slices = slices.withColumn("_before", F.sum("_sum").over(in_order) - F.col("_sum")).drop("_sum")
+    within = Window.partitionBy("_source", "_slice").orderBy("_key", "doc_id", "size")
+    running = F.sum("_fits").over(within.rowsBetween(Window.unboundedPreceding, 0))
+    now = F.col("_fits").isNotNull() & (F.col("_before") + F.col("_running") <= F.col("_left"))
+    return (
+        rows.withColumns({"_running": running, "_row": F.row_number().over(within)})
+        .join(slices, ["_source", "_slice"])
+        .withColumn("_drawn", drawn | now)
+        .drop("_left", "_fits", "_running", "_before")
+        .checkpoint()
+    )
+
+
 def mix(
     docs: DataFrame, *, weights: tuple[int, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS, seed: int = 0
 ) -> DataFrame:
     """How often the mix takes each document.
 
     ``docs`` has ``doc_id``, ``source``, ``size`` and ``quality`` (a positive
-    weight; NULL counts as 1, zero or less as never drawn for a partial epoch
-    before all others); further columns are returned as they are, so keep them
-    narrow. The result adds ``source_size``, ``target`` and ``copies``. Whole
-    documents only: after the cut, the one document whose size comes closest to
-    what is still missing is added if that brings the source nearer to its
-    target. NULL sources form a source. Draws depend on ``doc_id``, so reruns
-    agree; repeated rows are drawn one by one.
+    weight; NULL counts as 1, and zero or less comes after all others); further
+    columns are returned as they are, so keep them narrow. The result adds
+    ``source_size``, ``target`` and ``copies``.
+
+    Only whole documents are taken. One too large for what is left of its source's
+    budget is passed over and the draw goes on once more behind it; last, the one
+    document whose size comes closest to the remaining gap is added if that brings
+    the source nearer to its target. NULL sources form a source. Draws depend on
+    ``doc_id``, so reruns agree; repeated rows are drawn one by one.
     """
     shared_root(docs.sparkSession)
     draw = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + F.lit(0.5)) / float(1 << 52)
     quality = F.greatest(F.coalesce("quality", F.lit(1.0)), F.lit(1e-9))
-    kept = docs.columns
+    name = F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_source")  # never NULL, so it can be joined on
     keyed = (
-        docs.withColumn("_key", -F.log(draw) / quality)
+        docs.withColumns({"_source": name, "_key": -F.log(draw) / quality})
         .withColumn("_slice", F.floor((1 - F.exp(-F.col("_key"))) * SLICES))
         .checkpoint()
     )
     targets = source_targets(keyed.select("source", "size"), weights=weights, max_epochs=max_epochs)
-    in_order = Window.partitionBy("source").orderBy("_slice")
-    slices = (
-        keyed.groupBy("source", "_slice")
-        .agg(F.sum("size").alias("_sum"))
-        .withColumn("_before", F.sum("_sum").over(in_order) - F.col("_sum"))
-        .drop("_sum")
-    )
-    slices = slices.alias("s").join(targets.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source")))
-    slices = slices.select("s.*", "t.source_size", "t.target").alias("s")
-    same = F.col("k.source").eqNullSafe(F.col("s.source")) & (F.col("k._slice") == F.col("s._slice"))
-    within = Window.partitionBy("source", "_slice").orderBy("_key", "doc_id", "size")
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    ranked = (
-        keyed.withColumn("_row", F.row_number().over(within))
-        .withColumn("_sum", F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0)))
-        .alias("k")
-        .join(slices, same)
-        .select("k.*", "s._before", "s.source_size", "s.target")
-        .withColumn("_epochs", epochs)
+    targets = (
+        targets.withColumns({"_source": name, "_epochs": epochs})
         .withColumn("_part", F.col("target") - F.col("_epochs") * F.col("source_size"))
-        .withColumn("_drawn", (F.col("_part") > 0) & (F.col("_before") + F.col("_sum") <= F.col("_part")))
-        .checkpoint()
-    )
-    missing = ranked.groupBy("source").agg(
-        (F.max("_part") - F.coalesce(F.sum(F.when(F.col("_drawn"), F.col("size"))), F.lit(0))).alias("_missing")
+        .drop("source")
     )
-    off = F.abs(F.col("size") - F.col("_missing"))
+    drawn = _draw(_draw(keyed.join(targets, "_source").withColumn("_drawn", F.col("size") == 0)))
+    left = drawn.groupBy("_source").agg((F.max("_part") - F.sum(F.when(F.col("_drawn"), F.col("size")).otherwise(0))).alias("_left"))
+    off = F.abs(F.col("size") - F.col("_left"))
     closing = (
-        ranked.alias("r")
-        .where("NOT _drawn")
-        .join(missing.alias("m"), F.col("r.source").eqNullSafe(F.col("m.source")))
-        .where(off < F.col("_missing"))
-        .groupBy("r.source")
+        drawn.where("NOT _drawn")
+        .join(left, "_source")
+        .where(off < F.col("_left"))
+        .groupBy("_source")
         .agg(F.min(F.struct(off.alias("off"), "_slice", "_row")).alias("c"))
-        .select("source", "c._slice", "c._row")
-        .alias("c")
-    )
-    closes = (
-        F.col("r.source").eqNullSafe(F.col("c.source"))
-        & (F.col("r._slice") == F.col("c._slice"))
-        & (F.col("r._row") == F.col("c._row"))
+        .select("_source", "c._slice", "c._row", F.lit(True).alias("_closes"))
     )
-    extra = F.when(F.col("r._drawn") | F.col("c._row").isNotNull(), 1).otherwise(0)
-    return ranked.alias("r").join(closing, closes, "left").select(
-        *[F.col(f"r.`{c}`") for c in kept],
-        "r.source_size",
-        "r.target",
-        (F.col("r._epochs") + extra).cast("int").alias("copies"),
+    extra = F.when(F.col("_drawn") | F.col("_closes"), 1).otherwise(0)
+    return drawn.join(closing, ["_source", "_slice", "_row"], "left").select(
+        *docs.columns, "source_size", "target", (F.col("_epochs") + extra).cast("int").alias("copies")
     )
