@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 
 from pyspark.sql import SparkSession
@@ -55,12 +56,25 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"stockyard-{args.job}").getOrCreate()
     if args.size_shuffles:
         apply_scale_settings(spark, folder_bytes(spark, args.folder))
+    errors = ErrorCount()
+    logging.getLogger("stockyard").addHandler(errors)
     result = jobs[args.job](spark, args.folder)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
-    return 1 if failed(result) else 0
+    return 1 if errors.seen or failed(result) else 0
+
+
+class ErrorCount(logging.Handler):
+    """Counts logged errors, by which jobs that return other results report failed checks."""
+
+    def __init__(self) -> None:
+        super().__init__(logging.ERROR)
+        self.seen = 0
+
+    def emit(self, record: logging.LogRecord) -> None:
+        self.seen += 1
 
 
 def failed(result) -> bool:

@@ -10,6 +10,7 @@ thing that reaches the driver.
 
 from __future__ import annotations
 
+import math
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -163,7 +164,9 @@ def fused_metrics(df: DataFrame, checks: Sequence[Check]) -> list[Column]:
             pred = F.expr(pred) if isinstance(pred, str) else pred
             metrics.append(F.count_if(keep & F.coalesce(pred, F.lit(False))).alias(alias))
         else:
-            metrics.append(F.min(F.when(keep, F.col(c.column))).cast("bigint").alias(alias))
+            col = F.col(c.column)
+            known = ~F.isnan(col) if c.column.lower() in float_cols else F.lit(True)
+            metrics.append(F.min(F.when(keep & known, col)).alias(alias))
     return metrics
 
 
@@ -179,8 +182,8 @@ def outcomes_from_metrics(table: str, checks: Sequence[Check], values: Mapping[s
     rows = []
     for i, c in enumerate(scan):
         v = values.get(f"m{i}")
-        v = int(v) if v is not None else None
-        rows.append((table, c.name, c.column, v, _passes(c, v)))
+        passed = _passes(c, v)
+        rows.append((table, c.name, c.column, None if v is None or math.isinf(v) else math.floor(v), passed))
     return rows
 
 
@@ -201,7 +204,7 @@ def _scan_checks(table: str, df: DataFrame, checks: Sequence[Check]) -> DataFram
                 F.lit(table).alias("table_name"),
                 F.lit(c.name).alias("check_name"),
                 F.lit(c.column).cast("string").alias("column_name"),
-                v.cast("bigint").alias("value"),
+                v.try_cast("bigint").alias("value"),
                 passed.alias("passed"),
             )
         )
@@ -229,7 +232,9 @@ def _duplicate_check(table: str, df: DataFrame, c: Check) -> DataFrame:
 
 
 def _violation_check(table: str, df: DataFrame, c: Check) -> DataFrame:
-    n = c.params["test"](df).agg(F.count(F.lit(1)).alias("value"))
+    found = c.params["test"](df)
+    score = F.coalesce(F.sum("diff"), F.lit(0)) if "diff" in found.columns else F.count(F.lit(1))
+    n = found.agg(score.alias("value"))
     return n.select(
         F.lit(table).alias("table_name"),
         F.lit(c.name).alias("check_name"),

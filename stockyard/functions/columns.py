@@ -185,8 +185,14 @@ def url_parameter(url: ColumnLike, name: str) -> Column:
 
 
 def json_object(text: ColumnLike) -> Column:
-    """Parse JSON text into a VARIANT; invalid text or NULL gives NULL."""
-    return F.try_parse_json(_col(text))
+    """Parse JSON text into a VARIANT; invalid text or NULL gives NULL.
+
+    The parser ignores what follows the first value, so the text is parsed as the
+    only element of an array, where trailing text is an error.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("]")))
+    alone = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def is_json_object(v: ColumnLike) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
@@ -19,25 +20,38 @@ from stockyard.checks.suite import (
 from stockyard.jobs.common import load, one
 from stockyard.plans.warehouse import report_tables, star_tables
 
+log = logging.getLogger(__name__)
+
+
 def _star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     bars, profiles, locations = load(spark, folder, "bars", "profiles", "locations")
     return star_tables({"raw_stocks": bars, "raw_companies": profiles, "raw_locals": locations})
 
 
+def reported(spark: SparkSession, suite) -> DataFrame:
+    """The outcomes of ``suite``, with an error logged for every check that failed."""
+    outcomes = evaluate(spark, suite)
+    rows = outcomes.collect()  # one row per check
+    for r in rows:
+        if not r.passed:
+            log.error("check %s on %s failed with value %s", r.check_name, r.table_name, r.value)
+    return spark.createDataFrame(rows, outcomes.schema)
+
+
 def check_suite_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Schema checks of bars (as raw_stocks) and profiles (as raw_companies)."""
     bars, profiles = load(spark, folder, "bars", "profiles")
-    return evaluate(spark, layers.sources_suite({"raw_stocks": bars, "raw_companies": profiles}))
+    return reported(spark, layers.sources_suite({"raw_stocks": bars, "raw_companies": profiles}))
 
 
 def check_suite_transform(spark: SparkSession, folder: str) -> DataFrame:
     """The 15 star-schema checks over the dimensions and fact built from the tables."""
-    return evaluate(spark, layers.transform_suite(_star(spark, folder)))
+    return reported(spark, layers.transform_suite(_star(spark, folder)))
 
 
 def check_suite_report(spark: SparkSession, folder: str) -> DataFrame:
     """The 7 report checks over the reports built from the tables."""
-    return evaluate(spark, layers.report_suite(report_tables(_star(spark, folder))))
+    return reported(spark, layers.report_suite(report_tables(_star(spark, folder))))
 
 
 def check_required_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,4 +132,4 @@ def check_suite(spark: SparkSession, folder: str) -> DataFrame:
         invalid_count("volume", 0, 1_000_000_000),
         failed_rows(F.col("price") <= 0),
     ]
-    return evaluate(spark, [("ticks", ticks, checks)])
+    return reported(spark, [("ticks", ticks, checks)])

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,14 +31,6 @@ _AGGREGATES = {
 }
 
 
-def slugify(text: str) -> str:
-    """Column-name form of a value: lower case, runs of spaces and dashes as
-    '_', other symbols removed, '_' before a leading digit."""
-    s = re.sub(r"[ -]+", "_", str(text).lower())
-    s = re.sub(r"[^a-z0-9_]+", "", s)
-    return f"_{s}" if s[:1].isdigit() else s
-
-
 def pivot(
     df: DataFrame,
     group_by: Sequence[str],
@@ -52,14 +43,12 @@ def pivot(
     suffix: str = "",
     then_value=1,
     else_value=0,
-    quote_identifiers: bool = True,
     distinct: bool = False,
 ) -> DataFrame:
     """One conditional aggregate per listed value, grouped by ``group_by``.
 
     Column ``prefix + value + suffix`` holds ``agg(CASE WHEN column <cmp> value
-    THEN then_value ELSE else_value END)``; without ``quote_identifiers`` the
-    value is slugified first. A group without matching rows gets the aggregate
+    THEN then_value ELSE else_value END)``. A group without matching rows gets the aggregate
     of ``else_value`` (0 for a sum), never NULL. One grouping, one shuffle.
     """
     if cmp not in _COMPARE:
@@ -76,7 +65,7 @@ def pivot(
     cols = []
     for v in values:
         expr = F.when(_COMPARE[cmp](c, F.lit(v)), F.lit(then_value)).otherwise(F.lit(else_value))
-        name = f"{prefix}{v if quote_identifiers else slugify(v)}{suffix}"
+        name = f"{prefix}{v}{suffix}"
         cols.append(fn(expr).alias(name))
     return df.groupBy(*group_by).agg(*cols)
 

@@ -234,9 +234,13 @@ def symbol_hygiene(ticks: DataFrame) -> DataFrame:
 
 
 def fetch_daily_success(fetch_log: DataFrame) -> DataFrame:
-    """Provider requests per UTC day of sending: total, successful (status 200) and the success share."""
+    """Provider requests per UTC day of sending: total, successful (status 200) and the success share.
+
+    Rows logged twice for one request count once.
+    """
     ok = F.count_if(F.coalesce(F.col("status") == 200, F.lit(False)))
-    return fetch_log.groupBy(F.to_date("requested_at").alias("day")).agg(
+    requests = fetch_log.select("request_id", "requested_at", "status").distinct()
+    return requests.groupBy(F.to_date("requested_at").alias("day")).agg(
         F.count(F.lit(1)).alias("requests"),
         ok.alias("succeeded"),
         (ok / F.count(F.lit(1))).alias("success_share"),
@@ -247,9 +251,11 @@ def tracked_coverage(watchlist: DataFrame, bars: DataFrame, profiles: DataFrame,
     """For each tracked instrument: how many profile and location rows and bar
     instants it has, and its first and last bar. Symbols match exactly.
 
-    Each source is first reduced to one row per symbol (partial aggregation
-    before the shuffle), so the joins meet tables of at most one row per symbol.
+    Each source is first cut to the tracked symbols and reduced to one row per
+    symbol, so neither grouping nor join meets the rest of the market.
     """
+    tracked = watchlist.select("symbol")
+    bars, profiles, locations = (t.join(tracked, "symbol", "left_semi") for t in (bars, profiles, locations))
     bar_stats = (
         bars.where(F.col("Date").isNotNull())
         .groupBy("symbol")

@@ -148,25 +148,3 @@ def report_stockprice_per_customer(
     cid, price = F.col("company_id"), F.col("price")
     cols = [F.max(F.when(cid == F.lit(sym), price)).alias(name) for sym, name in companies]
     return fct.groupBy(F.col("datetime_id").alias("Date")).agg(*cols)
-
-
-# Most columns a price matrix may have; a longer list is an error, not truncated.
-MAX_MATRIX_COLUMNS = 1_000
-
-
-def mapping_from_watchlist(watchlist: DataFrame, list_name: str = "equities") -> list[tuple[str, str]]:
-    """(symbol, label) pairs of a watchlist list in slot order.
-
-    The pairs name report columns, so they are read to the driver; at most
-    ``MAX_MATRIX_COLUMNS`` rows are fetched and a longer list raises.
-    """
-    rows = (
-        watchlist.where(F.col("list_name") == F.lit(list_name))
-        .select("symbol", "label", "slot")
-        .orderBy("slot")
-        .limit(MAX_MATRIX_COLUMNS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_MATRIX_COLUMNS:
-        raise ValueError(f"watchlist {list_name!r} has more than {MAX_MATRIX_COLUMNS} instruments for one matrix")
-    return [(r["symbol"], r["label"]) for r in rows]

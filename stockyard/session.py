@@ -35,6 +35,8 @@ def shared_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="stockyard-"))
     return sc.getCheckpointDir().rstrip("/")
 
@@ -52,18 +54,21 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
 # Target bytes per shuffle partition after a stage; large enough to keep task
 # overhead low, small enough to sort and aggregate in executor memory.
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+# Beyond this, partitions grow and spill instead: the blocks of a shuffle are the
+# product of its two sides' partitions, and the scheduler tracks each of them.
+MAX_SHUFFLE_PARTITIONS = 20_000
 
 
 def scale_settings(input_bytes: int, *, cores: int | None = None) -> dict[str, str]:
     """Session settings sized for an input of ``input_bytes``.
 
     Shuffles start with one partition per 256 MB of input (never fewer than
-    twice the cores) and adaptive execution merges small ones and splits
+    twice the cores, nor more than ``MAX_SHUFFLE_PARTITIONS``) and adaptive execution merges small ones and splits
     skewed ones at run time; scans read 256 MB splits. The settings are
     returned, not applied, so a cluster's own choices stay in charge.
     """
     floor = 2 * (cores or 8)
-    partitions = max(floor, -(-int(input_bytes) // TARGET_PARTITION_BYTES))
+    partitions = max(floor, min(MAX_SHUFFLE_PARTITIONS, -(-int(input_bytes) // TARGET_PARTITION_BYTES)))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -8,11 +8,14 @@ is quoted so that it stays distinct from NULL.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stockyard.session import new_token
 
+ROWS_PER_FILE = 1_000_000
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 # Text that reads as NULL. Writing leaves NULL fields empty and quotes empty
@@ -24,16 +27,17 @@ NULL_MARK = "\u0000"
 def write_csv(df: DataFrame, folder: str, *, encoding: str = "UTF-8") -> str:
     """Write ``df`` as a new CSV version under ``folder`` and return its path.
 
-    Each write makes a fresh ``v_<token>`` folder with a header in every part
-    file; the returned path is the current output, so writing twice and
-    reading the returned path gives the rows once. Earlier versions stay in
-    place for a retention job: nothing under a given path is deleted. Spark
-    writes the parts in parallel and commits the folder as a whole.
+    Each write makes a fresh version folder, and ``read_csv`` of ``folder`` reads
+    the newest complete one, so a write replaces the output before it. Earlier
+    versions stay in place for a retention job: nothing under a given path is
+    deleted. Parts hold a bounded number of rows, since a file with quoted
+    newlines is read by one task.
     """
-    path = f"{folder.rstrip('/')}/v_{new_token()}"
+    path = f"{folder.rstrip('/')}/v_{time.time_ns():020d}_{new_token()}"
     (
         df.write.mode("errorifexists")
         .option("header", True)
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .option("quote", '"')
         .option("escape", '"')
         .option("encoding", encoding)
@@ -46,19 +50,27 @@ def write_csv(df: DataFrame, folder: str, *, encoding: str = "UTF-8") -> str:
     return path
 
 
+def current_version(spark: SparkSession, folder: str) -> str:
+    """The newest complete version under ``folder``, or ``folder`` itself if it holds none."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    done = files.globStatus(spark._jvm.org.apache.hadoop.fs.Path(path, "v_*/_SUCCESS")) or []
+    return max((f.getPath().getParent().toString() for f in done), default=folder)
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
     schema: StructType,
     *,
     encoding: str = "UTF-8",
-    multi_line: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
-    """Read a CSV file or folder with a header and an explicit schema.
+    """Read a CSV file, or the current version of a folder, with a header and an explicit schema.
 
     A row that does not fit the schema fails the read (FAILFAST). ``encoding``
-    accepts any Java charset name such as 'ISO-8859-1'. ``multi_line`` allows
-    quoted newlines but makes each file unsplittable, so it is off by default.
+    accepts any Java charset name such as 'ISO-8859-1'. ``multi_line`` keeps quoted
+    newlines; turn it off for large files without any, so that they can be split.
     """
     return (
         spark.read.schema(schema)
@@ -73,7 +85,7 @@ def read_csv(
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("enforceSchema", False)
-        .csv(path)
+        .csv(current_version(spark, path))
     )
 
 
@@ -84,7 +96,7 @@ def load_csv(
     table: str,
     *,
     encoding: str = "UTF-8",
-    multi_line: bool = False,
+    multi_line: bool = True,
     warehouse=None,
 ) -> DataFrame:
     """Load a landed CSV into raw table ``table`` and return the stored table.

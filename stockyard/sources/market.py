@@ -56,23 +56,9 @@ def as_utc(moment: dt.datetime) -> dt.datetime:
 _INTERVAL_UNIT = {"1d": "day", "1h": "hour", "1wk": "week", "1mo": "month", "1m": "minute"}
 
 
-# Largest symbol list turned into an IN filter; longer lists are joined.
-MAX_INLINE_SYMBOLS = 10_000
-
-
 def restrict_to_symbols(df: DataFrame, symbols: DataFrame, column: str = "symbol") -> DataFrame:
-    """Rows of ``df`` whose ``column`` equals one of ``symbols`` exactly.
-
-    A list of up to ``MAX_INLINE_SYMBOLS`` symbols is read to the driver (one
-    small job, bounded by that limit) and applied as an IN filter, which
-    reaches the Parquet scan and skips row groups; nothing is shuffled. A
-    longer list is semi-joined, and Spark picks the join strategy from sizes.
-    """
-    head = symbols.select("symbol").where(F.col("symbol").isNotNull()).distinct().limit(MAX_INLINE_SYMBOLS + 1).collect()
-    if len(head) <= MAX_INLINE_SYMBOLS:
-        return df.where(F.col(column).isin([r[0] for r in head]))
-    keys = symbols.select(F.col("symbol").alias("_sym")).distinct()
-    return df.join(keys, F.col(column) == F.col("_sym"), "left_semi")
+    """Rows of ``df`` whose ``column`` equals one of ``symbols`` exactly; Spark picks the join from the sizes."""
+    return df.join(symbols.select(F.col("symbol").alias("_sym")), F.col(column) == F.col("_sym"), "left_semi")
 
 
 def tracked_symbols(watchlist: DataFrame, list_name: str) -> DataFrame:

@@ -157,42 +157,43 @@ def compact_last_price(spark: SparkSession, sink: str) -> int | None:
 # --- late ticks ------------------------------------------------------------------
 
 
-def late_tick_updates(ticks_stream: DataFrame, watermark: str = "1 hour") -> DataFrame:
-    """Ticks and late ticks per symbol and arrival hour.
+def late_tick_partials(ticks: DataFrame) -> DataFrame:
+    """Ticks and late ticks per symbol and arrival hour within one batch.
 
     A tick is late when it reached us more than a minute after it was observed;
     a NULL ``ts`` is not late.
     """
     delay = F.unix_micros("received_at") - F.unix_micros("ts")
     return (
-        ticks_stream.where(F.col("symbol").isNotNull())
-        .withWatermark("received_at", watermark)
-        .groupBy("symbol", F.window("received_at", "1 hour").alias("w"))
+        ticks.where(F.col("symbol").isNotNull())
+        .groupBy("symbol", F.date_trunc("hour", "received_at").alias("hour"))
         .agg(
             F.count(F.lit(1)).alias("ticks"),
             F.count_if(delay > F.lit(LATE_AFTER_SECONDS * 1_000_000)).alias("late_ticks"),
         )
-        .select("symbol", F.col("w.start").alias("hour"), "ticks", "late_ticks")
+    )
+
+
+def merge_late_ticks(partials: DataFrame) -> DataFrame:
+    """Totals from any number of batches; a tick delivered days late adds to its own hour."""
+    return partials.groupBy("symbol", "hour").agg(
+        F.sum("ticks").cast("bigint").alias("ticks"), F.sum("late_ticks").cast("bigint").alias("late_ticks")
     )
 
 
 def start_late_ticks(ticks_stream: DataFrame, sink: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
-    writer = (
-        late_tick_updates(ticks_stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(BatchLog(sink).writer())
-        .option("checkpointLocation", checkpoint)
+    writer = ticks_stream.writeStream.foreachBatch(BatchLog(sink).writer(late_tick_partials)).option(
+        "checkpointLocation", checkpoint
     )
     return _trigger(writer, available_now).start()
 
 
 def read_late_ticks(spark: SparkSession, sink: str) -> DataFrame:
-    out = BatchLog(sink, LATE_TICKS_ROW).latest(spark, ["symbol", "hour"])
-    return out.select("symbol", "hour", F.col("ticks").cast("bigint"), F.col("late_ticks").cast("bigint"))
+    return merge_late_ticks(BatchLog(sink, LATE_TICKS_ROW).read(spark))
 
 
 def compact_late_ticks(spark: SparkSession, sink: str) -> int | None:
-    return BatchLog(sink).compact(spark, lambda rows: BatchLog.latest_of(rows, ["symbol", "hour"]))
+    return BatchLog(sink).compact(spark, merge_late_ticks)
 
 
 def _trigger(writer, available_now: bool):

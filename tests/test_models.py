@@ -146,14 +146,6 @@ def test_interrupted_write_keeps_previous_version(spark, raw):
     assert not wh.exists("u")
 
 
-def test_mapping_from_watchlist(spark):
-    wl = spark.createDataFrame(
-        [("B", "BETA", "equities", 2), ("A", "ALPHA", "equities", 1), ("F=F", "F_FUT", "futures", 1)],
-        "symbol string, label string, list_name string, slot int",
-    )
-    assert models.mapping_from_watchlist(wl) == [("A", "ALPHA"), ("B", "BETA")]
-    assert models.mapping_from_watchlist(wl, "futures") == [("F=F", "F_FUT")]
-
 
 def test_observed_checks_equal_a_fresh_scan(spark, raw):
     from stockyard.checks import layers

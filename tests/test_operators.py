@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 
 from stockyard.operators import reshape, unions
 from stockyard.operators.dedup import deduplicate
-from stockyard.operators.ordered import with_neighbor
+from stockyard.operators.ordered import with_previous
 from stockyard.session import run_folder
 from stockyard.sources.catalog import Warehouse
 
 
 def test_pivot_fills_absent_cells_with_else_value(spark):
-    df = spark.createDataFrame([("S", "red"), ("S", "blue's"), ("M", "red"), (None, "red"), ("M", None)], "size string, color string")
-    out = reshape.pivot(df, ["size"], "color", ["red", "blue's"], quote_identifiers=False)
-    assert out.columns == ["size", "red", "blues"]
-    got = {r["size"]: (r["red"], r["blues"]) for r in out.collect()}
-    assert got == {"S": (1, 1), "M": (1, 0), None: (1, 0)}
+    rows = [("ORVL", "XNAS"), ("ORVL", "O'Dark"), ("KEST.L", "XNAS"), (None, "XNAS"), ("KEST.L", None)]
+    df = spark.createDataFrame(rows, "symbol string, venue string")
+    out = reshape.pivot(df, ["symbol"], "venue", ["XNAS", "O'Dark"])
+    assert out.columns == ["symbol", "XNAS", "O'Dark"]
+    assert {r[0]: (r[1], r[2]) for r in out.collect()} == {"ORVL": (1, 1), "KEST.L": (1, 0), None: (1, 0)}
 
 
 def test_pivot_options(spark):
@@ -32,11 +32,6 @@ def test_pivot_options(spark):
         reshape.pivot(df, ["k"], "v", [1], cmp="~")
 
 
-def test_slugify():
-    assert reshape.slugify("Blue's  Color-x") == "blues_color_x"
-    assert reshape.slugify("1st") == "_1st"
-
-
 def test_unpivot_keeps_nulls_and_casts(spark):
     df = spark.createDataFrame(
         [(1, dt.date(2024, 1, 1), "a", None, True), (2, None, "", "x", False), (3, dt.date(2024, 1, 3), None, "y", None)],
@@ -165,21 +160,20 @@ def test_union_by_pattern(spark):
         unions.union_by_pattern(spark, "shard_test", "nothing%")
 
 
-@pytest.mark.parametrize("buckets", [7, None])
-@pytest.mark.parametrize("direction", ["lag", "lead"])
-def test_with_neighbor_matches_a_single_window(spark, direction, buckets):
+@pytest.mark.parametrize("rows_per_bucket", [100, 100_000])
+@pytest.mark.parametrize("group_by", [[], ["g"]])
+def test_previous_value_matches_a_single_window(spark, group_by, rows_per_bucket):
     rng = random.Random(11)
     rows = []
-    for i in range(3000):
+    for _ in range(3000):
         g = "hot" if rng.random() < 0.4 else rng.choice(["a", "b", None])
-        rows.append((i, g, rng.randint(0, 500) if rng.random() > 0.05 else None))
-    df = spark.createDataFrame(rows, "id int, g string, v int")
-    got = with_neighbor(df, ["v", "id"], ["id"], partition=["g"], direction=direction, buckets=buckets)
-    w = Window.partitionBy("g").orderBy(F.col("v").asc_nulls_first(), "id")
-    fn = F.lag if direction == "lag" else F.lead
-    expected = df.withColumn("n", fn("id").over(w))
-    name = "previous_id" if direction == "lag" else "next_id"
-    assert sorted((r.id, r[name]) for r in got.collect()) == sorted((r.id, r.n) for r in expected.collect())
+        rows.append((g, rng.randint(0, 500) if rng.random() > 0.05 else None))
+    df = spark.createDataFrame(rows, "g string, v int")
+    got = with_previous(df, "v", group_by, rows_per_bucket=rows_per_bucket)
+    w = Window.partitionBy(*group_by).orderBy(F.col("v").asc_nulls_first())
+    expected = df.withColumn("previous_v", F.lag("v").over(w))
+    columns = [*group_by, "v", "previous_v"]
+    assert sorted(map(str, got.select(columns).collect())) == sorted(map(str, expected.select(columns).collect()))
 
 
 def test_column_values_of_missing_table(spark):

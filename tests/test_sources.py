@@ -19,7 +19,7 @@ UTC = dt.timezone.utc
 def test_csv_round_trip_keeps_awkward_values(spark):
     # Company rows made up for the test.
     rows = [
-        ('Alpha, "The" Inc.', " City ", "", "01234", "Zürich", "Oil & Gas E&P", 3_500_000_000_000, "AAA"),
+        ('Alpha, "The" Inc.', " City\r\nof \"X\"\n", "", "01234", "Zürich", "Oil & Gas E&P", 3_500_000_000_000, "AAA"),
         ("Beta  AG  ", None, None, "12345-6789", "germany", "Banks—Regional", -5, "B.L"),
         (None, None, None, "K1Q 2Z3", None, None, None, None),
     ]
@@ -28,8 +28,8 @@ def test_csv_round_trip_keeps_awkward_values(spark):
     first = write_csv(df, folder)
     path = write_csv(df, folder)
     assert path != first
-    back = read_csv(spark, path, RAW_COMPANIES)
-    assert sorted(map(str, back.collect())) == sorted(map(str, df.collect()))
+    for current in (path, folder):
+        assert sorted(map(str, read_csv(spark, current, RAW_COMPANIES).collect())) == sorted(map(str, df.collect()))
 
 
 def test_csv_round_trip_keeps_instants_and_doubles(spark):
@@ -105,14 +105,6 @@ def test_price_bars_ties_and_filters(spark):
     assert closes.columns == ["Date", "Close", "simbolo"] and closes.count() == 3
 
 
-def test_restrict_to_symbols_joins_long_lists(spark, monkeypatch):
-    ticks = _ticks(spark)
-    symbols = spark.createDataFrame([("AAA",), ("BBB",)], "symbol string")
-    inline = market.restrict_to_symbols(ticks, symbols).count()
-    monkeypatch.setattr(market, "MAX_INLINE_SYMBOLS", 1)
-    assert market.restrict_to_symbols(ticks, symbols).count() == inline == 8
-
-
 def test_period_start():
     as_of = dt.datetime(2025, 1, 1, tzinfo=UTC)
     assert market.period_start(as_of, "3mo") == dt.datetime(2024, 10, 1, tzinfo=UTC)
