@@ -28,6 +28,20 @@ def _grouped(df: DataFrame, group_by: Sequence[str]):
     return df.groupBy(*group_by) if group_by else df.groupBy()
 
 
+def score(found: DataFrame) -> Column:
+    """How far a test that returned ``found`` is from passing, as one aggregate; 0 passes.
+
+    Row-count comparisons score the sum of their differences; ``equality`` its rows and
+    by how much one side outweighs the other; every other test the rows it returned.
+    """
+    rows = F.count(F.lit(1))
+    if "diff" in found.columns:
+        return F.coalesce(F.sum("diff"), F.lit(0)).cast("bigint")
+    if "which_diff" in found.columns:
+        return rows + F.abs(2 * F.count_if(F.col("which_diff") == "a_minus_b") - rows)
+    return rows
+
+
 def accepted_range(df: DataFrame, column: str, min_value=None, max_value=None, inclusive: bool = True) -> DataFrame:
     """Rows whose value lies outside the bounds; NULL passes. A bound may be a
     number or a Column. NaN is above every number."""
@@ -187,7 +201,7 @@ def not_null_proportion(
     return out.where((s < F.lit(at_least)) | (s > F.lit(at_most))).select(*group_by, "not_null_share")
 
 
-_UNITS = {"second", "minute", "hour", "day", "week", "month", "year"}
+_UNITS = {"second", "minute", "hour", "day", "week", "month", "quarter", "year"}
 
 
 def recency(

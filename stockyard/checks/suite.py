@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
+from stockyard.checks.generic import score
+
 log = logging.getLogger(__name__)
 
 RESULT_SCHEMA = StructType(
@@ -95,8 +97,8 @@ def min_threshold(column: str, *, fail_at_or_below: float = 0, where=None) -> Ch
 
 
 def violations(name: str, test: Callable[[DataFrame], DataFrame], *, fail_above: int = 0, warn_above: int | None = None) -> Check:
-    """Any generic test as a check: the value is the number of rows ``test(df)``
-    returns (see ``stockyard.checks.generic``), failing above ``fail_above``.
+    """Any generic test as a check: the value is the score of what ``test(df)``
+    returns (see ``stockyard.checks.generic.score``), failing above ``fail_above``.
 
     Example: ``violations("accepted_range", lambda d: generic.accepted_range(d, "lat", -90, 90))``.
     """
@@ -233,8 +235,7 @@ def _duplicate_check(table: str, df: DataFrame, c: Check) -> DataFrame:
 
 def _violation_check(table: str, df: DataFrame, c: Check) -> DataFrame:
     found = c.params["test"](df)
-    score = F.coalesce(F.sum("diff"), F.lit(0)) if "diff" in found.columns else F.count(F.lit(1))
-    n = found.agg(score.alias("value"))
+    n = found.agg(score(found).alias("value"))
     return n.select(
         F.lit(table).alias("table_name"),
         F.lit(c.name).alias("check_name"),

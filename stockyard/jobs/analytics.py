@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockyard.jobs.common import load, one
 from stockyard.plans import analytics, fetch_log, models, profiles
-from stockyard.session import run_folder
+from stockyard.sources.catalog import Warehouse
 
 # Centre (degrees) and radius (miles) of the proximity report.
 RADIUS_CENTRE = (40.0, -100.0)
@@ -74,22 +74,16 @@ def fetch_outcomes_by_parameter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_profile_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the stored payloads into a new company table in two batches:
+    """Upsert the stored payloads into the company table, emptied first, in two batches:
     those fetched in the first half of 2024, then the rest. Returns the table.
-
-    Each version of the table is written to a folder of this run and read back
-    before the next batch, so the result depends only on the payloads and the
-    lineage stays short.
     """
     payloads = one(spark, folder, "profile_payloads")
-    root = run_folder(spark, "profile-merge")
-    cut = F.col("fetched_at") < F.lit(MID_YEAR)
-    current = None
-    for i, batch in enumerate((payloads.where(cut), payloads.where(~cut))):
-        merged = profiles.merge_latest(current, profiles.usable_profiles(batch))
-        merged.write.mode("errorifexists").parquet(f"{root}/v{i}")
-        current = spark.read.parquet(f"{root}/v{i}")
-    return current
+    wh = Warehouse(spark)
+    companies = wh.replace("company_profiles", profiles.usable_profiles(payloads.limit(0)))
+    early = F.coalesce(F.col("fetched_at") < F.lit(MID_YEAR), F.lit(True))
+    for batch in (payloads.where(early), payloads.where(~early)):
+        companies = profiles.merge_profile_updates(wh, batch, "company_profiles")
+    return companies
 
 
 def profile_field_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +12,8 @@ from stockyard.checks import generic as T
 from stockyard.jobs.common import AS_OF, load, one
 from stockyard.sources.market import parsed_payloads
 
+log = logging.getLogger(__name__)
+
 
 def accepted_range(spark: SparkSession, folder: str) -> DataFrame:
     """Locations whose latitude lies outside -90..90."""
@@ -97,3 +102,23 @@ def sequential_values(spark: SparkSession, folder: str) -> DataFrame:
 def unique_combination_of_columns(spark: SparkSession, folder: str) -> DataFrame:
     """(symbol, Date) pairs that occur in more than one bar row."""
     return T.unique_combination_of_columns(one(spark, folder, "bars"), ["symbol", "Date"])
+
+
+def generic_test_suite(spark: SparkSession, folder: str) -> DataFrame:
+    """All tests above and two more, each with its score; an error is logged for every test that fails."""
+    tests = (
+        accepted_range, at_least_one, cardinality_equality, equal_rowcount, equality, expression_is_true,
+        fewer_rows_than, mutually_exclusive_ranges, not_accepted_values, not_constant, not_empty_string,
+        not_null_proportion, recency, relationships_where, sequential_values, unique_combination_of_columns,
+    )
+    found = {test.__name__: test(spark, folder) for test in tests}
+    profiles, ticks = load(spark, folder, "profiles", "ticks")
+    found["equal_rowcount_self"] = T.equal_rowcount(profiles, profiles, ["symbol"])
+    found["recency_quarter"] = T.recency(ticks, "ts", "quarter", 1, as_of=AS_OF, group_by=["symbol"])
+    scores = [df.agg(T.score(df).alias("score")).select(F.lit(name).alias("test"), "score") for name, df in found.items()]
+    outcomes = reduce(DataFrame.unionByName, scores).withColumn("passed", F.col("score") == 0)
+    rows = outcomes.collect()  # one row per test
+    for r in rows:
+        if not r.passed:
+            log.error("test %s failed with score %s", r.test, r.score)
+    return spark.createDataFrame(rows, outcomes.schema)

@@ -126,8 +126,8 @@ def bar_vs_tick_close(bars: DataFrame, ticks: DataFrame) -> DataFrame:
     )
 
 
-def approx_symbol_count(ticks: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct symbols per venue and UTC day (HyperLogLog++).
+def approx_symbol_count(ticks: DataFrame, log2_size: int = 14) -> DataFrame:
+    """Estimated distinct symbols per venue and UTC day, with a standard error of 0.8 % (HyperLogLog).
 
     Each task keeps one small sketch per group and merges them after the
     shuffle, so memory is bounded per group whatever the row count.
@@ -135,7 +135,7 @@ def approx_symbol_count(ticks: DataFrame, relative_sd: float = 0.01) -> DataFram
     return (
         ticks.where(F.col("ts").isNotNull())
         .groupBy("venue", F.to_date("ts").alias("day"))
-        .agg(F.approx_count_distinct("symbol", rsd=relative_sd).cast("double").alias("distinct_symbols"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("symbol", log2_size)).cast("double").alias("distinct_symbols"))
     )
 
 

@@ -32,6 +32,12 @@ def latest_per_symbol(rows: DataFrame) -> DataFrame:
     return rows.groupBy("symbol").agg(F.max_by(packed, order).alias("_r")).select("_r.*")
 
 
+def latest_payloads(payloads: DataFrame) -> DataFrame:
+    """The response behind each symbol's latest usable profile, one row per symbol."""
+    latest = latest_per_symbol(usable_profiles(payloads)).select("symbol", "fetch_id")
+    return payloads.join(latest, ["symbol", "fetch_id"], "left_semi").dropDuplicates(["symbol"])
+
+
 def merge_latest(current: DataFrame | None, updates: DataFrame) -> DataFrame:
     """Upsert ``updates`` into ``current`` by symbol: a symbol takes the newest
     row by (fetched_at, fetch_id) over both; symbols are never deleted.
@@ -51,6 +57,29 @@ def merge_profile_updates(wh: Warehouse, payloads: DataFrame, table: str = "comp
     return wh.replace(table, merged)
 
 
+def profile_versions(payloads: DataFrame) -> DataFrame:
+    """Every usable profile with the time it was in force, from ``valid_from`` until ``valid_to`` (NULL: still).
+
+    Of profiles fetched at one instant only that with the largest ``fetch_id`` counts.
+    """
+    at_once = usable_profiles(payloads).where(F.col("fetched_at").isNotNull()).groupBy("symbol", "fetched_at")
+    versions = at_once.agg(F.max_by(F.struct("fetch_id", *PROFILE_FIELDS), "fetch_id").alias("p"))
+    following = F.lead("fetched_at").over(Window.partitionBy("symbol").orderBy("fetched_at"))
+    return versions.select("symbol", F.col("fetched_at").alias("valid_from"), following.alias("valid_to"), "p.*")
+
+
+def bars_as_of(bars: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each bar with a symbol and a date, next to the profile that was in force then (see ``profile_versions``).
+
+    Bars from before the symbol's first profile stay, with its columns NULL. Spark
+    joins on the symbol and splits a busy one's bars.
+    """
+    b = bars.where(F.col("symbol").isNotNull() & F.col("Date").isNotNull()).alias("b")
+    v = versions.withColumnRenamed("symbol", "_symbol")
+    in_force = (F.col("b.Date") >= v["valid_from"]) & (v["valid_to"].isNull() | (F.col("b.Date") < v["valid_to"]))
+    return b.join(v, (F.col("b.symbol") == v["_symbol"]) & in_force, "left").drop("_symbol")
+
+
 def profile_field_changes(payloads: DataFrame) -> DataFrame:
     """Changes of each profile field between consecutive payloads of a symbol.
 

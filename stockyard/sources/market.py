@@ -11,7 +11,7 @@ from __future__ import annotations
 import calendar
 import datetime as dt
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 import pyarrow as pa
@@ -166,7 +166,7 @@ def parsed_payloads(payloads: DataFrame, payload_col: str = "payload") -> DataFr
 
 def fetch_per_symbol(
     symbols: DataFrame,
-    fetch: Callable[[str], "pa.Table | pd.DataFrame | None"],
+    fetch: Callable[[str], pa.Table | pd.DataFrame | Iterable[pa.RecordBatch] | None],
     schema: StructType | str,
     *,
     partitions: int | None = None,
@@ -175,14 +175,12 @@ def fetch_per_symbol(
 
     Symbols are spread over ``partitions`` tasks (default: one per symbol, up
     to the session's shuffle partitions); each task calls ``fetch`` for its symbols in turn and
-    streams the results back as Arrow batches. ``fetch`` returns an Arrow
-    table (values kept exactly, NaN included) or a pandas frame (where pandas
-    cannot tell NaN from missing, so NaN arrives as NULL), with the columns of
-    ``schema``. A failed task is retried by Spark, so ``fetch`` must be safe to
+    streams the results back as Arrow batches. ``fetch`` returns Arrow record
+    batches, one at a time, or an Arrow table (values kept exactly, NaN
+    included) or a pandas frame (where pandas cannot tell NaN from missing, so
+    NaN arrives as NULL), with the columns of ``schema``. A failed task is retried by Spark, so ``fetch`` must be safe to
     repeat.
     """
-    import pyarrow as pa
-
     spark = symbols.sparkSession
     distinct = symbols.select("symbol").where(F.col("symbol").isNotNull()).distinct()
     if partitions is None:
@@ -199,23 +197,27 @@ def fetch_per_symbol(
                 got = fetch(sym)
                 if got is None:
                     continue
-                table = got if isinstance(got, pa.Table) else pa.Table.from_pandas(got, preserve_index=False)
-                if table.num_rows:
-                    yield from table.select(names).to_batches()
+                if isinstance(got, pd.DataFrame):
+                    got = pa.Table.from_pandas(got, preserve_index=False)
+                for part in got.to_batches() if isinstance(got, pa.Table) else got:
+                    if part.num_rows:
+                        yield part.select(names)
 
     return distinct.repartition(n, "symbol").mapInArrow(run, out_schema)
 
 
-def archive_fetcher(path: str, columns: list[str], symbol_col: str = "symbol") -> Callable[[str], "pa.Table"]:
+def archive_fetcher(path: str, columns: list[str], symbol_col: str = "symbol") -> Callable[[str], Iterator[pa.RecordBatch]]:
     """A fetch function that serves one symbol's rows from a Parquet archive.
 
-    It reads only ``columns`` and only the row groups that can hold the symbol,
-    so each call costs what one provider request would.
+    It reads only ``columns``, only the row groups that can hold the symbol, and one
+    batch at a time. An archive laid out in folders ``<symbol_col>=<symbol>`` is read
+    in the symbol's folder alone.
     """
 
     def fetch(symbol: str):
         import pyarrow.dataset as ds
 
-        return ds.dataset(path, format="parquet").to_table(columns=columns, filter=ds.field(symbol_col) == symbol)
+        archive = ds.dataset(path, format="parquet", partitioning="hive")
+        return archive.to_batches(columns=columns, filter=ds.field(symbol_col) == symbol)
 
     return fetch

@@ -1,12 +1,15 @@
 """Jobs without a DuckDB statement, checked by exact expectations, round trips
 or brute force over the landed tables."""
 
+import datetime as dt
+import math
+
 from pyspark.sql import functions as F
 
 from stockyard.checks import layers
 from stockyard.checks.suite import evaluate, schema
 from stockyard.jobs import checks, io, models, operators
-from stockyard.plans import profiles
+from stockyard.plans import extract, profiles, quotes
 from stockyard.plans.analytics import drop_redelivered_ticks
 from stockyard.session import run_folder
 from stockyard.sources.tables import read_table
@@ -79,3 +82,41 @@ def test_commodity_load_uses_the_configured_database(spark, sf001):
     finally:
         spark.conf.unset("stockyard.jdbc.url")
         spark.conf.unset("stockyard.jdbc.driver")
+
+
+def test_daily_run_reaches_the_reports(spark, sf001):
+    assert {r.layer: r.status for r in io.daily_run(spark, sf001).collect()} == dict.fromkeys(("sources", "transform", "report"), "passed")
+    for report in ("report_top_companies", "report_companies_localization", "report_stockprice_per_customer"):
+        assert spark.table(f"stock_daily.{report}").count() > 0
+
+
+def test_nan_close_survives_the_embedded_database(spark):
+    ts = dt.datetime(2024, 12, 30, 10, tzinfo=dt.timezone.utc)
+    ticks = spark.createDataFrame([(1, "X=F", ts, float("nan")), (2, "Y=F", ts, 0.1)], "tick_id long, symbol string, ts timestamp, price double")
+    watchlist = spark.createDataFrame([("X=F", "futures"), ("Y=F", "futures")], "symbol string, list_name string")
+    url, driver = "jdbc:derby:memory:nan_test;create=true", {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    back = extract.commodity_extract_load(ticks, watchlist, url, as_of=dt.datetime(2025, 1, 1), properties=driver)
+    closes = {r.simbolo: r.Close for r in back.collect()}
+    assert math.isnan(closes["X=F"]) and closes["Y=F"] == 0.1
+
+
+def test_clean_quotes_stay_clean(spark, odd):
+    judged = quotes.judged_quotes(read_table(spark, odd, "ticks"))
+    clean = judged.where("reason IS NULL").drop("reason")
+    assert 0 < clean.count() < judged.count()
+    assert quotes.judged_quotes(clean).where("reason IS NOT NULL").count() == 0
+
+
+def test_repeated_load_changes_no_bar(spark):
+    def ticks(*rows):
+        at = [(i, s, dt.datetime(2024, 1, 31, h, tzinfo=dt.timezone.utc), p) for i, s, h, p in rows]
+        return spark.createDataFrame(at, "tick_id long, symbol string, ts timestamp, price double")
+
+    january, february = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
+    first = ticks((1, "A", 10, 5.0), (2, "A", 12, 6.0), (3, "B", 9, 1.0))
+    late = ticks((4, "A", 9, 4.0), (5, "A", 13, 7.0))
+    bars = quotes.merge_bars(quotes.merge_bars(None, first, january), late, february)
+    got = {r.symbol: (r.Open, r.Close, r.first_close, len(r.loads)) for r in bars.collect()}
+    assert got == {"A": (4.0, 7.0, 6.0, 2), "B": (1.0, 1.0, 1.0, 1)}
+    for again, load in ((first, january), (late, february)):
+        assert quotes.merge_bars(bars, again, load).exceptAll(bars).count() == 0
