@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +37,7 @@ def pivot(
     column: str,
     values: Sequence,
     *,
-    agg: str = "sum",
+    agg: str | Callable[[Column], Column] = "sum",
     cmp: str = "=",
     prefix: str = "",
     suffix: str = "",
@@ -49,18 +49,19 @@ def pivot(
 
     Column ``prefix + value + suffix`` holds ``agg(CASE WHEN column <cmp> value
     THEN then_value ELSE else_value END)``. A group without matching rows gets the aggregate
-    of ``else_value`` (0 for a sum), never NULL. One grouping, one shuffle.
+    of ``else_value`` (0 for a sum), never NULL. ``agg`` is a name or any aggregate
+    function of a column, such as ``F.stddev``. One grouping, one shuffle.
     """
     if cmp not in _COMPARE:
         raise ValueError(f"unsupported comparison {cmp!r}")
-    if agg not in _AGGREGATES:
+    if not callable(agg) and agg not in _AGGREGATES:
         raise ValueError(f"unsupported aggregate {agg!r}")
     if distinct and agg in ("sum", "count"):
         fn = F.sum_distinct if agg == "sum" else F.count_distinct
     elif distinct and agg not in ("min", "max"):
         raise ValueError(f"distinct is not supported with agg={agg!r}")
     else:
-        fn = _AGGREGATES[agg]
+        fn = agg if callable(agg) else _AGGREGATES[agg]
     c = F.col(column)
     cols = []
     for v in values:

@@ -32,6 +32,12 @@ def test_pivot_options(spark):
         reshape.pivot(df, ["k"], "v", [1], cmp="~")
 
 
+def test_pivot_takes_any_aggregate_function(spark):
+    df = spark.createDataFrame([("A", "XNAS", 1.0), ("A", "XNAS", 5.0), ("A", "XNAS", 9.0), ("A", "XLON", 7.0)], "symbol string, venue string, price double")
+    out = reshape.pivot(df, ["symbol"], "venue", ["XNAS", "XLON"], agg=F.median, then_value=F.col("price"), else_value=None)
+    assert [tuple(r) for r in out.collect()] == [("A", 5.0, 7.0)]
+
+
 def test_unpivot_keeps_nulls_and_casts(spark):
     df = spark.createDataFrame(
         [(1, dt.date(2024, 1, 1), "a", None, True), (2, None, "", "x", False), (3, dt.date(2024, 1, 3), None, "y", None)],
