@@ -144,7 +144,8 @@ def train(labelled: DataFrame, *, max_labelled: int = MAX_LABELLED, seed: int =
         featuresCol="features", labelCol="label", numTrees=24, maxDepth=6, seed=seed, maxMemoryInMB=64
     )
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(picked)
-    return forest.fit(rows.select("features", F.col("label").cast("double").alias("label")))
+    model = forest.fit(rows.select("features", F.col("label").cast("double").alias("label")))
+    return model.copy()  # without the training summary, which holds the session and cannot always be sent to tasks
 
 
 def classify(findings: DataFrame, model: RandomForestClassificationModel | None) -> DataFrame:

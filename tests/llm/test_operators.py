@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from stockyard.llm import (
@@ -256,6 +257,10 @@ def secret_docs(spark):
 
 def test_secrets_are_told_from_numbers_and_names(spark):
     docs = secret_docs(spark)
+    # A session that has observed a metric can no longer be sent to tasks; scoring must not need it.
+    seen = Observation()
+    docs.observe(seen, F.count("*").alias("n")).count()
+    assert seen.get["n"] == docs.count()
     found = secret_scan.find_candidates(docs)
     labelled = found.withColumn("label", (F.length("value") == 40).cast("int"))
     model = secret_scan.train(labelled.where("doc_id % 2 = 0"))
