@@ -118,12 +118,13 @@ def certain_labels() -> Column:
 
     Keys with a provider's prefix and random-looking values assigned to a
     credential's name are secrets. Numbers, values made of dictionary words and
-    values marked as placeholders are not.
+    values that hold a placeholder's word are not. Such a word in the text around a
+    value proves nothing; what it is worth is left to the forest.
     """
     prefixed = F.col("value").rlike("^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_[0-9A-Za-z]{36}|^xox[abprs]-|^sk_live_")
     random = (F.col("entropy") > 3) & (F.col("digits") > 0.1) & (F.col("dictionary") < 0.2)
     named = (F.col("credential_before") + F.col("assigned") + F.col("quoted")) == 3
-    harmless = (F.col("digits") > 0.9) | (F.col("dictionary") > 0.5) | (F.col("placeholder_near") > 0)
+    harmless = (F.col("digits") > 0.9) | (F.col("dictionary") > 0.5) | F.col("value").rlike(PLACEHOLDER_WORDS.pattern)
     plain = (F.col("credential_before") == 0) & (F.col("assigned") == 0)
     return F.when(harmless, 0).when(prefixed | (named & random), 1).when(plain & (F.col("entropy") < 3), 0)
 

@@ -276,3 +276,12 @@ def test_scan_without_labels_reports_every_finding(spark):
     one = spark.createDataFrame([(1, "x 1234567890abcdef1234 y", None)], "doc_id long, text string, source string")
     assert [r.is_secret for r in secret_scan.scan_secrets(one).collect()] == [True]
     assert secret_scan.scan_secrets(one.limit(0)).count() == 0
+
+
+def test_words_around_a_secret_do_not_label_it_harmless(spark):
+    # Keys made up for the test.
+    key = "9c2b7f1e04d85a63b1f7e2c09d4a6b8835e1f0c7"
+    rows = [(1, f'the latest example of it: api_key = "{key}" and more'), (2, 'api_key = "your_example_key_0123"')]
+    docs = spark.createDataFrame([(*r, None) for r in rows], "doc_id long, text string, source string")
+    labels = secret_scan.find_candidates(docs).select("doc_id", secret_scan.certain_labels().alias("label")).collect()
+    assert sorted(map(tuple, labels)) == [(1, 1), (2, 0)]
