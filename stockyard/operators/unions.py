@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 # Default name of the leading column that tells which input a row came from.
-SOURCE_COLUMN = "_dbt_source_relation"
+SOURCE_COLUMN = "source_relation"
 
 
 def union_relations(

@@ -40,15 +40,22 @@ def test_pivot_takes_any_aggregate_function(spark):
 
 def test_unpivot_keeps_nulls_and_casts(spark):
     df = spark.createDataFrame(
-        [(1, dt.date(2024, 1, 1), "a", None, True), (2, None, "", "x", False), (3, dt.date(2024, 1, 3), None, "y", None)],
-        "customer_id int, created_at date, status string, segment string, is_updated boolean",
+        [("ORVL", "XNAS", 12.5, None), ("KEST.L", None, None, 0), (None, "", 3.0, 400)],
+        "symbol string, venue string, price double, volume bigint",
     )
-    out = reshape.unpivot(df, exclude=["customer_id", "created_at"], field_name="prop", value_name="val")
-    rows = sorted((r.customer_id, r.prop, r.val) for r in out.collect())
-    assert len(rows) == 9
-    assert (1, "is_updated", "true") in rows and (2, "is_updated", "false") in rows
-    assert (1, "segment", None) in rows and (2, "status", "") in rows and (3, "is_updated", None) in rows
-    assert out.columns == ["customer_id", "created_at", "prop", "val"]
+    out = reshape.unpivot(df, exclude=["symbol"], field_name="field", value_name="reading")
+    assert out.columns == ["symbol", "field", "reading"]
+    assert {(r.symbol, r.field): r.reading for r in out.collect()} == {
+        ("ORVL", "venue"): "XNAS",
+        ("ORVL", "price"): "12.5",
+        ("ORVL", "volume"): None,
+        ("KEST.L", "venue"): None,
+        ("KEST.L", "price"): None,
+        ("KEST.L", "volume"): "0",
+        (None, "venue"): "",
+        (None, "price"): "3.0",
+        (None, "volume"): "400",
+    }
 
 
 def test_pivot_then_unpivot_round_trip(spark):
@@ -62,10 +69,9 @@ def test_pivot_then_unpivot_round_trip(spark):
 
 
 def test_select_except_ignores_case(spark):
-    df = spark.createDataFrame([("a", "b", "c")], "field_1 string, FIELD_2 string, field_3 string")
-    out = reshape.select_except(df, ["field_2", "FIELD_3"], prefix="p_", suffix="_s")
-    assert out.columns == ["p_field_1_s"]
-    assert reshape.select_except(df, ["FIELD_1", "field_2", "field_3"]).columns == []
+    df = spark.createDataFrame([("ORVL", 1.0, 2.0)], "symbol string, OPEN double, Close double")
+    assert reshape.select_except(df, ["open", "CLOSE"], prefix="raw_", suffix="_v1").columns == ["raw_symbol_v1"]
+    assert reshape.select_except(df, ["SYMBOL", "open", "close"]).columns == []
 
 
 def test_blank_to_null_table(spark):
@@ -74,15 +80,13 @@ def test_blank_to_null_table(spark):
 
 
 def test_column_values_where_and_order(spark):
-    df = spark.createDataFrame(
-        [("a", 1), ("a", 1), ("b", 1), (None, 1), (None, 1), ("c", 0), ("c", 0), ("c", 0)], "field string, keep int"
-    )
-    out = reshape.column_values(df, "field", where="keep = 1")
-    assert [tuple(r) for r in out.collect()] == [("a", 2), (None, 2), ("b", 1)]
-    assert [r[0] for r in reshape.column_values(df, "field", max_records=1).collect()] == ["c"]
-    by_keep = reshape.column_values(df, "field", order_by="min(keep) asc")
-    assert [r[0] for r in by_keep.collect()][0] == "c"
-    assert [r[0] for r in reshape.column_values(df, "field", order_by="count(*)").collect()][0] in ("b",)
+    quotes = [("XNAS", 10)] * 2 + [("XLON", 10)] + [(None, 10)] * 2 + [("XPAR", 0)] * 3
+    df = spark.createDataFrame(quotes, "venue string, volume int")
+    traded = reshape.column_values(df, "venue", where="volume > 0").collect()
+    assert sorted(map(tuple, traded[:2]), key=str) == [("XNAS", 2), (None, 2)] and tuple(traded[2]) == ("XLON", 1)
+    assert [r[0] for r in reshape.column_values(df, "venue", max_records=1).collect()] == ["XPAR"]
+    assert reshape.column_values(df, "venue", order_by="min(volume) asc").first()[0] == "XPAR"
+    assert reshape.column_values(df, "venue", order_by="count(*)").first()[0] == "XLON"
 
 
 def test_generate_series(spark):
@@ -111,57 +115,55 @@ def test_date_spine(spark):
 
 
 def test_deduplicate_keeps_null_keys_and_is_idempotent(spark):
+    nan = float("nan")
     df = spark.createDataFrame(
-        [(1, "a", 1.0), (1, "a", 3.0), (1, "b", 2.0), (None, "x", 1.0), (None, "x", 2.0), (2, None, 5.0), (3, "n", float("nan")), (3, "n", float("nan"))],
-        "user_id int, event string, version double",
+        [("ORVL", "XNAS", 10.0), ("ORVL", "XNAS", 12.0), ("ORVL", None, 9.0), (None, "XLON", 4.0), (None, "XLON", 6.0)]
+        + [("CL=F", "XNYM", nan)] * 2,
+        "symbol string, venue string, price double",
     )
-    once = deduplicate(df, ["user_id", "event"], [F.desc("version")])
-    got = sorted((r.user_id or 0, r.event or "", r.version) for r in once.collect())
-    assert len(got) == 5
-    assert (1, "a", 3.0) in got and (0, "x", 2.0) in got and (2, "", 5.0) in got
-    twice = deduplicate(once, ["user_id", "event"], [F.desc("version")])
-    assert twice.count() == once.count()
+    highest = deduplicate(df, ["symbol", "venue"], [F.desc("price")])
+    expected = [("ORVL", "XNAS", 12.0), ("ORVL", None, 9.0), (None, "XLON", 6.0), ("CL=F", "XNYM", nan)]
+    assert sorted(map(str, map(tuple, highest.collect()))) == sorted(map(str, expected))
+    assert deduplicate(highest, ["symbol", "venue"], [F.desc("price")]).count() == len(expected)
 
 
 def test_union_relations_first_type_wins(spark):
-    a = spark.createDataFrame([(1, "one", "pi"), (2, None, "2")], "id int, name string, favorite_number string")
-    b = spark.createDataFrame([(3, "red", 7)], "ID int, favorite_color string, favorite_number int")
-    out = unions.union_relations([("t1", a), ("t2", b)])
-    assert out.columns == ["_dbt_source_relation", "id", "name", "favorite_number", "favorite_color"]
-    assert dict(out.dtypes)["favorite_number"] == "string"
-    rows = sorted(tuple(r) for r in out.collect())
-    assert rows == [("t1", 1, "one", "pi", None), ("t1", 2, None, "2", None), ("t2", 3, None, "7", "red")]
+    profiles = spark.createDataFrame([("ORVL", "94043", "US"), ("KEST.L", None, "GB")], "symbol string, zip string, country string")
+    offices = spark.createDataFrame([("MIRA", 51.5, 75001)], "SYMBOL string, lat double, zip int")
+    out = unions.union_relations([("profiles", profiles), ("offices", offices)])
+    assert out.columns == ["source_relation", "symbol", "zip", "country", "lat"]
+    assert dict(out.dtypes)["zip"] == "string"
+    assert {r.symbol: tuple(r) for r in out.collect()} == {
+        "ORVL": ("profiles", "ORVL", "94043", "US", None),
+        "KEST.L": ("profiles", "KEST.L", None, "GB", None),
+        "MIRA": ("offices", "MIRA", "75001", None, 51.5),
+    }
 
 
 def test_union_relations_filters_and_errors(spark):
-    a = spark.createDataFrame([(1, "x")], "id int, Name string")
-    b = spark.createDataFrame([(2, "y")], "id int, other string")
-    assert unions.union_relations([("a", a), ("b", b)], include=["NAME"], source_column_name=None).columns == ["Name"]
-    assert unions.union_relations([("a", a), ("b", b)], exclude=["id"], where="id > 1").count() == 1
-    over = unions.union_relations([("a", a), ("b", b)], column_override={"ID": "bigint"})
-    assert dict(over.dtypes)["id"] == "bigint"
+    bars = spark.createDataFrame([(1, "ORVL")], "day int, Symbol string")
+    ticks = spark.createDataFrame([(2, "XNAS")], "day int, venue string")
+    both = [("bars", bars), ("ticks", ticks)]
+    assert unions.union_relations(both, include=["SYMBOL"], source_column_name=None).columns == ["Symbol"]
+    assert unions.union_relations(both, exclude=["day"], where="day > 1").count() == 1
+    assert dict(unions.union_relations(both, column_override={"DAY": "bigint"}).dtypes)["day"] == "bigint"
     with pytest.raises(ValueError):
-        unions.union_relations([("a", a)], include=["id"], exclude=["id"])
+        unions.union_relations(both, include=["day"], exclude=["day"])
     with pytest.raises(ValueError):
-        unions.union_relations([("a", a)], include=["nothing"])
+        unions.union_relations(both, include=["nothing"])
 
 
 def test_union_by_pattern(spark):
+    def bars(*closes):
+        return spark.createDataFrame([("ORVL", c) for c in closes], "symbol string, close double")
+
     wh = Warehouse(spark, "shard_test")
-    ev = "user_id int, event string"
-    wh.replace_all(
-        {
-            "events_2024_01": spark.createDataFrame([(1, "a"), (2, "b")], ev),
-            "EVENTS_2024_02": spark.createDataFrame([(3, "c")], ev),
-            "events_backup": spark.createDataFrame([(9, "z")], ev),
-            "other": spark.createDataFrame([(8, "y")], ev),
-        }
-    )
-    found = unions.relations_by_pattern(spark, "shard_test", "EVENTS_%", exclude="events_backup")
-    assert [t for _, t in found] == ["events_2024_01", "events_2024_02"]
-    out = unions.union_by_pattern(spark, "shard_test", "events_2024__%", source_column_name="src")
-    assert sorted(tuple(r) for r in out.collect()) == [("events_2024_01", 1, "a"), ("events_2024_01", 2, "b"), ("events_2024_02", 3, "c")]
-    assert [t for _, t in unions.relations_by_prefix(spark, "shard_test", "oth")] == ["other"]
+    wh.replace_all({"bars_q1": bars(1.0, 2.0), "BARS_Q2": bars(3.0), "bars_copy": bars(1.0, 2.0, 3.0), "quotes_q1": bars(9.0)})
+    found = unions.relations_by_pattern(spark, "shard_test", "BARS_%", exclude="bars_copy")
+    assert [table for _, table in found] == ["bars_q1", "bars_q2"]
+    out = unions.union_by_pattern(spark, "shard_test", "bars_q_", source_column_name="quarter")
+    assert sorted(tuple(r) for r in out.collect()) == [("bars_q1", "ORVL", 1.0), ("bars_q1", "ORVL", 2.0), ("bars_q2", "ORVL", 3.0)]
+    assert [table for _, table in unions.relations_by_prefix(spark, "shard_test", "quo")] == ["quotes_q1"]
     with pytest.raises(ValueError):
         unions.union_by_pattern(spark, "shard_test", "nothing%")
 
