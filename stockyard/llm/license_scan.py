@@ -19,7 +19,33 @@ from stockyard.llm.license_texts import KNOWN
 from stockyard.llm.simhash import ROW_KEYS, row_keys
 
 LINE_BREAKS = r"\r\n|[\n\r]"
-COPYRIGHT_LINE = r"^[^\p{L}\p{N}]*(copyright\b|\(c\)|©|all rights reserved).*"
+# Words that follow "copyright" in the prose of a licence; any other word is taken for the holder's name.
+PROSE = (
+    "and as by disclaimer for holder holders in interest interests is law laws license licenses notice notices "
+    "of on or owner owners permission permissions protection right rights statement statements status that the to treaty"
+).split()
+# What comes after a copyright statement, so that its end is known without line breaks.
+AFTER_STATEMENT = [
+    "permission is hereby granted",
+    "permission to use",
+    "permission is granted",
+    "redistribution and use",
+    "this software is provided",
+    "licensed under the",
+    "everyone is permitted",
+    "this program is free software",
+    "this program comes with",
+    "this library is free software",
+    "gnomovision comes with",
+]
+GAP = r"[ \n]"
+YEAR = r"(?:\d{4}|yyyy|year)\b"
+STATEMENT = rf"(?:copyright{GAP}(?!(?:{'|'.join(PROSE)})\b)\w|c{GAP}{YEAR})"
+NEXT = "|".join(AFTER_STATEMENT).replace(" ", GAP)
+LONGEST_STATEMENT = 300
+# Statements in canonical lines: those before a known continuation, then those that fill the rest of a line.
+STATEMENT_BEFORE_TEXT = rf"(?s)(?<![^ \n]){STATEMENT}.{{0,{LONGEST_STATEMENT}}}?{GAP}(?={NEXT}|{STATEMENT})"
+STATEMENT_LINE = rf"(?m)^(?:{STATEMENT}|all rights reserved).{{0,{LONGEST_STATEMENT}}}(?:\n|\z)"
 # Spellings that mean the same, as (variant, canonical).
 SPELLINGS = [
     ("licence", "license"),
@@ -37,12 +63,14 @@ SPELLINGS = [
 ]
 
 
+def spell(words: Column, spellings: list[tuple[str, str]] = SPELLINGS) -> Column:
+    return reduce(lambda t, s: F.replace(t, F.lit(f" {s[0]} "), F.lit(f" {s[1]} ")), spellings, words)
+
+
 def canonical_line(line: Column) -> Column:
-    """Lower-case words set apart by single spaces, in canonical spelling; '' for a copyright line."""
-    lower = F.lower(line)
-    words = F.regexp_replace(F.concat(F.lit(" "), lower, F.lit(" ")), r"[^\p{L}\p{N}]+", " ")
-    spelled = reduce(lambda t, s: F.replace(t, F.lit(f" {s[0]} "), F.lit(f" {s[1]} ")), SPELLINGS, words)
-    return F.when(lower.rlike(COPYRIGHT_LINE), "").otherwise(F.trim(spelled))
+    """Lower-case words set apart by single spaces, in canonical spelling."""
+    marked = F.replace(F.concat(F.lit(" "), F.lower(line), F.lit(" ")), F.lit("©"), F.lit(" c "))
+    return F.trim(spell(F.regexp_replace(marked, r"[^\p{L}\p{N}]+", " ")))
 
 
 def canonical_lines(text: Column) -> Column:
@@ -51,6 +79,13 @@ def canonical_lines(text: Column) -> Column:
     return F.filter(lines, lambda line: line != "")
 
 
+def canonical_text(lines: Column) -> Column:
+    """Canonical lines as one, without copyright statements; where the lines were broken makes no difference."""
+    text = F.regexp_replace(F.array_join(lines, "\n"), STATEMENT_BEFORE_TEXT, "")
+    words = F.translate(F.regexp_replace(text, STATEMENT_LINE, ""), "\n", " ")
+    return F.trim(spell(F.concat(F.lit(" "), words, F.lit(" ")), [s for s in SPELLINGS if " " in s[0]]))
+
+
 def digest(canonical: Column) -> Column:
     return F.sha2(canonical, 256)
 
@@ -58,7 +93,7 @@ def digest(canonical: Column) -> Column:
 def known_digests(spark: SparkSession, known: Iterable[tuple[str, str]] = KNOWN) -> DataFrame:
     """``digest`` and ``license`` of known (licence, text) pairs, one row per digest."""
     texts = spark.createDataFrame(list(known), "license string, text string")
-    whole = digest(F.array_join(canonical_lines(F.col("text")), " "))
+    whole = digest(canonical_text(canonical_lines(F.col("text"))))
     return texts.groupBy(whole.alias("digest")).agg(F.min("license").alias("license"))
 
 
@@ -72,7 +107,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """
     known = known if known is not None else known_digests(docs.sparkSession)
     lines = F.col("lines")
-    whole = F.struct(F.lit(True).alias("whole"), digest(F.array_join(lines, " ")).alias("digest"))
+    whole = F.struct(F.lit(True).alias("whole"), digest(canonical_text(lines)).alias("digest"))
     each = F.transform(F.array_distinct(lines), lambda x: F.struct(F.lit(False).alias("whole"), digest(x).alias("digest")))
     looked_up = (
         docs.select("doc_id", *row_keys(F.col("doc_id"), F.col("text")), canonical_lines(F.col("text")).alias("lines"))

@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import os
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -221,6 +222,21 @@ def test_license_scan(spark):
     assert next(r.digest for r in got if r.doc_id == 3) == hashlib.sha256(b"").hexdigest()
 
 
+def test_whole_licenses_are_known_in_any_layout(spark):
+    # Copyright statements made up for the test.
+    statements = ["", "Copyright (c) 2020 Some Body\n", "Copyright 2019, 2021 Some Body and\nothers. All rights reserved.\n", "© 2020 Some Body\n"]
+    rows = []
+    for name, text in license_texts.FULL_TEXTS:
+        for width in (1, 50, 68, 72, 76, 79, 80, 100, 10**6):
+            rows.append((name, textwrap.fill(" ".join(text.split()), width, break_long_words=False, break_on_hyphens=False)))
+    for name, text in [("MIT", license_texts.MIT), ("ISC", license_texts.ISC), ("BSD-3-Clause", license_texts.BSD_3)]:
+        for statement in statements:
+            rows += [(name, statement + text), (name, " ".join((statement + text).split()))]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "doc_id long, text string")
+    got = {r.doc_id: r.license for r in license_scan.scan_licenses(docs).collect()}
+    assert [(n, t[:60]) for i, (n, t) in enumerate(rows) if got[i] != n] == []
+
+
 def test_source_targets_share_the_whole_budget(spark):
     sized = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 500), (None, 90), ("d", 0)], "source string, size long")
     got = {r.source: r.target for r in mixing.source_targets(sized).collect()}
