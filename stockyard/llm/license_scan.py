@@ -21,8 +21,9 @@ from stockyard.llm.simhash import ROW_KEYS, row_keys
 LINE_BREAKS = r"\r\n|[\n\r]"
 # Words that follow "copyright" in the prose of a licence; any other word is taken for the holder's name.
 PROSE = (
-    "and as by disclaimer for holder holders in interest interests is law laws license licenses notice notices "
-    "of on or owner owners permission permissions protection right rights statement statements status that the to treaty"
+    "also and are as by disclaimer doctrines for holder holders if in including interest interests is law laws "
+    "license licenses like line more notice notices of on or owner owners ownership patent permission permissions "
+    "protection resulting right rights statement statements status that the then those to treaty"
 ).split()
 # What comes after a copyright statement, so that its end is known without line breaks.
 AFTER_STATEMENT = [

@@ -1,4 +1,9 @@
-"""Known licence texts: short licences in full and the notices by which works name a licence."""
+"""Known licence texts: licences in full and the notices by which works name a licence.
+
+Short licences stand here, long ones in the folder ``licenses``, in files named after them.
+"""
+
+from importlib.resources import files
 
 MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -86,6 +91,23 @@ Unless required by applicable law or agreed to in writing, software distributed
 specific language governing permissions and limitations under the License.
 """
 
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def long_texts() -> list[tuple[str, str]]:
+    """(licence, text) of the long licences, also without what is often left out around their terms."""
+    found = []
+    for file in sorted(files(__package__).joinpath("licenses").iterdir(), key=lambda f: f.name):
+        if file.name.endswith(".txt"):
+            name, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+            terms, end, _ = text.partition(END_OF_TERMS)
+            found += [(name, text), (name, terms), (name, terms + end)]
+            if name.startswith("CC-"):
+                terms = text[text.index("\nCreative Commons Attribution") : text.index("\nCreative Commons is not a party")]
+                found.append((name, terms))
+    return list(dict.fromkeys(found))
+
+
 # (licence, text): full texts, with the heading they usually carry as a second form.
 FULL_TEXTS = [
     ("MIT", MIT),
@@ -100,6 +122,7 @@ FULL_TEXTS = [
     ("BSD-3-Clause", "BSD 3-Clause License" + BSD_3),
     ("Zlib", ZLIB),
     ("Apache-2.0", APACHE_2_HEADER),
+    *long_texts(),
 ]
 
 # The names by which notices call a licence.

@@ -237,6 +237,11 @@ def test_whole_licenses_are_known_in_any_layout(spark):
     assert [(n, t[:60]) for i, (n, t) in enumerate(rows) if got[i] != n] == []
 
 
+def test_long_licenses_are_known_whole():
+    known = {name for name, _ in license_texts.FULL_TEXTS}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "AGPL-3.0", "MPL-2.0", "CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0"} <= known
+
+
 def test_source_targets_share_the_whole_budget(spark):
     sized = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 500), (None, 90), ("d", 0)], "source string, size long")
     got = {r.source: r.target for r in mixing.source_targets(sized).collect()}
