@@ -4,15 +4,18 @@ Candidates are long runs of key-like characters that hold a digit, and quoted
 values that are assigned to a name. Each is described by its length, character
 transitions, dictionary coverage, the path it was found in and the words around
 it. A random forest trained on labelled findings then tells secrets from
-identifiers, numbers, host names and placeholders.
+identifiers, numbers, host names and placeholders. Built-in examples of both kinds
+always take part in the training, so there is a forest for every input.
 """
 
 from __future__ import annotations
 
 import math
+import random
 import re
+import string
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import pandas as pd
@@ -89,6 +92,71 @@ def candidates(text: str | None) -> list[tuple[int, str]]:
     return found
 
 
+def examples(per_kind: int = 40, seed: int = 7) -> list[tuple[int, list[float]]]:
+    """Label and features of built-in findings: invented secrets (1) and harmless values (0), always the same."""
+    rng = random.Random(seed)
+
+    def some(alphabet: str, n: int) -> str:
+        return "".join(rng.choice(alphabet) for _ in range(n))
+
+    def word() -> str:
+        return "".join(rng.choice("bcdfghlmnprst") * rng.choice((1, 1, 1, 2)) + rng.choice("aeiou") for _ in range(rng.randint(2, 4)))
+
+    lower, digits = string.ascii_lowercase, string.digits
+    mixed = string.ascii_letters + digits
+    secrets = [
+        lambda: some("0123456789abcdef", rng.choice((20, 32, 40, 64))),
+        lambda: "AKIA" + some(string.ascii_uppercase + digits, 16),
+        lambda: "ghp_" + some(mixed, 36),
+        lambda: some(mixed + "+/", 40),
+        lambda: some(digits, rng.randint(6, 12)) + some("abcdef", 6) + some(digits, rng.randint(2, 6)),  # typed by hand
+    ]
+    passwords = [
+        lambda: word().capitalize() + some(digits, 2) + word() + some("&!#%$*@", 1) + some(digits, 1),
+        lambda: word() + word() + word() + word(),
+        lambda: some(mixed + "&!#%$*@", rng.randint(8, 16)),
+    ]
+    harmless = [
+        lambda: some(digits, rng.randint(16, 20)),
+        lambda: f"{word()}.{word()}.{word()}{some(digits, 2)}.com",
+        lambda: f"{word()}/{word()}/{word()}_{some(digits, 2)}.html",
+        lambda: f"{rng.choice(DICTIONARY)}-{rng.choice(DICTIONARY)}-{rng.choice(DICTIONARY)}-{some(digits, 2)}",
+        lambda: f"20{some(digits, 2)}-0{some('123456789', 1)}-1{some(digits, 1)}T10:{some('12345', 2)}:00",
+    ]
+    plain = [lambda: rng.choice(("required", "string", "optional", "missing", "invalid", "expired", "unknown", "hidden"))]
+    placeholders = [lambda: f"your_{word()}_here", lambda: f"example_{word()}_123", lambda: "changeme" + some(digits, 3)]
+    names = ["token", "api_key", "DB_PASSWORD", "password", "client_secret", "ACCESS_KEY"]
+    assigned = ['{} = "{}"', "{}: '{}'", "{}={}", "{}: {}"]
+    found = []
+
+    def add(label: int, kinds: list, write: Callable[[str], str]) -> None:
+        for kind in kinds:
+            for _ in range(per_kind):
+                value = kind()
+                before, after = write(value).rsplit(value, 1)
+                path = rng.choice((None, word(), f"{word()}/{word()}", f"{word()}/test/{word()}"))
+                found.append((label, describe(value, before[-BEFORE:], after[:AFTER], path)))
+
+    def named(value: str) -> str:
+        return f"{word()} {rng.choice(assigned).format(rng.choice(names), value)} {word()}"
+
+    def other(value: str) -> str:
+        return f"{word()} {rng.choice(assigned).format(rng.choice(('id', 'host', 'file', 'name')), value)} {word()}"
+
+    def bare(value: str) -> str:
+        return f"{word()} {value} {word()}"
+
+    def behind_a_credential(value: str) -> str:
+        return f'token = "{some(lower, 12)}" {word()} {value} {word()}'
+
+    add(1, secrets + secrets + passwords + passwords, named)
+    add(1, secrets, bare)
+    for write in (bare, other, behind_a_credential):
+        add(0, harmless, write)
+    add(0, plain + plain + placeholders, named)
+    return found
+
+
 def find_candidates(docs: DataFrame) -> DataFrame:
     """One row per candidate: ``doc_id``, row keys, ``start``, ``value`` and the features.
 
@@ -129,30 +197,34 @@ def certain_labels() -> Column:
     return F.when(harmless, 0).when(prefixed | (named & random), 1).when(plain & (F.col("entropy") < 3), 0)
 
 
-def train(labelled: DataFrame, *, max_labelled: int = MAX_LABELLED, seed: int = 1) -> RandomForestClassificationModel | None:
+def train(labelled: DataFrame, *, max_labelled: int = MAX_LABELLED, seed: int = 1) -> RandomForestClassificationModel:
     """A forest fitted on findings with a ``label`` of 0 or 1, about ``max_labelled`` rows of each at most.
 
-    Rows without a label are ignored. Without findings of both labels there is
-    nothing to learn and the result is None.
+    Rows without a label are ignored. The built-in examples are always added; those
+    of a label weigh as much as all given findings with it, however many there are.
     """
     labelled = labelled.where(F.col("label").isin(0, 1))
     sizes = {r.label: r["count"] for r in labelled.groupBy("label").count().collect()}
-    if len(sizes) < 2:
-        return None
-    share = reduce(lambda c, k: c.when(F.col("label") == k, max_labelled / sizes[k]), sizes, F.when(F.lit(False), 0.0))
+    fixed = examples()
+    weights = {k: sum(label == k for label, _ in fixed) / min(n, max_labelled) for k, n in sizes.items()}
+
+    def by_label(values: dict[int, float]) -> Column:
+        return reduce(lambda c, k: c.when(F.col("label") == k, float(values[k])), values, F.when(F.lit(False), 0.0))
+
+    share = by_label({k: max_labelled / n for k, n in sizes.items()})
     picked = labelled.where(F.pmod(F.xxhash64("row_key", "start"), F.lit(1_000_000)) / 1_000_000 < share)
+    picked = picked.select(F.col("label").cast("double").alias("label"), by_label(weights).alias("weight"), *FEATURES)
+    built_in = labelled.sparkSession.createDataFrame([(float(k), 1.0, *x) for k, x in fixed], picked.schema)
     forest = RandomForestClassifier(
-        featuresCol="features", labelCol="label", numTrees=24, maxDepth=6, seed=seed, maxMemoryInMB=64
+        featuresCol="features", labelCol="label", weightCol="weight", numTrees=24, maxDepth=6, seed=seed, maxMemoryInMB=64
     )
-    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(picked)
-    model = forest.fit(rows.select("features", F.col("label").cast("double").alias("label")))
+    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(picked.unionByName(built_in))
+    model = forest.fit(rows.select("features", "label", "weight"))
     return model.copy()  # without the training summary, which holds the session and cannot always be sent to tasks
 
 
-def classify(findings: DataFrame, model: RandomForestClassificationModel | None) -> DataFrame:
-    """``findings`` with ``score`` (0 to 1) and ``is_secret``; without a model every finding stays a secret."""
-    if model is None:
-        return findings.withColumns({"score": F.lit(1.0), "is_secret": F.lit(True)})
+def classify(findings: DataFrame, model: RandomForestClassificationModel) -> DataFrame:
+    """``findings`` with ``score`` (0 to 1) and ``is_secret``."""
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(findings)
     scored = model.transform(rows).withColumn("score", vector_to_array("probability")[1])
     return scored.withColumn("is_secret", F.col("score") >= 0.5).select(*findings.columns, "score", "is_secret")

@@ -306,3 +306,11 @@ def test_words_around_a_secret_do_not_label_it_harmless(spark):
     docs = spark.createDataFrame([(*r, None) for r in rows], "doc_id long, text string, source string")
     labels = secret_scan.find_candidates(docs).select("doc_id", secret_scan.certain_labels().alias("label")).collect()
     assert sorted(map(tuple, labels)) == [(1, 1), (2, 0)]
+
+
+def test_clean_documents_keep_their_numbers_and_names(spark):
+    # Numbers and names made up for the test.
+    rows = [(1, "card 4929130477225518 and host mail.server.node12.com", None), (2, "see reports/summary/table_2024.html", None)]
+    docs = spark.createDataFrame([(*r, len(r[1])) for r in rows], "doc_id long, text string, source string, n_chars long")
+    for few in (docs, docs.where("doc_id = 1"), docs.where("doc_id = 2")):
+        assert sorted(few.collect()) == sorted(secret_scan.redact(few).collect())
