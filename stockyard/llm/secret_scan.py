@@ -1,7 +1,7 @@
 """Secret scanning with a random forest that removes false positives.
 
-Candidates are long runs of key-like characters that hold a digit, and quoted
-values that are assigned to a name. Each is described by its length, character
+Candidates are long runs of key-like characters that hold a digit, quoted values
+that are assigned to a name, and any value that follows a credential's name. Each is described by its length, character
 transitions, dictionary coverage, the path it was found in and the words around
 it. A random forest trained on labelled findings then tells secrets from
 identifiers, numbers, host names and placeholders. Built-in examples of both kinds
@@ -28,8 +28,14 @@ from pyspark.sql import functions as F
 from stockyard.llm.simhash import ROW_KEYS, row_keys
 from stockyard.session import shared_root
 
-KEY_LIKE = re.compile(r"(?<![\w+/=.-])(?=[A-Za-z+/_=.-]*[0-9])[A-Za-z0-9+/_=.-]{16,}")
+# "=" only ends a key, as padding: in NAME=value the value starts behind it.
+KEY_LIKE = re.compile(r"(?<![\w+/.-])(?=[A-Za-z+/_.-]*[0-9])[A-Za-z0-9+/_.-]{16,}={0,2}(?![\w+/=.-])")
 ASSIGNED = re.compile(r"""[=:][ \t]*["']([^"'\s]{8,})["']""")
+VALUE = re.compile(r"""[=:](?=[ \t]*["']?([^\s"'<>]{5,}[^\s"'<>.,;:)\]}]))""")
+CREDENTIAL_NAME = re.compile(
+    r"""(?i)(?:token|secret|password|passwd|passphrase|pwd|credential|(?:api|access|private|auth|secret)[_-]?key)s?"""
+    r"""(?![a-z])[\w.-]{0,30}["']?[ \t]*$"""
+)
 CREDENTIAL_WORDS = re.compile(r"(?i)token|secret|passw|api.?key|access.?key|private.?key|credential|auth|bearer|pwd")
 PLACEHOLDER_WORDS = re.compile(r"(?i)example|sample|dummy|placeholder|changeme|your[_-]|xxxx|fake|redacted|test")
 TEST_PATHS = re.compile(r"(?i)test|example|sample|fixture|mock|doc")
@@ -84,6 +90,7 @@ def candidates(text: str | None) -> list[tuple[int, str]]:
     """Start and value of each candidate in a text, in order; none overlap."""
     text = text or ""
     spans = {m.span(1) for m in ASSIGNED.finditer(text)} | {m.span() for m in KEY_LIKE.finditer(text)}
+    spans |= {m.span(1) for m in VALUE.finditer(text) if CREDENTIAL_NAME.search(text[max(0, m.start() - BEFORE) : m.start()])}
     found, end = [], 0
     for a, b in sorted(spans, key=lambda s: (s[0], -s[1])):
         if a >= end:

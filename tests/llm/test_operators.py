@@ -314,3 +314,13 @@ def test_clean_documents_keep_their_numbers_and_names(spark):
     docs = spark.createDataFrame([(*r, len(r[1])) for r in rows], "doc_id long, text string, source string, n_chars long")
     for few in (docs, docs.where("doc_id = 1"), docs.where("doc_id = 2")):
         assert sorted(few.collect()) == sorted(secret_scan.redact(few).collect())
+
+
+def test_unquoted_values_of_credentials_are_found(spark):
+    # Credentials made up for the test.
+    secrets = ["Tr0ub4dor&3", "correcthorsebattery", "ghp_" + "a1B2c3D4e5F6" * 3, "wJalrXUtnFEMI/K7MDENG/bPxRfiCYzk3v9Qw2Lt"]
+    names = ["password: ", "DB_PASSWORD=", "DB_TOKEN=", "S3_SECRET_ACCESS_KEY="]
+    rows = [(i, f"first {n}{s} last", None) for i, (n, s) in enumerate(zip(names, secrets))]
+    docs = spark.createDataFrame([*rows, (9, "The password: required. Secretary: Johnson", None)], "doc_id long, text string, source string")
+    got = secret_scan.scan_secrets(docs).where("is_secret").select("doc_id", "value").collect()
+    assert sorted(map(tuple, got)) == list(enumerate(secrets))
