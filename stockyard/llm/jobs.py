@@ -62,13 +62,14 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sized_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``source``, ``length`` in words and ``cluster``, a digest shared by texts of the same words."""
-    words = F.trim(F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), r"\s+", " "))
-    return docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("length"), F.xxhash64(words).alias("cluster"))
+    """``doc_id``, ``source``, ``length`` in words and ``cluster``, shared by near-duplicate texts."""
+    sized = docs.select("doc_id", "text", "source", mixing.word_count(F.col("text")).alias("length"))
+    found = spot_signatures.near_duplicates(sized, carried=["source", "length"])
+    return found.select("doc_id", "source", "length", F.col("group").alias("cluster"))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents packed into sequences of 2,048 words, none with two documents of one source or two equal texts."""
+    """Documents packed into sequences of 2,048 words, none with two documents of one source or two near copies."""
     return packing.pack(sized_documents(read_table(spark, folder, "documents")))
 
 

@@ -12,6 +12,7 @@ partitioned by size and only equal or neighbouring partitions are compared.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -75,8 +76,11 @@ def likeness(a: Column, b: Column, at_least: float = 0.0) -> Column:
     return F.when(small < large * at_least, 0.0).otherwise(shared / (F.size(a) + F.size(b) - shared))
 
 
-def near_duplicates(docs: DataFrame, *, at_least: float = LIKENESS) -> DataFrame:
-    """``doc_id`` and ``component_id``, the smallest id reachable over pairs alike by ``at_least``.
+def near_duplicates(docs: DataFrame, *, at_least: float = LIKENESS, carried: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, ``group``, ``component_id`` and the ``carried`` columns of each row.
+
+    ``group`` names the rows reachable over pairs alike by ``at_least`` and
+    ``component_id`` is the smallest id among them.
 
     Equal signature sets are compared once. Sets are partitioned by the logarithm of
     their size; a pair can be alike only within a partition or between neighbours.
@@ -86,7 +90,8 @@ def near_duplicates(docs: DataFrame, *, at_least: float = LIKENESS) -> DataFrame
     but name no component.
     """
     shared_root(docs.sparkSession)
-    marked = signatures(docs.select("doc_id", "text"), "text", "sigs").select("doc_id", F.xxhash64("sigs").alias("fp"), "sigs")
+    marked = signatures(docs.select("doc_id", "text", *carried), "text", "sigs")
+    marked = marked.select("doc_id", *carried, F.xxhash64("sigs").alias("fp"), "sigs")
     marked = marked.checkpoint()
     sets = marked.groupBy("fp").agg(F.any_value("sigs").alias("sigs"))
     each = sets.select("fp", F.explode("sigs").alias("sig"))
@@ -113,8 +118,8 @@ def near_duplicates(docs: DataFrame, *, at_least: float = LIKENESS) -> DataFrame
     firsts = marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")).join(found, "fp", "left")
     firsts = firsts.withColumn("component", F.coalesce("component", "fp"))
     smallest = firsts.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    labels = firsts.join(smallest, "component").select("fp", "component_id")
-    return marked.select("doc_id", "fp").join(labels, "fp").select("doc_id", "component_id")
+    labels = firsts.join(smallest, "component").select("fp", F.col("component").alias("group"), "component_id")
+    return marked.select("doc_id", *carried, "fp").join(labels, "fp").select("doc_id", "group", "component_id", *carried)
 
 
 def with_next(docs: DataFrame, carried: list[str], *, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:

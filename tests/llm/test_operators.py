@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from stockyard.llm import (
     chat_format,
     components,
+    jobs,
     language_id,
     license_scan,
     license_texts,
@@ -162,6 +163,15 @@ def test_best_fit_respects_capacity_and_conflicts(docs):
     assert packing.pack(sized.limit(0)).count() == 0
 
 
+def test_near_copies_never_share_a_sequence(spark):
+    rng = random.Random(12)
+    text = " ".join(f"the {words(rng, 2)}" for _ in range(40))
+    rows = [(1, text, "a"), (2, text + " with one more", "b"), (None, text + " end", "c"), (3, f"the {words(rng, 50)}", "d")]
+    sized = jobs.sized_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    bins = {r.doc_id: (r.shard, r.bin) for r in packing.pack(sized).collect()}
+    assert len(bins) == 4 and len({bins[1], bins[2], bins[None]}) == 3
+
+
 def test_best_fit_takes_the_tightest_compatible_bin():
     assert list(packing.best_fit([(6, 1), (5, 2), (4, 1), (4, 4), (5, 4)], 10)) == [0, 1, 1, 0, 2]
 
