@@ -13,6 +13,7 @@ from stockyard.llm import (
     license_scan,
     mixing,
     packing,
+    periodic_runs,
     secret_scan,
     simhash,
     spot_signatures,
@@ -155,3 +156,24 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     found = secret_scan.scan_secrets(read_table(spark, folder, "documents"))
     size, value = F.length("value").alias("length"), F.sha2("value", 256).alias("value_sha256")
     return found.select("doc_id", "start", size, value, "score", "is_secret")
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """How each document repeats itself: its number of runs, the longest one, and digests of all runs and of the text without them.
+
+    ``exponent_milli`` says how often the longest run repeats its period, in thousandths.
+    """
+    found = docs.select("doc_id", periodic_runs.periodic_runs("text").alias("found"))
+    found = found.withColumn("top", periodic_runs.longest(F.col("found.runs")))
+    line = F.transform("found.runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    listed = F.array_join(F.transform(line, lambda x: F.concat(x, F.lit("\n"))), "")
+    return found.select(
+        "doc_id",
+        F.size("found.runs").cast("long").alias("n_runs"),
+        "top.start",
+        "top.length",
+        "top.period",
+        F.expr("1000 * top.length DIV top.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("found.collapsed", 256).alias("collapsed_sha256"),
+    )
