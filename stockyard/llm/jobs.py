@@ -19,6 +19,7 @@ from stockyard.llm import (
     spot_signatures,
     token_counts,
     topk_search,
+    whitening,
 )
 from stockyard.sources.tables import read_table
 
@@ -177,3 +178,31 @@ def run_summary(docs: DataFrame) -> DataFrame:
         F.sha2(listed, 256).alias("runs_sha256"),
         F.sha2("found.collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's coordinates along the eight strongest directions, scaled to variance 1.
+
+    Components are compared as floor(1024 * x) + 100000. Embeddings that are NULL or empty,
+    hold a NULL or non-finite component or have an unusual length are left out.
+    ``deviation`` is the squared distance from the mean times the squared number of
+    embeddings, NULL where it exceeds a 64-bit integer.
+    """
+    whole = F.transform(topk_search.whole_components(F.col("embedding"), 1024.0), lambda x: x + 100_000)
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", whole.alias("x")).where("x IS NOT NULL")
+    vectors = whitening.same_length(vectors, "x")
+    model = whitening.fit(vectors, "x")
+    n, sums = F.lit(model.rows).cast("long"), F.array(*[F.lit(int(s)).cast("long") for s in model.sums]).cast("array<long>")
+    off = F.zip_with("x", sums, lambda x, s: n * x - s)
+    deviation = F.aggregate(off, F.lit(0).cast("long"), lambda a, d: F.try_add(a, F.try_multiply(d, d)))
+    explained = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances]).cast("array<double>")
+    found = vectors.select("vec_id", deviation.alias("deviation"), F.posexplode(whitening.whitened(model, "x")).alias("i", "whitened"))
+    return found.select(
+        "vec_id",
+        (F.col("i") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("i")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
