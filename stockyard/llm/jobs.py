@@ -14,6 +14,7 @@ from stockyard.llm import (
     mixing,
     packing,
     periodic_runs,
+    quality_rank,
     secret_scan,
     simhash,
     spot_signatures,
@@ -206,3 +207,13 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
         F.get(explained, F.col("i")).alias("explained"),
         F.lit(model.identity_error).alias("identity_error"),
     )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How good each document is, by a model trained on two thirds of the labelled ones."""
+    held = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", held.alias("held_out"))
+    labels = read_table(spark, folder, "labels").select("doc_id", "quality")
+    model = quality_rank.train(docs.where("NOT held_out").join(labels, "doc_id"))
+    scored = docs.select("doc_id", "held_out", quality_rank.quality(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
