@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockyard.llm.components import connected_components
-from stockyard.operators.ordered import bucket_bounds, bucket_of
 from stockyard.session import shared_root
 
 # Besides spaces, these set words apart.
@@ -122,6 +121,30 @@ def near_duplicates(docs: DataFrame, *, at_least: float = LIKENESS, carried: Seq
     return marked.select("doc_id", *carried, "fp").join(labels, "fp").select("doc_id", "group", "component_id", *carried)
 
 
+def bucket_bounds(df: DataFrame, key: Column, rows_per_bucket: int) -> list[float]:
+    """Ascending values of the numeric ``key`` that cut ``df`` into buckets of about ``rows_per_bucket`` rows."""
+    buckets = df.count() // rows_per_bucket
+    if buckets < 2:
+        return []
+    shares = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
+    bounds = df.select(key.cast("double").alias("key")).agg(F.percentile_approx("key", shares, max(10_000, 10 * buckets)))
+    return sorted(set(bounds.first()[0] or []))
+
+
+def bucket_of(key: Column, bounds: Sequence[float]) -> Column:
+    """The number of ``bounds`` at or below ``key``, by binary search; 0 for NULL."""
+    if not bounds:
+        return F.lit(0)
+    values, key = F.array(*[F.lit(b) for b in bounds]), key.cast("double")
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(bounds).bit_length()))])
+
+    def advance(at: Column, step: Column) -> Column:
+        fits = (at + step <= len(bounds)) & (F.get(values, at + step - 1) <= key)
+        return F.when(fits, at + step).otherwise(at)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
 def with_next(docs: DataFrame, carried: list[str], *, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """``docs`` with ``next_<column>`` for each of ``carried``: its value in the next row by falling ``doc_id``.
 
