@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockyard.operators.ordered import with_previous
+from stockyard.operators.ordered import with_neighbour, with_previous
 
 
 def _c(x) -> Column:
@@ -153,18 +153,22 @@ def mutually_exclusive_ranges(
     Rows are ordered by lower then upper bound, NULL first. A row fails unless
     lower < upper (<= when zero-length ranges are allowed) and, unless it is
     the last row, upper against the next lower bound is <= (gaps 'allowed'),
-    = ('not_allowed') or < ('required'). Any NULL comparison fails. A partition is
-    sorted in one task, so ``partition_by`` should name an entity with its periods.
+    = ('not_allowed') or < ('required'). Any NULL comparison fails. Without
+    ``partition_by`` the whole table is ordered in ranges, in many tasks; with it each
+    partition is sorted in one task, so it should name an entity with its periods.
     """
     ops = {"allowed": lambda u, n: u <= n, "not_allowed": lambda u, n: u == n, "required": lambda u, n: u < n}
     if gaps not in ops:
         raise ValueError("gaps must be 'allowed', 'not_allowed' or 'required'")
     lo, hi = F.col(lower_bound_column), F.col(upper_bound_column)
-    in_order = Window.partitionBy(*partition_by).orderBy(lo.asc_nulls_first(), hi.asc_nulls_first())
-    following = F.lead(F.struct(lo.alias("lo"))).over(in_order)
+    if partition_by:
+        in_order = Window.partitionBy(*partition_by).orderBy(lo.asc_nulls_first(), hi.asc_nulls_first())
+        ordered = df.withColumn("_next", F.lead(F.struct(lo.alias("value"))).over(in_order))
+    else:
+        ordered = with_neighbour(df, lower_bound_column, "_next", following=True, then_by=[upper_bound_column])
     well_formed = F.coalesce((lo <= hi) if zero_length_range_allowed else (lo < hi), F.lit(False))
-    fits = F.col("_next").isNull() | F.coalesce(ops[gaps](hi, F.col("_next.lo")), F.lit(False))
-    return df.withColumn("_next", following).where(~(well_formed & fits)).select(*df.columns)
+    fits = F.col("_next").isNull() | F.coalesce(ops[gaps](hi, F.col("_next.value")), F.lit(False))
+    return ordered.where(~(well_formed & fits)).select(*df.columns)
 
 
 def not_accepted_values(df: DataFrame, column: str, values: Sequence) -> DataFrame:
@@ -266,7 +270,7 @@ def sequential_values(
 
     With ``datepart`` the step is ``interval`` units of time. The first row of
     each group passes; repeated values fail. The whole-table order is computed
-    in range buckets (see ``stockyard.operators.ordered``), never in one task.
+    in ranges (see ``stockyard.operators.ordered``), never in one task.
     """
     prev_name = f"previous_{column}"
     withprev = with_previous(df.select(*group_by, column), column, group_by)

@@ -344,7 +344,7 @@ def gate(
         if limit is not None and r["value"] is not None and r["value"] > limit:
             log.warning("%s: %s.%s(%s) = %s is above the warning level %s", layer, r["table_name"], r["check_name"], r["column_name"], r["value"], limit)
     if not outcome.ok:
-        log.warning("%s: %d of %d checks failed", layer, outcome.failed, outcome.checks)
+        log.error("%s: %d of %d checks failed", layer, outcome.failed, outcome.checks)
         if raise_on_failure:
             outcome.raise_if_failed()
     return outcome

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,13 +74,20 @@ def fetch_outcomes_by_parameter(spark: SparkSession, folder: str) -> DataFrame:
     return fetch_log.fetch_outcomes_by_parameter(one(spark, folder, "fetch_log"), "period")
 
 
+def company_namespace(folder: str) -> str:
+    """The namespace that holds the company table of ``folder``."""
+    return f"companies_{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def merge_profile_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the stored payloads into the company table, emptied first, in two batches:
-    those fetched in the first half of 2024, then the rest. Returns the table.
+    """Upsert the stored payloads into the company table in two batches: those fetched
+    in the first half of 2024, then the rest. Returns the table.
+
+    Each folder of tables has a company table of its own. It keeps every symbol that an
+    earlier run merged into it.
     """
     payloads = one(spark, folder, "profile_payloads")
-    wh = Warehouse(spark)
-    companies = wh.replace("company_profiles", profiles.usable_profiles(payloads.limit(0)))
+    wh = Warehouse(spark, company_namespace(folder))
     early = F.coalesce(F.col("fetched_at") < F.lit(MID_YEAR), F.lit(True))
     for batch in (payloads.where(early), payloads.where(~early)):
         companies = profiles.merge_profile_updates(wh, batch, "company_profiles")

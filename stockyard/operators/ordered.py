@@ -1,67 +1,71 @@
 """Sorted order over tables too large for one task.
 
 A plain window over a whole table, or over one very large group, runs in a single
-task. Here rows are cut into buckets at fixed bounds, taken from approximate
-quantiles of the order column, so each bucket is a contiguous run of the order
-and a window can work bucket by bucket. The bounds are constants of the plan:
-every task and every retry puts a row into the same bucket.
+task. Here Spark first sorts the rows into ranges of about equal size and writes them to
+the checkpoint folder with the number of their range, so every later task and retry sees
+the same ranges. Windows then work range by range, and the first or last row of a range
+takes its neighbour from a small table with one row per range and group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 100_000
+from stockyard.session import shared_root
 
+ROWS_PER_RANGE = 100_000
 
-def bucket_bounds(df: DataFrame, key: Column, rows_per_bucket: int = ROWS_PER_BUCKET) -> list[float]:
-    """Ascending values of the numeric ``key`` that cut ``df`` into buckets of about ``rows_per_bucket`` rows."""
-    buckets = df.count() // rows_per_bucket
-    if buckets < 2:
-        return []
-    shares = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
-    bounds = df.select(key.cast("double").alias("key")).agg(F.percentile_approx("key", shares, max(10_000, 10 * buckets)))
-    return sorted(set(bounds.first()[0] or []))
 
+def in_ranges(df: DataFrame, order_by: Sequence[str], ranges: int) -> DataFrame:
+    """``df`` with ``_range``, the number of one of ``ranges`` ranges in ascending order, NULLs first.
+
+    No row of a range comes after one of the next. Rows that are equal in the order
+    share several ranges where they are many.
+    """
+    shared_root(df.sparkSession)
+    order = [F.col(c).asc_nulls_first() for c in order_by]
+    spread = df.withColumn("_arrival", F.monotonically_increasing_id()).repartitionByRange(ranges, *order, "_arrival")
+    return spread.drop("_arrival").withColumn("_range", F.spark_partition_id()).checkpoint()
 
-def bucket_of(key: Column, bounds: Sequence[float]) -> Column:
-    """The number of ``bounds`` at or below ``key``, by binary search; 0 for NULL."""
-    if not bounds:
-        return F.lit(0)
-    values, key = F.array(*[F.lit(b) for b in bounds]), key.cast("double")
-    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(bounds).bit_length()))])
 
-    def advance(at: Column, step: Column) -> Column:
-        fits = (at + step <= len(bounds)) & (F.get(values, at + step - 1) <= key)
-        return F.when(fits, at + step).otherwise(at)
+def with_neighbour(
+    df: DataFrame,
+    column: str,
+    name: str,
+    *,
+    following: bool = False,
+    then_by: Sequence[str] = (),
+    group_by: Sequence[str] = (),
+    rows_per_range: int = ROWS_PER_RANGE,
+) -> DataFrame:
+    """``df`` with struct ``name``, whose field ``value`` is ``column`` of the row before or ``following``.
 
-    return F.aggregate(steps, F.lit(0), advance)
+    Rows are ordered by ``column``, ``then_by`` breaking ties, ascending with NULLs first
+    and within ``group_by``. The struct is NULL for the first (or last) row of a group.
+    """
+    ranges = df.count() // rows_per_range
+    order_by = [column, *then_by]
+    split = df.withColumn("_group", F.struct(*group_by) if group_by else F.lit(0))
+    split = in_ranges(split, order_by, ranges) if ranges > 1 else split.withColumn("_range", F.lit(0))
+    step, outermost = (F.lead, F.min) if following else (F.lag, F.max)
+    value = F.struct(F.col(column).alias("value"))
+    within = Window.partitionBy("_range", "_group").orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
+    near = split.withColumn(name, step(value).over(within))
+    if ranges > 1:
+        across = Window.partitionBy("_group").orderBy("_range")
+        edges = split.groupBy("_range", "_group").agg(outermost(value).alias("_edge"))
+        edges = edges.select("_range", "_group", step("_edge").over(across).alias("_edge"))
+        near = near.join(edges, ["_range", "_group"]).withColumn(name, F.coalesce(name, "_edge"))
+    return near.select(*df.columns, name)
 
 
 def with_previous(
-    df: DataFrame, column: str, group_by: Sequence[str] = (), *, rows_per_bucket: int = ROWS_PER_BUCKET
+    df: DataFrame, column: str, group_by: Sequence[str] = (), *, rows_per_range: int = ROWS_PER_RANGE
 ) -> DataFrame:
-    """Add ``previous_<column>``: the value before, in ascending order within ``group_by``; NULLs come first.
-
-    The first row of a group in a bucket takes the group's last value from the
-    nearest bucket before, found in a table with one row per bucket and group.
-    """
-    value, previous = F.col(column), f"previous_{column}"
-    bounds = bucket_bounds(df, value, rows_per_bucket)
-    group = F.struct(*group_by) if group_by else F.lit(0)
-    bucketed = df.withColumns({"_bucket": bucket_of(value, bounds), "_group": group})
-    window = Window.partitionBy("_bucket", "_group").orderBy(value.asc_nulls_first())
-    local = bucketed.withColumns({previous: F.lag(column).over(window), "_row": F.row_number().over(window)})
-    if not bounds:
-        return local.drop("_bucket", "_group", "_row")
-    before = F.lag("_last").over(Window.partitionBy("_group").orderBy("_bucket"))
-    edges = bucketed.groupBy("_bucket", "_group").agg(F.max(column).alias("_last")).withColumn("_before", before)
-    found = F.when(F.col("_row") == 1, F.col("_before")).otherwise(F.col(previous))
-    return (
-        local.join(edges.drop("_last"), ["_bucket", "_group"], "left")
-        .withColumn(previous, found)
-        .select(*df.columns, previous)
-    )
+    """Add ``previous_<column>``: the value before, in ascending order within ``group_by``; NULLs come first."""
+    name = f"previous_{column}"
+    near = with_neighbour(df, column, name, group_by=group_by, rows_per_range=rows_per_range)
+    return near.withColumn(name, F.col(f"{name}.value"))

@@ -41,7 +41,6 @@ SUMMARY_SCHEMA = StructType(
 )
 
 
-
 def load_sources(wh: Warehouse, raw_stocks: DataFrame, raw_companies: DataFrame, raw_locals: DataFrame) -> dict[str, DataFrame]:
     """Replace the three raw tables and return them read by name."""
     return wh.replace_all({"raw_stocks": raw_stocks, "raw_companies": raw_companies, "raw_locals": raw_locals})
@@ -153,7 +152,7 @@ def build_warehouse(
             _, run.outcomes["report"] = write_layer(spark, wh, "report", report_tables(star, companies), report_suite)
 
     if not run.ok:
-        log.warning("warehouse run stopped: %s", run.summary_rows())
+        log.error("warehouse run stopped: %s", run.summary_rows())
         if raise_on_failure:
             run.raise_if_failed()
     return run

@@ -8,9 +8,8 @@ is quoted so that it stays distinct from NULL.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockyard.session import new_token
@@ -24,16 +23,31 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 NULL_MARK = "\u0000"
 
 
+def replace_folder(spark: SparkSession, written: str, folder: str) -> None:
+    """Give the complete output ``written`` the name ``folder``.
+
+    What had that name before is kept under ``<folder>.replaced-<token>`` for a
+    retention job to remove, since this package deletes nothing that another run made.
+    """
+    path_of = spark._jvm.org.apache.hadoop.fs.Path
+    target = path_of(folder)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(target) and not files.rename(target, path_of(f"{folder}.replaced-{new_token()}")):
+        raise OSError(f"cannot move the earlier output {folder} aside")
+    if not files.rename(path_of(written), target):
+        raise OSError(f"cannot rename {written} to {folder}")
+
+
 def write_csv(df: DataFrame, folder: str, *, encoding: str = "UTF-8") -> str:
-    """Write ``df`` as a new CSV version under ``folder`` and return its path.
+    """Write ``df`` as CSV files with a header, replacing what ``folder`` held; returns ``folder``.
 
-    Each write makes a fresh version folder, and ``read_csv`` of ``folder`` reads
-    the newest complete one, so a write replaces the output before it. Earlier
-    versions stay in place for a retention job: nothing under a given path is
-    deleted. Parts hold a bounded number of rows, since a file with quoted
-    newlines is read by one task.
+    Any reader of ``folder`` sees exactly the last write. The rows are written next to it
+    first and take its name when they are complete, so a failed write changes nothing
+    and ``df`` may itself be read from ``folder``. Parts hold a bounded number of rows,
+    since a file with quoted newlines is read by one task.
     """
-    path = f"{folder.rstrip('/')}/v_{time.time_ns():020d}_{new_token()}"
+    folder = folder.rstrip("/")
+    written = f"{folder}.writing-{new_token()}"
     (
         df.write.mode("errorifexists")
         .option("header", True)
@@ -45,17 +59,19 @@ def write_csv(df: DataFrame, folder: str, *, encoding: str = "UTF-8") -> str:
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("emptyValue", '""')
-        .csv(path)
+        .csv(written)
     )
-    return path
+    replace_folder(df.sparkSession, written, folder)
+    return folder
+
 
+def has_quoted_newlines(spark: SparkSession, path: str) -> bool:
+    """Whether a field of the CSV at ``path`` spans lines: then, and only then, a line has an odd number of quotes.
 
-def current_version(spark: SparkSession, folder: str) -> str:
-    """The newest complete version under ``folder``, or ``folder`` itself if it holds none."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    done = files.globStatus(spark._jvm.org.apache.hadoop.fs.Path(path, "v_*/_SUCCESS")) or []
-    return max((f.getPath().getParent().toString() for f in done), default=folder)
+    The lines are read in splits, and reading stops at the first one found.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
 
 
 def read_csv(
@@ -64,14 +80,19 @@ def read_csv(
     schema: StructType,
     *,
     encoding: str = "UTF-8",
-    multi_line: bool = True,
+    multi_line: bool | None = None,
 ) -> DataFrame:
-    """Read a CSV file, or the current version of a folder, with a header and an explicit schema.
+    """Read a CSV file or folder with a header and an explicit schema.
 
     A row that does not fit the schema fails the read (FAILFAST). ``encoding``
-    accepts any Java charset name such as 'ISO-8859-1'. ``multi_line`` keeps quoted
-    newlines; turn it off for large files without any, so that they can be split.
+    accepts any Java charset name such as 'ISO-8859-1'. Large files are split over
+    tasks unless a field spans lines, which is looked up first; ``multi_line`` says so
+    without looking. Files of one column, where an empty line is a row, and those in
+    encodings of several bytes per character other than UTF-8 are never split.
     """
+    if multi_line is None:
+        splittable = len(schema) > 1 and not encoding.upper().startswith(("UTF-16", "UTF-32"))
+        multi_line = not splittable or has_quoted_newlines(spark, path)
     return (
         spark.read.schema(schema)
         .option("header", True)
@@ -85,7 +106,7 @@ def read_csv(
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("enforceSchema", False)
-        .csv(current_version(spark, path))
+        .csv(path)
     )
 
 
@@ -96,7 +117,7 @@ def load_csv(
     table: str,
     *,
     encoding: str = "UTF-8",
-    multi_line: bool = True,
+    multi_line: bool | None = None,
     warehouse=None,
 ) -> DataFrame:
     """Load a landed CSV into raw table ``table`` and return the stored table.

@@ -178,7 +178,8 @@ def fetch_per_symbol(
     streams the results back as Arrow batches. ``fetch`` returns Arrow record
     batches, one at a time, or an Arrow table (values kept exactly, NaN
     included) or a pandas frame (where pandas cannot tell NaN from missing, so
-    NaN arrives as NULL), with the columns of ``schema``. A failed task is retried by Spark, so ``fetch`` must be safe to
+    NaN arrives as NULL), with the columns of ``schema``; their types are cast to
+    those of ``schema``, instants without a zone being UTC. A failed task is retried by Spark, so ``fetch`` must be safe to
     repeat.
     """
     spark = symbols.sparkSession
@@ -189,7 +190,7 @@ def fetch_per_symbol(
     else:
         n = partitions
     out_schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-    names = out_schema.fieldNames()
+    names, kinds = out_schema.fieldNames(), spark.createDataFrame([], out_schema).toArrow().schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -201,23 +202,41 @@ def fetch_per_symbol(
                     got = pa.Table.from_pandas(got, preserve_index=False)
                 for part in got.to_batches() if isinstance(got, pa.Table) else got:
                     if part.num_rows:
-                        yield part.select(names)
+                        yield from pa.Table.from_batches([part]).select(names).cast(kinds).to_batches()
 
     return distinct.repartition(n, "symbol").mapInArrow(run, out_schema)
 
 
-def archive_fetcher(path: str, columns: list[str], symbol_col: str = "symbol") -> Callable[[str], Iterator[pa.RecordBatch]]:
-    """A fetch function that serves one symbol's rows from a Parquet archive.
+def _symbol_folder(symbol: str) -> str:
+    return f"symbol_bytes=x{symbol.encode().hex().upper()}"
 
-    It reads only ``columns``, only the row groups that can hold the symbol, and one
-    batch at a time. An archive laid out in folders ``<symbol_col>=<symbol>`` is read
-    in the symbol's folder alone.
+
+def write_archive(df: DataFrame, path: str, symbol_col: str = "symbol") -> None:
+    """Store ``df`` as Parquet with one folder per symbol, for ``archive_fetcher``.
+
+    Folders are named by the symbol's bytes, so symbols that differ in case, padding or
+    signs never share one. Rows are spread over tasks by size: a busy symbol gets several files,
+    and quiet ones are written together.
+    """
+    keyed = df.withColumn("symbol_bytes", F.concat(F.lit("x"), F.hex(F.encode(symbol_col, "UTF-8"))))
+    keyed.hint("rebalance", "symbol_bytes").write.mode("errorifexists").partitionBy("symbol_bytes").parquet(path)
+
+
+def archive_fetcher(path: str, columns: list[str]) -> Callable[[str], Iterator[pa.RecordBatch] | None]:
+    """A fetch function that serves one symbol's rows from an archive made by ``write_archive``.
+
+    Each call lists and reads the files of its own symbol only, one batch at a time, and
+    of them only ``columns``. A symbol without a folder has no rows.
     """
 
-    def fetch(symbol: str):
+    def fetch(symbol: str) -> Iterator[pa.RecordBatch] | None:
         import pyarrow.dataset as ds
+        from pyarrow import fs
 
-        archive = ds.dataset(path, format="parquet", partitioning="hive")
-        return archive.to_batches(columns=columns, filter=ds.field(symbol_col) == symbol)
+        files, root = fs.FileSystem.from_uri(path)
+        folder = f"{root}/{_symbol_folder(symbol)}"
+        if files.get_file_info(folder).type == fs.FileType.NotFound:
+            return None
+        return ds.dataset(folder, filesystem=files, format="parquet").to_batches(columns=columns)
 
     return fetch

@@ -1,6 +1,7 @@
 """Checks and generic tests: a passing and a failing input for each, plus empty and all-NULL inputs."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from stockyard.checks.suite import (
     schema,
     violations,
 )
+from stockyard.operators import ordered
 
 UTC = dt.timezone.utc
 
@@ -189,6 +191,19 @@ def test_mutually_exclusive_ranges(spark):
     assert whole == []
 
 
+@pytest.mark.parametrize("gaps", ["allowed", "not_allowed", "required"])
+def test_ranges_of_a_whole_table_equal_those_of_one_partition(spark, monkeypatch, gaps):
+    rng = random.Random(4)
+    rows = [(i, 0, rng.choice([None, *range(60)]), rng.choice([None, *range(60)])) for i in range(400)]
+    rows += [(i, 0, 30, 31) for i in range(400, 700)]  # one busy place in the order
+    df = spark.createDataFrame(rows, "id int, k int, lo int, hi int")
+    one = T.mutually_exclusive_ranges(df, "lo", "hi", ["k"], gaps=gaps)
+    monkeypatch.setitem(ordered.with_neighbour.__kwdefaults__, "rows_per_range", 50)
+    many = T.mutually_exclusive_ranges(df, "lo", "hi", gaps=gaps)
+    assert many.select("lo", "hi").exceptAll(one.select("lo", "hi")).count() == 0 and many.count() == one.count()
+    assert many.count() > 0
+
+
 def test_value_tests(spark):
     df = spark.createDataFrame([("a", 200), ("a", 404), ("b", 500), ("b", None), ("c", 200), (None, 200)], "g string, s int")
     assert sorted(r.value_field for r in T.not_accepted_values(df, "s", [404, 500]).collect()) == [404, 500]

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from stockyard.checks import layers
 from stockyard.checks.suite import evaluate, schema
-from stockyard.jobs import checks, io, models, operators
+from stockyard.jobs import analytics, checks, io, models, operators
 from stockyard.plans import extract, profiles, quotes
 from stockyard.plans.analytics import drop_redelivered_ticks
 from stockyard.session import run_folder
+from stockyard.sources.catalog import Warehouse
 from stockyard.sources.tables import read_table
 
 
@@ -120,3 +121,13 @@ def test_repeated_load_changes_no_bar(spark):
     assert got == {"A": (4.0, 7.0, 6.0, 2), "B": (1.0, 1.0, 1.0, 1)}
     for again, load in ((first, january), (late, february)):
         assert quotes.merge_bars(bars, again, load).exceptAll(bars).count() == 0
+
+
+def test_merged_profiles_keep_symbols_that_the_payloads_lack(spark, sf001):
+    merged = analytics.merge_profile_updates(spark, sf001)
+    first = merged.count()
+    wh = Warehouse(spark, analytics.company_namespace(sf001))
+    older = merged.limit(1).withColumn("symbol", F.lit("GONE.X"))
+    wh.replace("company_profiles", merged.unionByName(older))
+    again = analytics.merge_profile_updates(spark, sf001)
+    assert again.count() == first + 1 and again.where("symbol = 'GONE.X'").count() == 1

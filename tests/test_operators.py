@@ -168,16 +168,16 @@ def test_union_by_pattern(spark):
         unions.union_by_pattern(spark, "shard_test", "nothing%")
 
 
-@pytest.mark.parametrize("rows_per_bucket", [100, 100_000])
+@pytest.mark.parametrize("rows_per_range", [100, 100_000])
 @pytest.mark.parametrize("group_by", [[], ["g"]])
-def test_previous_value_matches_a_single_window(spark, group_by, rows_per_bucket):
+def test_previous_value_matches_a_single_window(spark, group_by, rows_per_range):
     rng = random.Random(11)
     rows = []
     for _ in range(3000):
         g = "hot" if rng.random() < 0.4 else rng.choice(["a", "b", None])
         rows.append((g, rng.randint(0, 500) if rng.random() > 0.05 else None))
     df = spark.createDataFrame(rows, "g string, v int")
-    got = with_previous(df, "v", group_by, rows_per_bucket=rows_per_bucket)
+    got = with_previous(df, "v", group_by, rows_per_range=rows_per_range)
     w = Window.partitionBy(*group_by).orderBy(F.col("v").asc_nulls_first())
     expected = df.withColumn("previous_v", F.lag("v").over(w))
     columns = [*group_by, "v", "previous_v"]

@@ -5,6 +5,8 @@ import math
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stockyard.schemas import COMMODITIES, RAW_COMPANIES, RAW_STOCKS, TICKS
 from stockyard.session import run_folder
@@ -25,11 +27,55 @@ def test_csv_round_trip_keeps_awkward_values(spark):
     ]
     df = spark.createDataFrame(rows, RAW_COMPANIES)
     folder = f"{run_folder(spark, 'csv-test')}/profiles"
-    first = write_csv(df, folder)
-    path = write_csv(df, folder)
-    assert path != first
-    for current in (path, folder):
-        assert sorted(map(str, read_csv(spark, current, RAW_COMPANIES).collect())) == sorted(map(str, df.collect()))
+    write_csv(df, folder)
+    assert write_csv(df, folder) == folder
+    assert sorted(map(str, read_csv(spark, folder, RAW_COMPANIES).collect())) == sorted(map(str, df.collect()))
+
+
+def test_any_reader_sees_only_the_last_write(spark):
+    folder = f"{run_folder(spark, 'csv-test')}/numbers"
+    write_csv(spark.range(5).selectExpr("id", "id AS again"), folder)
+    write_csv(spark.range(7, 10).selectExpr("id", "id AS again"), folder)
+    plain = spark.read.option("header", True)
+    for reader in (plain, plain.option("recursiveFileLookup", True)):
+        assert sorted(r.id for r in reader.csv(folder).collect()) == ["7", "8", "9"]
+    write_csv(plain.csv(folder).where("id > 7"), folder)  # from the folder itself
+    assert sorted(r.id for r in plain.csv(folder).collect()) == ["8", "9"]
+    with pytest.raises(Exception):
+        write_csv(plain.csv(folder).withColumn("id", F.raise_error(F.lit("stopped while writing"))), folder)
+    assert plain.csv(folder).count() == 2
+
+
+def test_files_are_split_unless_a_field_spans_lines(spark):
+    schema = "id long, note string"
+    folder = run_folder(spark, "csv-split")
+    notes = spark.range(0, 20_000, 1, 1).selectExpr("id", """concat('says "', id, '", twice ""') AS note""")
+    write_csv(notes, f"{folder}/plain")
+    write_csv(notes.withColumn("note", F.concat("note", F.lit("\nmore"))), f"{folder}/lines")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        plain, lines = (read_csv(spark, f"{folder}/{n}", StructType.fromDDL(schema)) for n in ("plain", "lines"))
+        assert plain.rdd.getNumPartitions() > 3 and lines.rdd.getNumPartitions() == 1
+        assert plain.exceptAll(notes).count() == 0 and plain.count() == lines.count() == 20_000
+        assert lines.where("note LIKE '%\nmore'").count() == 20_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_each_fetch_reads_its_own_symbol_only(spark):
+    symbols = ["AB", "ab", " AB", "A/B", "X=F", "Ü%2F", ""]
+    rows = [(s, float(i)) for i, s in enumerate(symbols) for _ in range(3)] + [(None, 9.0)]
+    archive = run_folder(spark, "archive-test")
+    market.write_archive(spark.createDataFrame(rows, "symbol string, price double"), archive)
+    fetch = market.archive_fetcher(archive, ["symbol", "price"])
+    for i, symbol in enumerate(symbols):
+        assert [r for b in fetch(symbol) for r in b.to_pylist()] == [{"symbol": symbol, "price": float(i)}] * 3
+    assert fetch("none of them") is None
+    broken = spark._jvm.org.apache.hadoop.fs.Path(f"{archive}/{market._symbol_folder('ab')}/broken.parquet")
+    broken.getFileSystem(spark._jsc.hadoopConfiguration()).create(broken).close()
+    assert sum(b.num_rows for b in fetch("AB")) == 3  # the other folder is not touched
+    with pytest.raises(pa.ArrowInvalid):
+        list(fetch("ab"))
 
 
 def test_csv_round_trip_keeps_instants_and_doubles(spark):
