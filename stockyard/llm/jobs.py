@@ -68,7 +68,7 @@ def sized_documents(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``source``, ``length`` in words and ``cluster``, shared by near-duplicate texts."""
     sized = docs.select("doc_id", "text", "source", mixing.word_count(F.col("text")).alias("length"))
     found = spot_signatures.near_duplicates(sized, carried=["source", "length"])
-    return found.select("doc_id", "source", "length", F.col("group").alias("cluster"))
+    return found.select("doc_id", "source", "length", F.col("group").alias("cluster")).checkpoint()
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,12 +145,13 @@ def mixed_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     keys = simhash.row_keys(F.col("doc_id"), F.col("text"))
     sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"), *keys)
-    counted = mixed_sizes(sized, labels).groupBy(*simhash.ROW_KEYS, "source")
-    counted = counted.agg(F.sum("copies").alias("copies"), F.count("*").alias("rows")).where("copies > 0").alias("c")
+    drawn = F.sum("copies").alias("copies")
+    counted = mixed_sizes(sized, labels).groupBy(*simhash.ROW_KEYS, "source").agg(drawn).where("copies > 0").alias("c")
     keyed = docs.select(F.struct("*").alias("row"), *keys).alias("d")
     same = [F.col(f"d.{k}") == F.col(f"c.{k}") for k in simhash.ROW_KEYS]
     joined = keyed.join(counted, [*same, F.col("d.row.source").eqNullSafe(F.col("c.source"))])
-    return joined.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
+    once = joined.select("d.*", "c.source", "copies").dropDuplicates([*simhash.ROW_KEYS, "source"])
+    return once.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,11 +31,15 @@ from stockyard.session import shared_root
 # "=" only ends a key, as padding: in NAME=value the value starts behind it.
 KEY_LIKE = re.compile(r"(?<![\w+/.-])(?=[A-Za-z+/_.-]*[0-9])[A-Za-z0-9+/_.-]{16,}={0,2}(?![\w+/=.-])")
 ASSIGNED = re.compile(r"""[=:][ \t]*["']([^"'\s]{8,})["']""")
-VALUE = re.compile(r"""[=:](?=[ \t]*["']?([^\s"'<>]{5,}[^\s"'<>.,;:)\]}]))""")
+# A sign that may follow a name, and the value behind it.
+SIGN = re.compile(r"""(?<=[\w."' \t-])[=:]""")
+VALUE = re.compile(r"""[ \t]*["']?([^\s"'<>]{5,}[^\s"'<>.,;:)\]}])""")
 CREDENTIAL_NAME = re.compile(
     r"""(?i)(?:token|secret|password|passwd|passphrase|pwd|credential|(?:api|access|private|auth|secret)[_-]?key)s?"""
     r"""(?![a-z])[\w.-]{0,30}["']?[ \t]*$"""
 )
+# Every credential's name holds one of these.
+NAME_PARTS = ("token", "secret", "pass", "pwd", "credential", "key")
 CREDENTIAL_WORDS = re.compile(r"(?i)token|secret|passw|api.?key|access.?key|private.?key|credential|auth|bearer|pwd")
 PLACEHOLDER_WORDS = re.compile(r"(?i)example|sample|dummy|placeholder|changeme|your[_-]|xxxx|fake|redacted|test")
 TEST_PATHS = re.compile(r"(?i)test|example|sample|fixture|mock|doc")
@@ -86,11 +90,29 @@ def describe(value: str, before: str, after: str, path: str | None) -> list[floa
     ]
 
 
+def credential_values(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of the values that follow a credential's name, from left to right.
+
+    The search goes on behind each value, so a text is read about once.
+    """
+    sign = SIGN.search(text)
+    while sign:
+        at = sign.end()
+        before = text[max(0, sign.start() - BEFORE) : sign.start()]
+        lowered = before.lower()
+        if any(part in lowered for part in NAME_PARTS) and CREDENTIAL_NAME.search(before):
+            value = VALUE.match(text, at)
+            if value:
+                yield value.span(1)
+                at = value.end()
+        sign = SIGN.search(text, at)
+
+
 def candidates(text: str | None) -> list[tuple[int, str]]:
     """Start and value of each candidate in a text, in order; none overlap."""
     text = text or ""
     spans = {m.span(1) for m in ASSIGNED.finditer(text)} | {m.span() for m in KEY_LIKE.finditer(text)}
-    spans |= {m.span(1) for m in VALUE.finditer(text) if CREDENTIAL_NAME.search(text[max(0, m.start() - BEFORE) : m.start()])}
+    spans |= set(credential_values(text))
     found, end = [], 0
     for a, b in sorted(spans, key=lambda s: (s[0], -s[1])):
         if a >= end:

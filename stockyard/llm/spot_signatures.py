@@ -75,45 +75,81 @@ def likeness(a: Column, b: Column, at_least: float = 0.0) -> Column:
     return F.when(small < large * at_least, 0.0).otherwise(shared / (F.size(a) + F.size(b) - shared))
 
 
+def _places(sets: DataFrame, at_least: float) -> DataFrame:
+    """Where sets (``fp``, ``sigs``) meet: ``sig``, ``part``, ``fp``, for places of two sets or more.
+
+    Sets are partitioned by the logarithm of their size; alike sets lie in one partition
+    or in neighbouring ones, so a set also visits the partition after its own. Alike
+    sets of size n share at least one of the n - ceil(at_least * n) + 1 rarest signatures of
+    each, so a set is filed under those only.
+    """
+    each = sets.select("fp", F.explode("sigs").alias("sig"))
+    n = F.size("ranked")
+    first = (n - F.ceil(n * at_least - 1e-9) + 1).cast("int")
+    part = F.floor(F.log(n) / -math.log(at_least) + 1e-9)
+    filed = (
+        each.join(each.groupBy("sig").count().where("count > 1"), "sig", "left")
+        .groupBy("fp")
+        .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("count", F.lit(1)).alias("count"), "sig"))).alias("ranked"))
+        .select("fp", part.alias("part"), F.explode(F.slice("ranked", F.lit(1), first)).alias("ranked"))
+        .where("ranked.count > 1")
+        .select("fp", F.explode(F.array(F.col("part"), F.col("part") + 1)).alias("part"), "ranked.sig")
+    )
+    shared = filed.groupBy("sig", "part").agg(F.min("fp").alias("low"), F.max("fp").alias("high")).where("low < high")
+    return filed.join(shared, ["sig", "part"])
+
+
+def _alike(pairs: DataFrame, sets: DataFrame, at_least: float) -> DataFrame:
+    """Those ``pairs`` (x, y, ...) of sets whose likeness is ``at_least``."""
+    both = pairs.join(sets.toDF("x", "x_sigs"), "x").join(sets.toDF("y", "y_sigs"), "y")
+    return both.where(likeness(F.col("x_sigs"), F.col("y_sigs"), at_least) >= at_least).select(*pairs.columns)
+
+
+def linked_sets(sets: DataFrame, at_least: float = LIKENESS) -> DataFrame:
+    """``fp`` and ``component`` of the distinct sets (``fp``, ``sigs``) that are alike to another one.
+
+    The work grows with the number of sets, not with the square of a group of near
+    copies: where many sets meet, each is first compared with only two of them, the
+    ones with the lowest and the highest ``fp``, which links most of a group. After that only
+    pairs whose ends are still in different components are compared, so no link
+    between components is missed.
+    """
+    places = _places(sets, at_least).checkpoint()
+    ends = places.select("fp", F.explode(F.array("low", "high")).alias("end")).where("fp != end")
+    stars = ends.select(F.least("fp", "end").alias("x"), F.greatest("fp", "end").alias("y")).distinct()
+    found = connected_components(_alike(stars, sets, at_least)).toDF("fp", "component")
+
+    held = places.join(found, "fp", "left").select("sig", "part", "fp", F.coalesce("component", "fp").alias("component"))
+    counted = held.groupBy("sig", "part", "component").count().groupBy("sig", "part")
+    main = counted.agg(F.max_by("component", "count").alias("main"), F.count("*").alias("components")).where("components > 1")
+    held = held.join(main, ["sig", "part"]).drop("components").checkpoint()
+    others, a, b = held.where("component != main").alias("a"), F.col("a.fp"), F.col("b.fp")
+    met = (F.col("a.sig") == F.col("b.sig")) & (F.col("a.part") == F.col("b.part"))
+    apart = F.col("a.component") != F.col("b.component")
+    pairs = others.join(held.alias("b"), met & apart).select(
+        F.least(a, b).alias("x"),
+        F.greatest(a, b).alias("y"),
+        F.least("a.component", "b.component").alias("from"),
+        F.greatest("a.component", "b.component").alias("to"),
+    )
+    merged = connected_components(_alike(pairs.distinct(), sets, at_least).select("from", "to")).toDF("component", "merged")
+    lone = merged.join(found, "component", "left_anti").select(F.col("component").alias("fp"), "component")
+    return found.unionByName(lone).join(merged, "component", "left").select("fp", F.coalesce("merged", "component").alias("component"))
+
+
 def near_duplicates(docs: DataFrame, *, at_least: float = LIKENESS, carried: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, ``group``, ``component_id`` and the ``carried`` columns of each row.
 
     ``group`` names the rows reachable over pairs alike by ``at_least`` and
-    ``component_id`` is the smallest id among them.
-
-    Equal signature sets are compared once. Sets are partitioned by the logarithm of
-    their size; a pair can be alike only within a partition or between neighbours.
-    There it is compared if the two share one of their rarest signatures: alike sets
-    of size n share at least one of the n - ceil(at_least * n) + 1 rarest of each.
-    Repeated rows are returned as often as they occur, rows without an id are linked
+    ``component_id`` is the smallest id among them. Equal signature sets are compared
+    once. Repeated rows are returned as often as they occur, rows without an id are linked
     but name no component.
     """
     shared_root(docs.sparkSession)
     marked = signatures(docs.select("doc_id", "text", *carried), "text", "sigs")
-    marked = marked.select("doc_id", *carried, F.xxhash64("sigs").alias("fp"), "sigs")
-    marked = marked.checkpoint()
+    marked = marked.select("doc_id", *carried, F.xxhash64("sigs").alias("fp"), "sigs").checkpoint()
     sets = marked.groupBy("fp").agg(F.any_value("sigs").alias("sigs"))
-    each = sets.select("fp", F.explode("sigs").alias("sig"))
-    rarest = (
-        each.join(each.groupBy("sig").count(), "sig")
-        .groupBy("fp")
-        .agg(F.array_sort(F.collect_list(F.struct("count", "sig"))).alias("ranked"))
-        .withColumn("n", F.size("ranked"))
-        .withColumn("part", F.floor(F.log("n") / -math.log(at_least) + 1e-9))
-        .withColumn("first", (F.col("n") - F.ceil(F.col("n") * at_least - 1e-9) + 1).cast("int"))
-        .select("fp", "part", F.explode(F.slice("ranked", F.lit(1), F.col("first"))["sig"]).alias("sig"))
-    )
-    near = rarest.withColumn("part", F.explode(F.array(F.col("part"), F.col("part") + 1)))
-    a, b = rarest.alias("a"), near.alias("b")
-    met = (F.col("a.sig") == F.col("b.sig")) & (F.col("a.part") == F.col("b.part")) & (F.col("a.fp") != F.col("b.fp"))
-    pairs = a.join(b, met).select(F.least("a.fp", "b.fp").alias("x"), F.greatest("a.fp", "b.fp").alias("y")).distinct()
-    links = (
-        pairs.join(sets.toDF("x", "x_sigs"), "x")
-        .join(sets.toDF("y", "y_sigs"), "y")
-        .where(likeness(F.col("x_sigs"), F.col("y_sigs"), at_least) >= at_least)
-        .select("x", "y")
-    )
-    found = connected_components(links).withColumnRenamed("node", "fp")
+    found = linked_sets(sets, at_least)
     firsts = marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")).join(found, "fp", "left")
     firsts = firsts.withColumn("component", F.coalesce("component", "fp"))
     smallest = firsts.groupBy("component").agg(F.min("first_id").alias("component_id"))

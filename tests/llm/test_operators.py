@@ -5,6 +5,7 @@ import itertools
 import os
 import random
 import textwrap
+import time
 
 import numpy as np
 import pytest
@@ -118,22 +119,47 @@ def test_spot_signatures(spark, docs):
     assert found[100] == found[101] == 0 and found[5] == 5 and found[201] == found[200]
 
 
-def test_near_duplicates_by_signatures_match_all_pairs(spark):
-    rng = random.Random(9)
+def all_pairs_groups(sets):
+    """The smallest position reachable from each set over pairs with a Jaccard index of 0.8 or more."""
+    group = list(range(len(sets)))
+    for i, j in itertools.combinations(range(len(sets)), 2):
+        if len(sets[i] & sets[j]) / len(sets[i] | sets[j]) >= 0.8:
+            low, high = sorted((group[i], group[j]))
+            group = [low if g == high else g for g in group]
+    return group
+
+
+def some_edited_copies(rng):
     texts = []
     for _ in range(12):
         parts = [f"the {words(rng, 2)}" for _ in range(40)]
         for changed in (0, 2, 4, 12):
             texts.append(" ".join(parts[changed:] + [f"the {words(rng, 2)}" for _ in range(changed)]))
+    return texts
+
+
+def a_large_group_that_drifts(rng):
+    """Copies of copies: neighbours are alike, the first and the last are not."""
+    parts, texts = [f"the {words(rng, 2)}" for _ in range(30)], []
+    for _ in range(160):
+        parts[rng.randrange(30)] = f"the {words(rng, 2)}"
+        texts.append(" ".join(parts))
+        edited = list(parts)
+        for _ in range(rng.randrange(6)):
+            edited[rng.randrange(30)] = f"the {words(rng, 2)}"
+        texts.append(" ".join(edited))
+    return texts
+
+
+@pytest.mark.parametrize("made_up_texts", [some_edited_copies, a_large_group_that_drifts])
+def test_near_duplicates_by_signatures_match_all_pairs(spark, made_up_texts):
+    texts = made_up_texts(random.Random(9))
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     sets = [set(r.s) for r in spot_signatures.signatures(df, "text", "s").orderBy("doc_id").collect()]
-    group = list(range(len(sets)))
-    for i, j in itertools.combinations(range(len(sets)), 2):
-        if len(sets[i] & sets[j]) / len(sets[i] | sets[j]) >= 0.8:
-            low, high = sorted((group[i], group[j]))
-            group = [low if g == high else g for g in group]
+    group = all_pairs_groups(sets)
     got = {r.doc_id: r.component_id for r in spot_signatures.near_duplicates(df).collect()}
     assert [got[i] for i in range(len(sets))] == group and len(set(group)) < len(sets)
+    assert spot_signatures.near_duplicates(df.limit(0)).count() == 0
 
 
 @pytest.mark.parametrize("rows_per_bucket", [4, 5000])
@@ -334,3 +360,20 @@ def test_unquoted_values_of_credentials_are_found(spark):
     docs = spark.createDataFrame([*rows, (9, "The password: required. Secretary: Johnson", None)], "doc_id long, text string, source string")
     got = secret_scan.scan_secrets(docs).where("is_secret").select("doc_id", "value").collect()
     assert sorted(map(tuple, got)) == list(enumerate(secrets))
+
+
+@pytest.mark.parametrize("piece", ["=", ":", "a=b&", "token=", "key: ", "password:", '="', "x1."])
+def test_secrets_of_long_texts_are_found_in_linear_time(piece):
+    text = piece * (1_000_000 // len(piece))
+    start = time.process_time()
+    secret_scan.candidates(text)
+    assert time.process_time() - start < 2
+
+
+def test_mixed_documents_share_copies_among_repeated_rows(spark):
+    rows = [(1, "a b c", "en", "s", 5, 1)] * 40 + [(i, f"w{i} x y", "en", "s", 5, 1) for i in range(2, 42)]
+    docs = spark.createDataFrame(rows, DOCS)
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    mixed = jobs.mixed_documents(docs, labels)
+    sized = docs.select("doc_id", "source", F.lit(3).cast("long").alias("size"))
+    assert mixed.columns == docs.columns and mixed.count() == jobs.mixed_sizes(sized, labels).agg(F.sum("copies")).first()[0]
