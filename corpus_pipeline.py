@@ -17,12 +17,12 @@ from stockyard.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told; ``lang`` is filled in where it was missing."""
+    """Documents that are written in a language; ``lang`` is filled in where it was missing and can be told for sure."""
     model = language_id.train(docs)
-    told = docs.withColumn("_told", language_id.language(model)["lang"])
+    told = docs.withColumn("_told", language_id.language(model))
     if model.languages:
-        told = told.where(F.col("_told") != language_id.UNDETERMINED)
-    lang = F.coalesce("lang", F.when(F.col("_told") != language_id.UNDETERMINED, F.col("_told")))
+        told = told.where(F.col("_told.lang") != language_id.UNDETERMINED)
+    lang = F.coalesce("lang", F.when(~F.col("_told.ambiguous"), F.col("_told.lang")))
     return told.withColumn("lang", lang).select(*docs.columns)
 
 
