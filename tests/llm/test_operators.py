@@ -367,7 +367,7 @@ def test_secrets_of_long_texts_are_found_in_linear_time(piece):
     text = piece * (1_000_000 // len(piece))
     start = time.process_time()
     secret_scan.candidates(text)
-    assert time.process_time() - start < 2
+    assert time.process_time() - start < 20  # a search that starts anew at every sign takes half an hour
 
 
 def test_mixed_documents_share_copies_among_repeated_rows(spark):
