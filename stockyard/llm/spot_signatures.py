@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +26,7 @@ REACH = 3
 ROWS_PER_BUCKET = 5_000
 BROADCAST_ROWS = 500_000
 LIKENESS = 0.8
+SLOTS = 1 << 18
 # Common words of English, German, French and Spanish that anchor a chain.
 ANCHORS = (
     "a an and are as at be by for from has have in is it of on or that the this to was were with "
@@ -44,7 +44,7 @@ def signatures(docs: DataFrame, text: str, name: str, *, anchors: list[str] = AN
     without signatures has one instead, the hash of all its words, so equal texts
     still match; NULL counts as an empty text.
     """
-    spaced = reduce(lambda t, c: F.replace(t, F.lit(c), F.lit(" ")), BREAKS, F.lower(F.coalesce(text, F.lit(""))))
+    spaced = F.translate(F.lower(F.coalesce(text, F.lit(""))), BREAKS, " " * len(BREAKS))
 
     def word(at: Column) -> Column:
         return F.get("_words", at)
@@ -76,27 +76,36 @@ def likeness(a: Column, b: Column, at_least: float = 0.0) -> Column:
 
 
 def _places(sets: DataFrame, at_least: float) -> DataFrame:
-    """Where sets (``fp``, ``sigs``) meet: ``sig``, ``part``, ``fp``, for places of two sets or more.
+    """Where sets (``fp``, ``sigs``) meet: ``sig``, ``part``, ``fp`` and the ``low`` and ``high`` ends of all ``fp`` there.
 
     Sets are partitioned by the logarithm of their size; alike sets lie in one partition
-    or in neighbouring ones, so a set also visits the partition after its own. Alike
-    sets of size n share at least one of the n - ceil(at_least * n) + 1 rarest signatures of
-    each, so a set is filed under those only.
+    or in neighbouring ones, so a set also visits the partition after its own. With all
+    signatures in one order, alike sets of size n share at least one of the first
+    n - ceil(at_least * n) + 1 of each, so a set is filed under those only. Rare
+    signatures come first: signatures are counted in a table of ``SLOTS`` hash slots, which
+    never outgrows a broadcast, and signatures of one slot go by value.
     """
-    each = sets.select("fp", F.explode("sigs").alias("sig"))
+    slot = F.pmod("sig", F.lit(SLOTS)).cast("int").alias("slot")
+    each = sets.select("fp", F.explode("sigs").alias("sig")).select("fp", "sig", slot)
     n = F.size("ranked")
     first = (n - F.ceil(n * at_least - 1e-9) + 1).cast("int")
-    part = F.floor(F.log(n) / -math.log(at_least) + 1e-9)
-    filed = (
-        each.join(each.groupBy("sig").count().where("count > 1"), "sig", "left")
+    part = F.floor(F.log(n) / -math.log(at_least) + 1e-9).cast("int")
+    rarest = (
+        each.join(F.broadcast(each.groupBy("slot").count()), "slot")
         .groupBy("fp")
-        .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("count", F.lit(1)).alias("count"), "sig"))).alias("ranked"))
-        .select("fp", part.alias("part"), F.explode(F.slice("ranked", F.lit(1), first)).alias("ranked"))
-        .where("ranked.count > 1")
-        .select("fp", F.explode(F.array(F.col("part"), F.col("part") + 1)).alias("part"), "ranked.sig")
+        .agg(F.array_sort(F.collect_list(F.struct("count", "sig"))).alias("ranked"))
+        .select("fp", part.alias("part"), F.slice("ranked", F.lit(1), first)["sig"].alias("sigs"))
+        .checkpoint()
     )
-    shared = filed.groupBy("sig", "part").agg(F.min("fp").alias("low"), F.max("fp").alias("high")).where("low < high")
-    return filed.join(shared, ["sig", "part"])
+    filed = rarest.select("fp", "part", F.explode("sigs").alias("sig"))
+
+    def shared(rows: DataFrame, *place: str) -> DataFrame:
+        ends = rows.groupBy(*place).agg(F.min("fp").alias("low"), F.max("fp").alias("high"))
+        return ends.where("low < high")
+
+    met = filed.join(shared(filed, "sig").select("sig"), "sig", "left_semi")
+    met = met.select("fp", "sig", F.explode(F.array(F.col("part"), F.col("part") + 1)).alias("part"))
+    return met.join(shared(met, "sig", "part"), ["sig", "part"])
 
 
 def _alike(pairs: DataFrame, sets: DataFrame, at_least: float) -> DataFrame:
