@@ -65,9 +65,9 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sized_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``source``, ``length`` in words and ``cluster``, shared by near-duplicate texts."""
+    """``doc_id``, ``source``, ``length`` in words and ``cluster``, shared by near copies (SimHash)."""
     sized = docs.select("doc_id", "text", "source", mixing.word_count(F.col("text")).alias("length"))
-    found = spot_signatures.near_duplicates(sized, carried=["source", "length"])
+    found = simhash.near_duplicates(sized, carried=["source", "length"])
     return found.select("doc_id", "source", "length", F.col("group").alias("cluster")).checkpoint()
 
 

@@ -17,7 +17,7 @@ slices and no link is missed.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 
 import numpy as np
@@ -117,8 +117,9 @@ def near_duplicates(
     text: str = "text",
     words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per document: ``doc_id``, ``text_key``, ``row_key``, ``simhash``, ``group``, ``component_id``.
+    """One row per document: ``doc_id``, ``text_key``, ``row_key``, ``simhash``, ``group``, ``component_id``, ``carried``.
 
     ``group`` names the set of documents reachable over links and
     ``component_id`` is the smallest id in it. ``text_key`` and
@@ -133,6 +134,7 @@ def near_duplicates(
         F.col(id_column).alias("doc_id"),
         *row_keys(F.col(id_column), F.col(text)),
         simhash_column(text, words).alias("simhash"),
+        *carried,
     ).checkpoint()
     distinct = marked.groupBy("simhash").agg(F.min("doc_id").alias("first_id"))
     found = connected_components(linked_fingerprints(distinct.select("simhash"), max_distance))
@@ -141,7 +143,7 @@ def near_duplicates(
     )
     smallest = labels.groupBy("group").agg(F.min("first_id").alias("component_id"))
     labels = labels.drop("first_id").join(smallest, "group")
-    return marked.join(labels, "simhash").select("doc_id", *ROW_KEYS, "simhash", "group", "component_id")
+    return marked.join(labels, "simhash").select("doc_id", *ROW_KEYS, "simhash", "group", "component_id", *carried)
 
 
 def keep_one_per_group(
