@@ -20,10 +20,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from stockyard.jobs import analytics, checks, columns, generic_tests, io, models, operators, prices
+from stockyard.jobs import analytics, checks, columns, generic_tests, history, io, models, operators, prices
 from stockyard.session import apply_scale_settings, folder_bytes
 
-MODULES = (models, checks, columns, generic_tests, operators, io, analytics, prices)
+MODULES = (models, checks, columns, generic_tests, operators, io, analytics, prices, history)
 
 
 def available_jobs() -> dict:
