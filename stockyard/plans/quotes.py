@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockyard.functions.columns import order_within
 from stockyard.plans.prices import usable
 from stockyard.sources.catalog import Warehouse
+from stockyard.streaming.sinks import BatchLog
 
 
 def judged_quotes(ticks: DataFrame) -> DataFrame:
@@ -33,28 +34,29 @@ def judged_quotes(ticks: DataFrame) -> DataFrame:
 
 
 def clean_quotes(wh: Warehouse, ticks: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Store the clean quotes as ``quotes`` and the others, with their reason, as ``rejected_quotes``."""
+    """Store the clean quotes as ``quotes`` and the others, with their reason, as ``rejected_quotes``.
+
+    The feed is judged and written once, in two folders that the two tables then read.
+    """
     judged = judged_quotes(ticks)
-    stored = wh.replace_all(
-        {
-            "quotes": judged.where("reason IS NULL").drop("reason"),
-            "rejected_quotes": judged.where("reason IS NOT NULL"),
-        }
-    )
-    return stored["quotes"], stored["rejected_quotes"]
+    wh.ensure_namespace()
+    path = wh.write_version("judged_quotes", judged.withColumn("clean", F.col("reason").isNull()), ["clean"])
+    wh.point("quotes", f"{path}/clean=true", judged.drop("reason").schema)
+    wh.point("rejected_quotes", f"{path}/clean=false", judged.schema)
+    return wh.table("quotes"), wh.table("rejected_quotes")
 
 
-def merge_bars(current: DataFrame | None, ticks: DataFrame, load: dt.date) -> DataFrame:
-    """``current`` bars revised by the ``ticks`` that the load named ``load`` brings in.
+BAR_PIECE = "symbol string, Date timestamp, opened decimal(38,0), Open double, closed decimal(38,0), Close double"
 
-    Besides Open and Close per symbol and UTC day, a bar keeps the places of both
-    quotes within the day (``opened``, ``closed``), so late quotes revise it without
-    the earlier ones; ``first_close``, its Close after the first load; and the names
-    of its ``loads``. Ticks without symbol, time or price are ignored. Merging a load
-    again changes nothing.
+
+def bar_pieces(ticks: DataFrame) -> DataFrame:
+    """What one load adds to the daily bars: Open and Close per symbol and UTC day, from its own quotes.
+
+    ``opened`` and ``closed`` are the places of both quotes within the day, by which pieces of
+    several loads merge. Ticks without symbol, time or price are ignored.
     """
     order = order_within("ts", "Date", "tick_id")
-    bars = (
+    return (
         ticks.where("symbol IS NOT NULL AND ts IS NOT NULL AND price IS NOT NULL")
         .withColumn("Date", F.date_trunc("day", "ts"))
         .groupBy("symbol", "Date")
@@ -64,36 +66,29 @@ def merge_bars(current: DataFrame | None, ticks: DataFrame, load: dt.date) -> Da
             F.max(order).alias("closed"),
             F.max_by("price", order).alias("Close"),
         )
-        .withColumns({"first_close": F.col("Close"), "loads": F.array(F.lit(load))})
     )
-    if current is None:
-        return bars
-    return (
-        current.unionByName(bars)
-        .groupBy("symbol", "Date")
-        .agg(
-            F.min("opened").alias("opened"),
-            F.min_by("Open", "opened").alias("Open"),
-            F.max("closed").alias("closed"),
-            F.max_by("Close", "closed").alias("Close"),
-            F.min_by("first_close", F.col("loads")[0]).alias("first_close"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("loads")))).alias("loads"),
-        )
+
+
+def merged_bars(log: BatchLog, spark: SparkSession) -> DataFrame:
+    """The daily bars after all loads: symbol, Date, Open, Close, first_close (after the first load) and loads."""
+    return log.read(spark).groupBy("symbol", "Date").agg(
+        F.min_by("Open", "opened").alias("Open"),
+        F.max_by("Close", "closed").alias("Close"),
+        F.min_by("Close", "batch_id").alias("first_close"),
+        F.count("*").alias("loads"),
     )
 
 
-def load_months(wh: Warehouse, ticks: DataFrame, table: str = "quote_bars") -> DataFrame:
-    """Empty ``table``, then fill it with one load per UTC month of ``received_at``, in order.
+def load_months(log: BatchLog, ticks: DataFrame) -> None:
+    """One load per UTC month of ``received_at``, in order, numbered like 202401.
 
-    Each load reads its own month of the feed only and replaces the stored bars, one
-    row per symbol and day, by a new version.
+    Each load reads its own month of the feed and adds its pieces to ``log``; bars without
+    new quotes are not touched. Repeating a load changes nothing.
     """
     month = F.to_date(F.date_trunc("month", "received_at")).alias("month")
     months = [r.month for r in ticks.where("received_at IS NOT NULL").select(month).distinct().orderBy("month").collect()]
-    current = wh.replace(table, merge_bars(None, ticks.limit(0), dt.date(1970, 1, 1)))
     for first in months:
         start = dt.datetime(first.year, first.month, 1, tzinfo=dt.timezone.utc)
         end = start.replace(year=first.year + first.month // 12, month=first.month % 12 + 1)
         arrived = ticks.where((F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(end)))
-        current = wh.replace(table, merge_bars(current, arrived, first))
-    return current
+        log.writer(bar_pieces)(arrived, first.year * 100 + first.month)

@@ -11,9 +11,11 @@ from stockyard.checks.suite import evaluate, schema
 from stockyard.jobs import analytics, checks, io, models, operators
 from stockyard.plans import extract, profiles, quotes
 from stockyard.plans.analytics import drop_redelivered_ticks
+from stockyard.schemas import TICKS
 from stockyard.session import run_folder
 from stockyard.sources.catalog import Warehouse
 from stockyard.sources.tables import read_table
+from stockyard.streaming.sinks import BatchLog
 
 
 def test_schema_checks_on_landed_profiles(spark, sf001):
@@ -113,14 +115,24 @@ def test_repeated_load_changes_no_bar(spark):
         at = [(i, s, dt.datetime(2024, 1, 31, h, tzinfo=dt.timezone.utc), p) for i, s, h, p in rows]
         return spark.createDataFrame(at, "tick_id long, symbol string, ts timestamp, price double")
 
-    january, february = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
-    first = ticks((1, "A", 10, 5.0), (2, "A", 12, 6.0), (3, "B", 9, 1.0))
-    late = ticks((4, "A", 9, 4.0), (5, "A", 13, 7.0))
-    bars = quotes.merge_bars(quotes.merge_bars(None, first, january), late, february)
-    got = {r.symbol: (r.Open, r.Close, r.first_close, len(r.loads)) for r in bars.collect()}
-    assert got == {"A": (4.0, 7.0, 6.0, 2), "B": (1.0, 1.0, 1.0, 1)}
-    for again, load in ((first, january), (late, february)):
-        assert quotes.merge_bars(bars, again, load).exceptAll(bars).count() == 0
+    log = BatchLog(run_folder(spark, "bars-test"), quotes.BAR_PIECE)
+    assert quotes.merged_bars(log, spark).count() == 0
+    loads = {202401: ticks((1, "A", 10, 5.0), (2, "A", 12, 6.0), (3, "B", 9, 1.0)), 202402: ticks((4, "A", 9, 4.0), (5, "A", 13, 7.0))}
+    for _ in range(2):
+        for month, arrived in loads.items():
+            log.writer(quotes.bar_pieces)(arrived, month)
+        got = {r.symbol: (r.Open, r.Close, r.first_close, r.loads) for r in quotes.merged_bars(log, spark).collect()}
+        assert got == {"A": (4.0, 7.0, 6.0, 2), "B": (1.0, 1.0, 1.0, 1)}
+
+
+def test_quotes_are_stored_when_all_or_none_are_clean(spark):
+    wh = Warehouse(spark, "clean_quotes_test")
+    at = dt.datetime(2024, 1, 31, 9, tzinfo=dt.timezone.utc)
+    for price, sizes in ((2.0, [1, 0]), (-2.0, [0, 1])):
+        feed = spark.createDataFrame([(1, " a ", at, price, 5, "X", at)], TICKS)
+        stored = quotes.clean_quotes(wh, feed)
+        assert [t.count() for t in stored] == sizes and stored[0].columns == feed.columns
+        assert [wh.table(t).count() for t in ("quotes", "rejected_quotes")] == sizes
 
 
 def test_merged_profiles_keep_symbols_that_the_payloads_lack(spark, sf001):
