@@ -15,15 +15,20 @@ SYSTEM = "system"
 TURNS_PER_PART = 64
 
 
+def _plain(words: Column) -> Column:
+    """``words`` in which no control mark begins: a space parts its first two characters."""
+    return F.replace(words, F.lit("<|"), F.lit("< |"))
+
+
 def _segment(turn: Column, speaker: Column) -> list[Column]:
     """Header and body of one rendered turn."""
-    name = F.coalesce(turn["role"], F.lit("unknown"))
+    name = F.translate(_plain(F.coalesce(turn["role"], F.lit("unknown"))), "\r\n", "  ")
     header = (
-        F.when(name == SYSTEM, F.lit(SYSTEM))
+        F.when(turn["role"] == SYSTEM, F.lit(SYSTEM))
         .when(turn["role"] == speaker, F.lit("assistant"))
         .otherwise(F.concat(F.lit("user name="), name))
     )
-    body = F.concat(F.coalesce(turn["text"], F.lit("")), F.lit(END))
+    body = F.concat(_plain(F.coalesce(turn["text"], F.lit(""))), F.lit(END))
     return [F.concat(F.lit(START), header, F.lit("\n")), body]
 
 
@@ -39,7 +44,9 @@ def perspectives(conversations: DataFrame, *, turns_per_part: int = TURNS_PER_PA
     Every named speaker but 'system' is a participant; a conversation without one
     has no perspective. Turns without a role come from a user named 'unknown',
     NULL texts are empty, turns without a number come first. Exact repeats of a
-    turn count once; different texts under one number stay, in text order.
+    turn count once; different texts under one number stay, in text order. Control
+    marks inside a text or a speaker's name are written with a space, so nobody can
+    speak in another's name.
     """
     part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0)).alias("part")
     turns = (
