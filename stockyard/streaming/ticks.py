@@ -10,8 +10,8 @@ rows. The final result is read from the log as a batch DataFrame.
   late a tick arrives.
 * The last price per symbol is a stateful aggregation whose state is one row
   per symbol.
-* Late-tick counts group by arrival hour; the feed arrives in ``received_at``
-  order, so a watermark on it lets Spark drop the state of closed hours.
+* Late-tick counts group by arrival hour and keep no streaming state either: every
+  batch writes its own counts, and the reader adds them up.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from stockyard.schemas import TICKS
 from stockyard.streaming.sinks import BatchLog
 
 LATE_AFTER_SECONDS = 60
+FILES_PER_TRIGGER = 1000
 
 # Rows of one batch in each log, so an empty log reads as an empty table.
 MINUTE_BAR_PIECE = (
@@ -35,18 +36,13 @@ LAST_PRICE_ROW = "symbol string, ts timestamp, price double, tick_id bigint"
 LATE_TICKS_ROW = "symbol string, hour timestamp, ticks bigint, late_ticks bigint"
 
 
-def read_tick_stream(spark: SparkSession, folder: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_tick_stream(spark: SparkSession, folder: str, *, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """The quote feed: Parquet files arriving in ``folder`` (a glob is allowed).
 
-    Files that land together carry no order among themselves, so by default a
-    trigger takes every new file and the arrival-time watermark only moves
-    between deliveries. Limit ``max_files_per_trigger`` only when each file
-    holds a later arrival range than the one before.
+    The jobs below accept ticks in any order, so a backlog is taken in batches of
+    ``max_files_per_trigger`` files rather than at once.
     """
-    reader = spark.readStream.schema(TICKS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return spark.readStream.schema(TICKS).option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder)
 
 
 def _priced(ticks: DataFrame) -> DataFrame:
