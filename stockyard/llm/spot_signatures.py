@@ -117,11 +117,11 @@ def _alike(pairs: DataFrame, sets: DataFrame, at_least: float) -> DataFrame:
 def linked_sets(sets: DataFrame, at_least: float = LIKENESS) -> DataFrame:
     """``fp`` and ``component`` of the distinct sets (``fp``, ``sigs``) that are alike to another one.
 
-    The work grows with the number of sets, not with the square of a group of near
-    copies: where many sets meet, each is first compared with only two of them, the
-    ones with the lowest and the highest ``fp``, which links most of a group. After that only
-    pairs whose ends are still in different components are compared, so no link
-    between components is missed.
+    Where many sets meet, each is first compared with only two of them, the ones with the
+    lowest and the highest ``fp``. After that only pairs whose ends are still in different
+    components are compared, so no link between components is missed. A group whose
+    members are alike costs little; among many copies of one text that are not alike to
+    each other every pair is compared.
     """
     places = _places(sets, at_least).checkpoint()
     ends = places.select("fp", F.explode(F.array("low", "high")).alias("end")).where("fp != end")
