@@ -106,7 +106,7 @@ def start_minute_bars(ticks_stream: DataFrame, sink: str, checkpoint: str, *, av
     writer = ticks_stream.writeStream.foreachBatch(BatchLog(sink).writer(minute_bar_partials)).option(
         "checkpointLocation", checkpoint
     )
-    return _trigger(writer, available_now).start()
+    return triggered(writer, available_now).start()
 
 
 def read_minute_bars(spark: SparkSession, sink: str) -> DataFrame:
@@ -139,7 +139,7 @@ def start_last_price(ticks_stream: DataFrame, sink: str, checkpoint: str, *, ava
         .foreachBatch(BatchLog(sink).writer())
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, available_now).start()
+    return triggered(writer, available_now).start()
 
 
 def read_last_price(spark: SparkSession, sink: str) -> DataFrame:
@@ -181,7 +181,7 @@ def start_late_ticks(ticks_stream: DataFrame, sink: str, checkpoint: str, *, ava
     writer = ticks_stream.writeStream.foreachBatch(BatchLog(sink).writer(late_tick_partials)).option(
         "checkpointLocation", checkpoint
     )
-    return _trigger(writer, available_now).start()
+    return triggered(writer, available_now).start()
 
 
 def read_late_ticks(spark: SparkSession, sink: str) -> DataFrame:
@@ -192,7 +192,7 @@ def compact_late_ticks(spark: SparkSession, sink: str) -> int | None:
     return BatchLog(sink).compact(spark, merge_late_ticks)
 
 
-def _trigger(writer, available_now: bool):
+def triggered(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stockyard.schemas import TICKS
 from stockyard.session import run_folder
+from stockyard.streaming import silence
 from stockyard.streaming import ticks as S
 
 UTC = dt.timezone.utc
@@ -97,3 +98,51 @@ def test_empty_logs_read_as_empty_tables(spark):
     assert S.read_minute_bars(spark, f"{root}/a").count() == 0
     assert S.read_last_price(spark, f"{root}/b").columns == ["symbol", "ts", "price", "tick_id"]
     assert S.read_late_ticks(spark, f"{root}/c").count() == 0
+
+
+def at(day, hour, minute=0):
+    return dt.datetime(2024, 3, day, hour, minute, tzinfo=UTC)
+
+
+def test_silence_is_alerted_once_and_before_the_next_tick(spark):
+    """Made-up arrivals from Friday 1 March to Monday 4 March, delivered in four batches."""
+    arrived = [
+        [("A", at(1, 14)), ("A", at(1, 15, 30)), ("B", at(1, 15, 59)), ("X", at(1, 16, 10))],
+        [("X", at(1, 16, 45)), ("B", at(1, 16, 59)), (None, at(1, 17, 5))],
+        [("A", at(1, 18)), ("B", at(1, 18)), ("A", at(1, 19)), ("X", at(2, 16)), ("X", at(2, 18))],
+        [("A", at(4, 15)), ("A", at(4, 16)), ("X", at(4, 16, 30)), ("X", None)],
+    ]
+    root = run_folder(spark, "silence-test")
+    tracked = spark.createDataFrame([("A",), ("B",), ("B",), (None,), ("C",)], "symbol string")
+    rounds = []
+    for i, batch in enumerate(arrived):
+        rows = [(i, symbol, None, None, None, None, moment) for symbol, moment in batch]
+        spark.createDataFrame(rows, TICKS).coalesce(1).write.parquet(f"{root}/feed/slice-{i}")
+        stream = S.read_tick_stream(spark, f"{root}/feed/slice-*")
+        S.run_to_end(silence.start_silence_alerts(stream, tracked, f"{root}/sink", f"{root}/checkpoint"))
+        raised = silence.read_alerts(spark, f"{root}/sink")
+        rounds.append({(r.symbol, r.a) for r in raised.select("symbol", F.date_format("silent_from", "d HH:mm").alias("a")).collect()})
+        assert raised.count() == len(rounds[-1])
+        if i == 2:
+            silence.compact_silences(spark, f"{root}/sink")
+    # By hand: a pause of exactly an hour (B from 17:00, A from 18:00 and on Monday) is no silence.
+    assert rounds[0] == {("C", "1 15:00")}
+    assert rounds[1] - rounds[0] == {("A", "1 15:30")}
+    assert rounds[2] - rounds[1] == {("B", "1 16:59"), ("A", "1 19:00"), ("B", "1 18:00")}
+    assert rounds[3] - rounds[2] == {("B", "4 15:00"), ("C", "4 15:00")}
+    spans = [F.date_format(c, "d HH:mm").alias(c) for c in ("silent_from", "silent_until")]
+    final = sorted(tuple(r) for r in silence.read_silences(spark, f"{root}/sink", tracked).select("symbol", *spans).collect())
+    assert final == [
+        ("A", "1 15:30", "1 18:00"),
+        ("A", "1 19:00", "1 21:00"),
+        ("B", "1 16:59", "1 18:00"),
+        ("B", "1 18:00", "1 21:00"),
+        ("B", "4 15:00", "4 16:30"),
+        ("C", "1 15:00", "1 21:00"),
+        ("C", "4 15:00", "4 16:30"),
+    ]
+
+
+def test_silences_of_an_empty_feed(spark):
+    tracked = spark.createDataFrame([("A",)], "symbol string")
+    assert silence.read_silences(spark, f"{run_folder(spark, 'silence-empty')}/sink", tracked).count() == 0
