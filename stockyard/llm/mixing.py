@@ -21,6 +21,7 @@ from stockyard.session import shared_root
 WEIGHTS = (1, 2, 3)
 MAX_EPOCHS = 3
 SLICES = 1024
+EXCHANGES = 4
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -78,6 +79,52 @@ def _draw(rows: DataFrame) -> DataFrame:
     )
 
 
+def _exchange(rows: DataFrame) -> DataFrame:
+    """Bring each source nearer to its budget ``_part`` by drawing a document more, putting one back or swapping two.
+
+    Each of ``EXCHANGES`` steps makes the change whose sizes differ by closest to what
+    the source still lacks. One drawn and one other document of each size stand for
+    all of that size. A source of n words has at most sqrt(2 n) different sizes, so
+    its candidates fit into one task whatever its number of documents.
+    """
+    source, drawn, size, lacks = Window.partitionBy("_source"), F.col("_drawn"), F.col("size"), F.col("_lacks")
+    in_order = source.orderBy("_wanted", "_drawn", "at")
+    held = F.sum(F.when(drawn, size * F.col("rows")).otherwise(0)).over(source)
+    sizes = (
+        rows.groupBy("_source", "_drawn", "size")
+        .agg(F.min(F.struct("_slice", "_row")).alias("at"), F.count("*").alias("rows"), F.max("_part").alias("_part"))
+        .withColumns({"_lacks": F.col("_part") - held, "_before": drawn})
+    )
+
+    def change(back: Column | None, more: Column | None) -> Column:
+        place = [(F.lit(None) if c is None else c["at"]).cast("struct<_slice:bigint,_row:int>") for c in (back, more)]
+        words = (F.lit(0) if more is None else more["size"]) - (F.lit(0) if back is None else back["size"])
+        words = words.cast("long")
+        return F.struct(F.abs(lacks - words).alias("off"), words.alias("words"), place[0].alias("back"), place[1].alias("more"))
+
+    for _ in range(EXCHANGES):
+        this = F.struct("size", "at")
+        offered = F.when(~drawn, this)
+        near = {
+            "_smaller": F.last(offered, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
+            "_larger": F.first(offered, ignorenulls=True).over(in_order.rowsBetween(0, Window.unboundedFollowing)),
+        }
+        swaps = [F.when(F.col(c).isNotNull(), change(this, F.col(c))) for c in near]
+        best = F.when(drawn, F.least(change(this, None), *swaps)).otherwise(change(None, this))
+        helps = F.col("_best.off") < F.abs(lacks)
+        moved = F.coalesce(helps & ((F.col("at") == F.col("_best.back")) | (F.col("at") == F.col("_best.more"))), F.lit(False))
+        sizes = (
+            sizes.withColumn("_wanted", F.when(drawn, size + lacks).otherwise(size))
+            .withColumns(near)
+            .withColumn("_best", best)
+            .withColumn("_best", F.min("_best").over(source))
+            .withColumns({"_drawn": drawn != moved, "_lacks": lacks - F.when(helps, F.col("_best.words")).otherwise(0)})
+        )
+    changed = sizes.where("_drawn != _before").select("_source", "at.*", F.lit(True).alias("_changes"))
+    now = drawn != F.coalesce("_changes", F.lit(False))
+    return rows.join(changed, ["_source", "_slice", "_row"], "left").withColumn("_drawn", now)
+
+
 def mix(
     docs: DataFrame, *, weights: tuple[int, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS, seed: int = 0
 ) -> DataFrame:
@@ -86,15 +133,16 @@ def mix(
     ``docs`` has ``doc_id``, ``source``, ``size`` and ``quality`` (a positive
     weight; NULL counts as 1, and zero or less comes after all others); further
     columns are returned as they are, so keep them narrow. The result adds
-    ``source_size``, ``target`` and ``copies``.
+    ``source_size``, ``target`` and ``copies``, in place of input columns of these names.
 
     Only whole documents are taken. One too large for what is left of its source's
-    budget is passed over and the draw goes on once more behind it; last, the one
-    document whose size comes closest to the remaining gap is added if that brings
-    the source nearer to its target. NULL sources form a source. Draws depend on
+    budget is passed over and the draw goes on once more behind it; last, a source
+    that is off its target draws a document more, puts one back or swaps two, up to
+    ``EXCHANGES`` times, as long as that brings it nearer. NULL sources form a source. Draws depend on
     ``doc_id``, so reruns agree; repeated rows are drawn one by one.
     """
     shared_root(docs.sparkSession)
+    docs = docs.drop("source_size", "target", "copies")
     draw = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + F.lit(0.5)) / float(1 << 52)
     quality = F.greatest(F.coalesce("quality", F.lit(1.0)), F.lit(1e-9))
     name = F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_source")  # never NULL, so it can be joined on
@@ -111,17 +159,5 @@ def mix(
         .drop("source")
     )
     drawn = _draw(_draw(keyed.join(targets, "_source").withColumn("_drawn", F.col("size") == 0)))
-    left = drawn.groupBy("_source").agg((F.max("_part") - F.sum(F.when(F.col("_drawn"), F.col("size")).otherwise(0))).alias("_left"))
-    off = F.abs(F.col("size") - F.col("_left"))
-    closing = (
-        drawn.where("NOT _drawn")
-        .join(left, "_source")
-        .where(off < F.col("_left"))
-        .groupBy("_source")
-        .agg(F.min(F.struct(off.alias("off"), "_slice", "_row")).alias("c"))
-        .select("_source", "c._slice", "c._row", F.lit(True).alias("_closes"))
-    )
-    extra = F.when(F.col("_drawn") | F.col("_closes"), 1).otherwise(0)
-    return drawn.join(closing, ["_source", "_slice", "_row"], "left").select(
-        *docs.columns, "source_size", "target", (F.col("_epochs") + extra).cast("int").alias("copies")
-    )
+    extra = F.when(F.col("_drawn"), 1).otherwise(0)
+    return _exchange(drawn).select(*docs.columns, "source_size", "target", (F.col("_epochs") + extra).cast("int").alias("copies"))
