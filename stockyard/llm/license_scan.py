@@ -23,8 +23,10 @@ LINE_BREAKS = r"\r\n|[\n\r]"
 PROSE = (
     "also and are as by disclaimer doctrines for holder holders if in including interest interests is law laws "
     "license licenses like line more notice notices of on or owner owners ownership patent permission permissions "
-    "protection resulting right rights statement statements status that the then those to treaty"
-).split()
+    "protection resulting right rights statement statements status that then those to treaty"
+).split() + ["the software and"]
+# Words of sentences, which no list of years and holders has; text with one of them is not part of a statement.
+SENTENCE = "are che est is ist nicht que that was were which you".split()
 # What comes after a copyright statement, so that its end is known without line breaks.
 AFTER_STATEMENT = [
     "permission is hereby granted",
@@ -38,15 +40,27 @@ AFTER_STATEMENT = [
     "this program comes with",
     "this library is free software",
     "gnomovision comes with",
+    "gnu general public license version",
+    "gnu lesser general public license version",
+    "gnu affero general public license version",
+    "apache license version 2 0 january",
+    "mozilla public license version",
+    "creative commons legal code",
+    "creative commons attribution",
+    "attribution 4 0 international",
+    "attribution sharealike 4 0 international",
 ]
 GAP = r"[ \n]"
 YEAR = r"(?:\d{4}|yyyy|year)\b"
-STATEMENT = rf"(?:copyright{GAP}(?!(?:{'|'.join(PROSE)})\b)\w|c{GAP}{YEAR})"
+STATEMENT = rf"(?:copyright{GAP}(?!(?:{'|'.join(PROSE).replace(' ', GAP)})\b)\w|c{GAP}{YEAR})"
 NEXT = "|".join(AFTER_STATEMENT).replace(" ", GAP)
-LONGEST_STATEMENT = 300
-# Statements in canonical lines: those before a known continuation, then those that fill the rest of a line.
-STATEMENT_BEFORE_TEXT = rf"(?s)(?<![^ \n]){STATEMENT}.{{0,{LONGEST_STATEMENT}}}?{GAP}(?={NEXT}|{STATEMENT})"
-STATEMENT_LINE = rf"(?m)^(?:{STATEMENT}|all rights reserved).{{0,{LONGEST_STATEMENT}}}(?:\n|\z)"
+SENTENCE_WORD = rf"{GAP}(?:{'|'.join(SENTENCE)})\b"
+# Statements of any length in canonical lines: those before a known continuation, then those that fill the rest of a line.
+# The loops are possessive, so that the work and the stack stay small in long texts.
+STATEMENT_BEFORE_TEXT = (
+    rf"(?s)(?<![^ \n]){STATEMENT}(?:(?!{GAP}(?:{NEXT}|{STATEMENT})|{SENTENCE_WORD}).)*+{GAP}(?={NEXT}|{STATEMENT})"
+)
+STATEMENT_LINE = rf"(?m)^(?:{STATEMENT}|all rights reserved)(?:(?!{SENTENCE_WORD})[^\n])*+(?:\n|\z)"
 # Spellings that mean the same, as (variant, canonical).
 SPELLINGS = [
     ("licence", "license"),

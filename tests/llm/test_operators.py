@@ -273,6 +273,22 @@ def test_whole_licenses_are_known_in_any_layout(spark):
     assert [(n, t[:60]) for i, (n, t) in enumerate(rows) if got[i] != n] == []
 
 
+def test_copyright_statements_may_be_long(spark):
+    # Holders made up for the test.
+    people = ", ".join(f"Person{i} Name{i}" for i in range(100))
+    statements = ["Copyright The Example Authors", f"Copyright (c) 2020 {people}", f"Copyright 1999 {people}. All rights reserved."]
+    whole = [(name, text) for name, text in license_texts.FULL_TEXTS if len(text) > 400]
+    rows = [(name, f"{s}\n\n{text}") for name, text in whole for s in statements]
+    rows += [("MIT", " ".join(f"{s} {license_texts.MIT}".split())) for s in statements]
+    rows += [("MIT", textwrap.fill(statements[1], 70) + license_texts.MIT)]
+    # An article above the licence is not part of the statement; neither are 100,000 words without a licence.
+    article = "Copyright 2020 Somebody\n" + "This story is about a fox that was quick.\n" * 9
+    rows += [(None, article + license_texts.MIT), (None, "copyright somebody " + "word " * 100_000)]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "doc_id long, text string")
+    got = {r.doc_id: r.license for r in license_scan.scan_licenses(docs).collect()}
+    assert [(n, got[i], t[:60]) for i, (n, t) in enumerate(rows) if got[i] != n] == []
+
+
 def test_long_licenses_are_known_whole():
     known = {name for name, _ in license_texts.FULL_TEXTS}
     assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "AGPL-3.0", "MPL-2.0", "CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0"} <= known
@@ -301,6 +317,24 @@ def test_mix_comes_near_its_targets_and_reruns_agree(spark):
     assert mixing.mix(df.limit(0)).count() == 0
 
 
+def test_small_sources_come_near_their_targets(spark):
+    """The first draw of source "a" leaves out every long document, a quarter short of its target."""
+    sizes = {"a": [115, 197, 1950, 1984, 82, 7, 675, 172, 281, 1599], "b": [300, 500, 900, 20, 20, 1], "c": [4000, 10, 2500, 90]}
+    rows = [(i, s, n, 1.0, "x") for s in sizes for i, n in enumerate(sizes[s])]
+    df = spark.createDataFrame(rows, "doc_id long, source string, size long, quality double, target string")
+    totals, targets = dict.fromkeys(sizes, 0), {}
+    for r in mixing.mix(df).collect():
+        totals[r.source] += r["size"] * r.copies
+        targets[r.source] = r.target
+    for s, target in targets.items():
+        part = target % sum(sizes[s])
+        sums = {0}
+        for n in sizes[s]:
+            sums |= {n + m for m in sums}
+        nearest = min(abs(part - m) for m in sums)
+        assert abs(totals[s] - target) <= nearest + 0.05 * target
+
+
 def secret_docs(spark):
     """Keys, numbers and names invented for the test."""
     rng = random.Random(10)
