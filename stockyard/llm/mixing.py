@@ -88,7 +88,7 @@ def _exchange(rows: DataFrame) -> DataFrame:
     its candidates fit into one task whatever its number of documents.
     """
     source, drawn, size, lacks = Window.partitionBy("_source"), F.col("_drawn"), F.col("size"), F.col("_lacks")
-    in_order = source.orderBy("_wanted", "_drawn", "at")
+    rising, falling = source.orderBy("_wanted", "_drawn", "at"), source.orderBy(F.desc("_wanted"), "_drawn", "at")
     held = F.sum(F.when(drawn, size * F.col("rows")).otherwise(0)).over(source)
     sizes = (
         rows.groupBy("_source", "_drawn", "size")
@@ -106,8 +106,8 @@ def _exchange(rows: DataFrame) -> DataFrame:
         this = F.struct("size", "at")
         offered = F.when(~drawn, this)
         near = {
-            "_smaller": F.last(offered, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
-            "_larger": F.first(offered, ignorenulls=True).over(in_order.rowsBetween(0, Window.unboundedFollowing)),
+            name: F.last(offered, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+            for name, order in (("_smaller", rising), ("_larger", falling))
         }
         swaps = [F.when(F.col(c).isNotNull(), change(this, F.col(c))) for c in near]
         best = F.when(drawn, F.least(change(this, None), *swaps)).otherwise(change(None, this))
