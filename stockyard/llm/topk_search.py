@@ -1,7 +1,7 @@
 """Exact top-k search by inner product with a vector-approximation file.
 
 Vectors of whole numbers are gathered into blocks. A block also holds a quantised
-copy of its vectors: every component is replaced by the lower corner of its cell.
+copy of its vectors: one byte per component, the number of the cell it lies in.
 A query first scans the cells, which bounds each inner product from above and
 below. Exact vectors are then read in the order of their upper bounds, and the
 search in a block ends when the kth exact result beats the next bound.
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 QUERY_BLOCK = 1024
 CANDIDATE_BLOCK = 8192
-CELL_WIDTH = 4
+CELLS = 256
 READ_AT_ONCE = 64
 
 
@@ -33,24 +33,39 @@ def whole_components(vector: Column, scale: float = 64.0) -> Column:
     return F.when(finite & (F.size(vector) > 0), F.transform(exact, lambda x: F.floor(x * scale).cast("long")))
 
 
+def quantise(vectors: np.ndarray) -> tuple[int, int, np.ndarray]:
+    """The lowest component, the width of the cells that span all components, and each one's cell number."""
+    low = int(vectors.min())
+    width = (int(vectors.max()) - low) // CELLS + 1
+    return low, width, ((vectors - low) // width).astype(np.uint8)
+
+
 def search_block(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int, cell: int = CELL_WIDTH
+    query_ids: np.ndarray,
+    queries: np.ndarray,
+    ids: np.ndarray,
+    vectors: np.ndarray,
+    quantised: tuple[int, int, np.ndarray],
+    k: int,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query position, candidate id and exact score of each query's k best within one block.
 
     A candidate with the query's own id does not count. Ties go to the smaller id.
     """
-    corners = vectors // cell * cell
-    slack = (cell - 1) * np.maximum(queries, 0).sum(axis=1), (cell - 1) * np.minimum(queries, 0).sum(axis=1)
-    at_corner = queries.astype(np.float64) @ corners.T.astype(np.float64)
-    rounding = 1e-9 * np.abs(at_corner).max(initial=0)
+    low, width, cells = quantised
+    slack = (width - 1) * np.maximum(queries, 0).sum(axis=1), (width - 1) * np.minimum(queries, 0).sum(axis=1)
+    scanned = queries.astype(np.float32) @ cells.T.astype(np.float32)
+    at_corner = width * scanned.astype(np.float64) + low * queries.sum(axis=1, keepdims=True)
+    # More than the products can be off in single precision.
+    size = np.abs(queries).sum(axis=1).astype(np.float64)
+    rounding = size * (width * CELLS * (queries.shape[1] + 4) * 2.0**-23 + abs(low) * 1e-9)
     who, what, scores = [], [], []
     for i, bounds in enumerate(at_corner):
         others = np.nonzero(ids != query_ids[i])[0]
-        upper = bounds[others] + (slack[0][i] + rounding)
+        upper = bounds[others] + (slack[0][i] + rounding[i])
         if len(others) > k:
             # The kth largest lower bound already rules out most candidates.
-            kth_lower = np.partition(upper, -k)[-k] - slack[0][i] + slack[1][i] - 2 * rounding
+            kth_lower = np.partition(upper, -k)[-k] - slack[0][i] + slack[1][i] - 2 * rounding[i]
             hopeful = np.nonzero(upper >= kth_lower)[0]
             others, upper = others[hopeful], upper[hopeful]
         order = np.argsort(-upper, kind="stable")
@@ -79,7 +94,9 @@ def _blocks(vectors: DataFrame, rows: int) -> DataFrame:
         def packed(size: int) -> pd.DataFrame:
             part = pd.concat(waiting.pop(size))
             matrix = np.stack(part.v.to_numpy()).astype("<i8")
-            return pd.DataFrame({"size": [size], "ids": [part.id.to_numpy("<i8").tobytes()], "packed": [matrix.tobytes()]})
+            low, width, cells = quantise(matrix)
+            block = {"size": size, "ids": part.id.to_numpy("<i8").tobytes(), "packed": matrix.tobytes()}
+            return pd.DataFrame([block | {"low": low, "width": width, "cells": cells.tobytes()}])
 
         for batch in batches:
             for start in range(0, len(batch), rows):
@@ -90,7 +107,7 @@ def _blocks(vectors: DataFrame, rows: int) -> DataFrame:
         for size in list(waiting):
             yield packed(size)
 
-    return vectors.mapInPandas(gather, "size int, ids binary, packed binary")
+    return vectors.mapInPandas(gather, "size int, ids binary, packed binary, low long, width long, cells binary")
 
 
 def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
@@ -107,7 +124,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     usable = F.col("id").isNotNull() & F.col("v").isNotNull()
     sized = [F.col("id").cast("long").alias("id"), "v", F.size("v").alias("size")]
     asked = queries.where(usable).groupBy("id").agg(F.min("v").alias("v")).select(*sized)
-    asked = _blocks(asked, QUERY_BLOCK)
+    asked = _blocks(asked, QUERY_BLOCK).select("size", "ids", "packed")
     held = _blocks(candidates.where(usable).select(*sized), CANDIDATE_BLOCK)
     groups = candidates.sparkSession.sparkContext.defaultParallelism
     held = held.withColumn("group", F.pmod(F.xxhash64("ids"), F.lit(groups)))
@@ -120,10 +137,12 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
                 query_ids, ids = np.frombuffer(pair.query_ids, "<i8"), np.frombuffer(pair.ids, "<i8")
                 vectors = np.frombuffer(pair.packed, "<i8").reshape(-1, pair.size)
                 asked_for = np.frombuffer(pair.query_packed, "<i8").reshape(-1, pair.size)
-                who, what, scores = search_block(query_ids, asked_for, ids, vectors, k)
+                cells = np.frombuffer(pair.cells, np.uint8).reshape(-1, pair.size)
+                quantised = pair.low, pair.width, cells
+                who, what, scores = search_block(query_ids, asked_for, ids, vectors, quantised, k)
                 yield pd.DataFrame({"query_id": query_ids[who], "id": what, "score": scores})
 
-    found = pairs.select("size", "query_ids", "query_packed", "ids", "packed").mapInPandas(search, "query_id long, id long, score long")
+    found = pairs.drop("group").mapInPandas(search, "query_id long, id long, score long")
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     ranked = found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "id", "score")

@@ -103,6 +103,21 @@ def test_top_k_matches_all_products(spark, monkeypatch):
     assert topk_search.top_k(df.limit(0), df, 5).count() == 0
 
 
+@pytest.mark.parametrize("spread", [1, 3, 200, 5_000, 10**7])
+def test_cells_never_hide_a_best_vector(spread):
+    rng = np.random.default_rng(spread)
+    vectors = rng.integers(-spread, spread // 2 + 1, (500, 24)).astype(np.int64)
+    queries, ids = vectors[:40], np.arange(500)
+    low, width, cells = topk_search.quantise(vectors)
+    corners = low + width * cells.astype(np.int64)
+    assert ((corners <= vectors) & (vectors < corners + width)).all()
+    who, what, scores = topk_search.search_block(ids[:40], queries, ids, vectors, (low, width, cells), 7)
+    for i in range(40):
+        ranked = sorted((-int(vectors[j] @ queries[i]), j) for j in range(500) if j != i)[:7]
+        assert [(-s, j) for s, j in zip(scores[who == i].tolist(), what[who == i].tolist())] == ranked
+
+
+
 def test_whole_components(spark):
     df = spark.createDataFrame([([0.5, -0.01],), ([float("nan")],), ([None, 1.0],), (None,), ([float("inf")],), ([],)], "v array<float>")
     assert [r[0] for r in df.select(topk_search.whole_components(F.col("v"))).collect()] == [[32, -1], None, None, None, None, None]
