@@ -24,9 +24,13 @@ from pyspark.errors import AnalysisException
 
 
 def _one_attempt(rows: DataFrame, key: str) -> DataFrame:
-    """Rows of one committed attempt per ``key`` value."""
+    """Rows of one committed attempt per ``key`` value.
+
+    The chosen attempts are one small row per batch and go to every task. Dealt by
+    these keys instead, all rows of a batch would meet in a single task.
+    """
     chosen = rows.groupBy(key).agg(F.min("attempt").alias("attempt"))
-    return rows.join(chosen, [key, "attempt"], "left_semi").drop("attempt")
+    return rows.join(F.broadcast(chosen), [key, "attempt"], "left_semi").drop("attempt")
 
 
 class BatchLog:

@@ -13,6 +13,7 @@ from stockyard.schemas import TICKS
 from stockyard.session import run_folder
 from stockyard.streaming import silence
 from stockyard.streaming import ticks as S
+from stockyard.streaming.sinks import BatchLog
 
 UTC = dt.timezone.utc
 
@@ -100,6 +101,26 @@ def test_empty_logs_read_as_empty_tables(spark):
     assert S.read_late_ticks(spark, f"{root}/c").count() == 0
 
 
+@pytest.fixture
+def large_tables(spark):
+    """Joins as for tables that are too large to broadcast unasked."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def tasks_reading(rows):
+    return rows.groupBy(F.spark_partition_id()).count().count()
+
+
+def test_one_batch_is_read_by_several_tasks(spark, large_tables):
+    log = BatchLog(run_folder(spark, "batch-spread"))
+    for _ in range(2):  # the second attempt repeats the batch
+        log.writer()(spark.range(0, 1000, 1, 4), 0)
+    assert log.read(spark).count() == 1000
+    assert tasks_reading(log.read(spark)) > 1
+
+
 def at(day, hour, minute=0):
     return dt.datetime(2024, 3, day, hour, minute, tzinfo=UTC)
 
