@@ -121,6 +121,16 @@ def test_one_batch_is_read_by_several_tasks(spark, large_tables):
     assert tasks_reading(log.read(spark)) > 1
 
 
+def test_late_ticks_are_read_by_several_tasks_after_compaction(spark, large_tables):
+    """Made-up counts of one hour, one row per symbol."""
+    log = BatchLog(run_folder(spark, "late-spread"), S.LATE_TICKS_ROW)
+    counts = ["string(id) AS symbol", "timestamp'2024-03-01 14:00:00' AS hour", "2L AS ticks", "1L AS late_ticks"]
+    log.writer()(spark.range(0, 1000, 1, 4).selectExpr(*counts), 0)
+    log.compact(spark, lambda rows: S.merge_late_ticks(rows).repartition(4))
+    assert tasks_reading(log.read(spark)) > 1
+    assert S.read_late_ticks(spark, log.path).agg(F.sum("ticks"), F.sum("late_ticks")).first() == (2000, 1000)
+
+
 def at(day, hour, minute=0):
     return dt.datetime(2024, 3, day, hour, minute, tzinfo=UTC)
 
