@@ -215,6 +215,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     held = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     docs = read_table(spark, folder, "documents").select("doc_id", "text", held.alias("held_out"))
     labels = read_table(spark, folder, "labels").select("doc_id", "quality")
-    model = quality_rank.train(docs.where("NOT held_out").join(labels, "doc_id"))
-    scored = docs.select("doc_id", "held_out", quality_rank.quality(model).alias("score"))
+    described = quality_rank.described(docs.select("doc_id", "held_out", "text"))
+    model = quality_rank.fit(described.where("NOT held_out").join(labels, "doc_id"))
+    scored = described.select("doc_id", "held_out", quality_rank.described_quality(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

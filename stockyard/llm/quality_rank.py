@@ -23,14 +23,14 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockyard.operators.ordered import with_number
 from stockyard.session import shared_root
 
 SHAPES = 128
 STYLES = 8
-MAX_LABELLED = 20_000
 PAIRS_EACH = 2
 # Small letters and bytes beyond ASCII become "a", capitals "A", digits "0"; signs stay.
 SHAPE_OF = bytes(
@@ -90,8 +90,7 @@ def preference_pairs(described: DataFrame, pairs_each: int = PAIRS_EACH) -> Data
     where a kind ends, so every row takes part in ``pairs_each`` pairs or more. Half of
     the pairs name the good document first.
     """
-    numbered = described.withColumn("n", F.row_number().over(Window.partitionBy("quality").orderBy("key")) - 1)
-    numbered = numbered.select("quality", "n", "features")
+    numbered = with_number(described, "key", "n", group_by=["quality"]).select("quality", "n", "features")
     sizes = {r.quality: r["count"] for r in described.groupBy("quality").count().collect()}
     good, poor = sizes.get(1, 0), sizes.get(0, 0)
     if not good or not poor:
@@ -107,35 +106,49 @@ def preference_pairs(described: DataFrame, pairs_each: int = PAIRS_EACH) -> Data
     return pairs.join(better, "good").join(worse, "poor").select(difference.alias("difference"), "label")
 
 
-def train(labelled: DataFrame, *, max_labelled: int = MAX_LABELLED) -> QualityModel:
-    """Fit a model on ``text`` and ``quality`` (1 good, 0 poor); other values of ``quality`` are ignored.
+def strength(weights: np.ndarray) -> Column:
+    """The weighted sum of column ``features``."""
+    weighted = F.zip_with("features", F.array(*[F.lit(float(w)) for w in weights]), lambda f, w: f * w)
+    return F.aggregate(weighted, F.lit(0.0), lambda a, x: a + x)
 
-    About ``max_labelled`` rows are used, picked by a hash of the text, so the learning
-    rows are bounded whatever the input. Unless there are rows of both kinds every
-    score is one half.
+
+def described(texts: DataFrame) -> DataFrame:
+    """``texts`` with ``features`` and ``key``, a hash of the text, in place of ``text``; written once for several uses."""
+    shared_root(texts.sparkSession)
+    kept = [c for c in texts.columns if c not in ("text", "features", "key")]
+    return texts.select(*kept, F.xxhash64("text").alias("key"), feature_column().alias("features")).checkpoint()
+
+
+def fit(rows: DataFrame) -> QualityModel:
+    """Fit a model on every row of ``described`` texts with ``quality`` 1 (good) or 0 (poor).
+
+    Unless there are rows of both kinds every score is one half.
     """
-    shared_root(labelled.sparkSession)
-    rows = labelled.where(F.col("quality").isin(0, 1)).select("text", F.col("quality").cast("int").alias("quality"))
-    rows = rows.withColumn("key", F.xxhash64("text"))
-    share = min(1.0, max_labelled / max(rows.count(), 1))
-    picked = rows.where(F.pmod("key", F.lit(1_000_000)) < share * 1_000_000)
-    described = picked.select("quality", "key", feature_column().alias("features")).checkpoint()
-    pairs = preference_pairs(described).select(array_to_vector("difference").alias("features"), "label")
-    if pairs.isEmpty():
+    shared_root(rows.sparkSession)
+    rows = rows.where(F.col("quality").isin(0, 1)).select(F.col("quality").cast("int").alias("quality"), "key", "features")
+    rows = rows.checkpoint()
+    good, poor = rows.agg(F.count_if(F.col("quality") == 1), F.count_if(F.col("quality") == 0)).first()
+    if not good or not poor:
         return QualityModel(np.zeros(SHAPES + STYLES), 0.0)
+    pairs = preference_pairs(rows).select(array_to_vector("difference").alias("features"), "label")
     ranker = LogisticRegression(fitIntercept=False, regParam=1e-3, maxIter=50)
     weights = ranker.fit(pairs).coefficients.toArray()
     # Half-way between the last row that the share of poor documents reaches and the next one.
-    rows, poor = described.agg(F.count("*"), F.count_if(F.col("quality") == 0)).first()
-    strength = F.aggregate(
-        F.zip_with("features", F.array(*[F.lit(float(w)) for w in weights]), lambda f, w: f * w),
-        F.lit(0.0),
-        lambda a, x: a + x,
-    )
-    threshold = described.agg(F.percentile(strength, F.lit((poor - 0.5) / (rows - 1)))).first()[0]
+    places = with_number(rows.select(strength(weights).alias("strength")), "strength", "place")
+    threshold = places.where(F.col("place").isin(poor - 1, poor)).agg(F.avg("strength")).first()[0]
     return QualityModel(weights, float(threshold))
 
 
+def train(labelled: DataFrame) -> QualityModel:
+    """Fit a model on every row's ``text`` and ``quality`` (1 good, 0 poor); other values of ``quality`` are ignored."""
+    return fit(described(labelled.where(F.col("quality").isin(0, 1)).select("text", "quality")))
+
+
+def described_quality(model: QualityModel) -> Column:
+    """The score of ``described`` texts, 0 to 1, equal to that of ``quality`` up to rounding."""
+    return 1 / (1 + F.exp(F.lit(model.threshold) - strength(model.weights)))
+
+
 def quality(model: QualityModel, text: str = "text") -> Column:
     """The score of column ``text``, 0 to 1. NULL, empty and blank texts count as texts without words."""
 

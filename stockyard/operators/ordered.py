@@ -69,3 +69,23 @@ def with_previous(
     name = f"previous_{column}"
     near = with_neighbour(df, column, name, group_by=group_by, rows_per_range=rows_per_range)
     return near.withColumn(name, F.col(f"{name}.value"))
+
+
+def with_number(
+    df: DataFrame, column: str, name: str, *, group_by: Sequence[str] = (), rows_per_range: int = ROWS_PER_RANGE
+) -> DataFrame:
+    """``df`` with ``name``, the number of rows before each one in ascending order of ``column`` within ``group_by``.
+
+    NULLs come first. Rows that are equal in ``column`` are numbered in any order.
+    """
+    ranges = df.count() // rows_per_range
+    split = df.withColumn("_group", F.struct(*group_by) if group_by else F.lit(0))
+    split = in_ranges(split, [column], ranges) if ranges > 1 else split.withColumn("_range", F.lit(0))
+    within = Window.partitionBy("_range", "_group").orderBy(F.col(column).asc_nulls_first())
+    numbered = split.withColumn(name, F.row_number().over(within).cast("long") - 1)
+    if ranges > 1:
+        earlier = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        sizes = split.groupBy("_range", "_group").agg(F.count("*").alias("_size"))
+        starts = sizes.select("_range", "_group", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start"))
+        numbered = numbered.join(starts, ["_range", "_group"]).withColumn(name, F.col(name) + F.col("_start"))
+    return numbered.select(*df.columns, name)

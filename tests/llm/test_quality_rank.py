@@ -35,6 +35,8 @@ def test_unseen_texts_are_told_apart(spark, labelled):
     scores = labelled.select(quality_rank.quality(model).alias("s")).toPandas().s
     assert scores.between(0, 1).all() and model.score(None) == model.score("") == model.score(" \n")
     assert labelled.limit(0).select(quality_rank.quality(model)).count() == 0
+    described = quality_rank.described(labelled.select("text")).select(quality_rank.described_quality(model).alias("s"))
+    assert np.allclose(np.sort(described.toPandas().s), np.sort(scores))
 
 
 def test_every_row_takes_part_in_pairs_of_both_kinds(spark):
@@ -52,3 +54,19 @@ def test_one_kind_of_label_gives_even_scores(spark, labelled):
     model = quality_rank.train(labelled.where("quality = 1"))
     assert model.score("anything") == 0.5
     assert quality_rank.train(labelled.limit(0)).score(None) == 0.5
+
+
+def test_every_labelled_row_is_learned_from(spark, monkeypatch):
+    """Made-up short texts, 30,000 of them, all different."""
+    rows = spark.range(30_000).selectExpr("concat(if(id % 3 > 0, 'Fair words ', 'JUNK! '), id) AS text", "int(id % 3 > 0) AS quality")
+    learned = []
+    pairs_of = quality_rank.preference_pairs
+
+    def watched(described, *rest):
+        learned.append(described.count())
+        return pairs_of(described, *rest)
+
+    monkeypatch.setattr(quality_rank, "preference_pairs", watched)
+    model = quality_rank.train(rows)
+    assert learned == [30_000]
+    assert model.score("Fair words 7") > 0.5 > model.score("JUNK! 7")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockyard.operators import reshape, unions
 from stockyard.operators.dedup import deduplicate
-from stockyard.operators.ordered import with_previous
+from stockyard.operators.ordered import with_number, with_previous
 from stockyard.session import run_folder
 from stockyard.sources.catalog import Warehouse
 
@@ -184,6 +184,18 @@ def test_previous_value_matches_a_single_window(spark, group_by, rows_per_range)
     assert sorted(map(str, got.select(columns).collect())) == sorted(map(str, expected.select(columns).collect()))
 
 
+@pytest.mark.parametrize("group_by", [[], ["g"]])
+@pytest.mark.parametrize("rows_per_range", [7, 1000])
+def test_numbers_match_a_single_window(spark, group_by, rows_per_range):
+    rows = [(random.Random(i).choice(["a", "b", None]), None if i % 19 == 0 else i % 5 * (i % 3)) for i in range(90)]
+    df = spark.createDataFrame(rows, "g string, v long")
+    got = with_number(df, "v", "n", group_by=group_by, rows_per_range=rows_per_range)
+    w = Window.partitionBy(*group_by).orderBy(F.col("v").asc_nulls_first())
+    expected = df.withColumn("n", F.row_number().over(w) - 1)
+    columns = [*group_by, "v", "n"]
+    assert sorted(map(str, got.select(columns).collect())) == sorted(map(str, expected.select(columns).collect()))
+
+
 def test_column_values_of_missing_table(spark):
     out = reshape.column_values_of_table(spark, "no_such_namespace.no_table", "x", default=["a", "b"])
     assert [r.value for r in out.collect()] == ["a", "b"]
