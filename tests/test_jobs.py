@@ -141,5 +141,8 @@ def test_merged_profiles_keep_symbols_that_the_payloads_lack(spark, sf001):
     wh = Warehouse(spark, analytics.company_namespace(sf001))
     older = merged.limit(1).withColumn("symbol", F.lit("GONE.X"))
     wh.replace("company_profiles", merged.unionByName(older))
-    again = analytics.merge_profile_updates(spark, sf001)
-    assert again.count() == first + 1 and again.where("symbol = 'GONE.X'").count() == 1
+    try:
+        again = analytics.merge_profile_updates(spark, sf001)
+        assert again.count() == first + 1 and again.where("symbol = 'GONE.X'").count() == 1
+    finally:  # other tests merge into the same table
+        wh.replace("company_profiles", merged)
